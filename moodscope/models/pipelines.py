@@ -138,3 +138,37 @@ def fit_embedding_network(train: DataFrame, hidden: Sequence[int] = (75, 10), ma
         tokens.unpersist()
     decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=CLASS_LABELS)
     return PipelineModel(stages=[tok, w2v, net, decode])
+
+
+def _sql_string(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def fixed_weight_pipeline(bias: float, weights: dict[str, float], stop_words: Sequence[str]) -> PipelineModel:
+    """A saveable pipeline that scores text with fixed term weights.
+
+    Stages: the emphasis tokenizer, stop-word removal, then a
+    ``SQLTransformer`` adding ``margin`` (bias + summed token weights) and
+    ``prediction`` (1.0 when the margin is positive). Only stock stages, so
+    it saves, loads and scores a stream like any trained model.
+    """
+    tok = tokenizer_stage(EMPHASIS_TOKEN)
+    remover = StopWordsRemover(inputCol="words", outputCol="filtered", stopWords=list(stop_words), caseSensitive=True)
+    if weights:
+        pairs = ", ".join(f"{_sql_string(k)}, CAST({float(v)!r} AS DOUBLE)" for k, v in weights.items())
+        total = (
+            f"aggregate(filtered, CAST(0 AS DOUBLE), "
+            f"(acc, t) -> acc + coalesce(try_element_at(map({pairs}), t), CAST(0 AS DOUBLE)))"
+        )
+    else:
+        total = "CAST(0 AS DOUBLE)"
+    margin = SQLTransformer(
+        statement=f"SELECT *, CAST({float(bias)!r} AS DOUBLE) + {total} AS margin FROM __THIS__"
+    )
+    predict = SQLTransformer(
+        statement=(
+            "SELECT *, CASE WHEN margin > 0 THEN CAST(1.0 AS DOUBLE) ELSE CAST(0.0 AS DOUBLE) END "
+            "AS prediction FROM __THIS__"
+        )
+    )
+    return PipelineModel(stages=[tok, remover, margin, predict])

@@ -35,7 +35,7 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*cols) if cols else df
 
 
-def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read a parquet table as a stream of files, in file order.
 
     The table may be a folder of part files (new files are picked up as
@@ -45,6 +45,8 @@ def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if "://" in path or os.path.isdir(path):
         df = reader.parquet(path)
     else:
