@@ -107,11 +107,30 @@ def split_on_spaces(text: Column | str) -> Column:
     )
 
 
+def drop_stop_pieces(text: Column | str, words: Sequence[str]) -> Column:
+    """``strip_stop_words`` for text of only ``[a-zA-Z0-9_ ]``, without a regex.
+
+    In such text the only non-word character is the space, so a stop word
+    that starts at a word boundary and is followed by a non-word character
+    is exactly a whole space-separated piece, other than the last one, that
+    equals a stop word. Dropping those pieces and re-joining gives the same
+    string as the regular expression, with one hash-set test per piece.
+    """
+    words = list(words)
+    c = as_col(text)
+    if not words:
+        return c
+    pieces = F.split(c, " ", -1)
+    last = F.size(pieces) - 1
+    kept = F.filter(pieces, lambda p, i: (i == last) | ~p.isin(words))
+    return F.array_join(kept, " ")
+
+
 def compat_log_tokens(line: Column | str, stop_words: Sequence[str]) -> Column:
     """Tokens of a raw scored-log line, cleaned the way the word-count job does.
 
     Drop the timestamp field, strip symbols (and the digits 0 and 1), delete
-    stop words, then split on single spaces.
+    stop words followed by a space, then split on single spaces.
     """
-    cleaned = strip_stop_words(strip_symbols(strip_first_field(line)), stop_words)
+    cleaned = drop_stop_pieces(strip_symbols(strip_first_field(line)), stop_words)
     return split_on_spaces(cleaned)

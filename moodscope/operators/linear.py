@@ -44,8 +44,11 @@ class LinearModel:
             F.array(*[F.lit(k) for k in keys]),
             F.array(*[F.lit(float(self.weights[k])) for k in keys]),
         )
+        # A hash-set test drops tokens the model does not know before the
+        # (linear) map lookup, so most tokens cost one hash probe.
+        known = F.filter(as_col(tokens), lambda t: t.isin(keys))
         total = F.aggregate(
-            as_col(tokens),
+            known,
             F.lit(0.0),
             lambda acc, t: acc + F.coalesce(F.try_element_at(table, t), F.lit(0.0)),
         )

@@ -78,3 +78,9 @@ def assert_same_rows(got: list[tuple], want: list[tuple]) -> None:
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for a, b in zip(got, want):
         assert a == b, f"first difference:\n spark:  {a}\n oracle: {b}"
+
+
+@pytest.fixture(scope="module")
+def spark_session_for_hypothesis(spark):
+    """The session fixture under a module scope, as hypothesis tests need."""
+    return spark
