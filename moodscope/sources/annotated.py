@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodscope.operators.validate import quarantine
+from moodscope.sources.scored_log import EMPTY_MARKER
 
 ANNOTATED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -41,7 +42,7 @@ def read_annotated(spark: SparkSession, path: str, with_sink: bool = False) -> t
     """
     raw = (
         spark.read.options(**ANNOTATED_CSV_OPTIONS)
-        .option("emptyValue", "")
+        .option("emptyValue", EMPTY_MARKER)
         .option("multiLine", "true")
         .option("inferSchema", "false")
         .csv(path)
@@ -51,7 +52,7 @@ def read_annotated(spark: SparkSession, path: str, with_sink: bool = False) -> t
         F.col("part_file"),
         F.col("line_no").try_cast("long").alias("line_no"),
         F.try_to_timestamp(F.col("scored_at"), F.lit(ANNOTATED_TIME_FORMAT)).alias("scored_at"),
-        F.col("text"),
+        F.when(F.col("text") == EMPTY_MARKER, F.lit("")).otherwise(F.col("text")).alias("text"),
         F.col("prediction").alias("_prediction"),
         F.col("ours").alias("_ours"),
     )

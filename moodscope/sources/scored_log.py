@@ -29,6 +29,12 @@ LOG_CSV_OPTIONS = {
     "emptyValue": '""',
     "mode": "PERMISSIVE",
 }
+# Spark's reader turns a field equal to nullValue into null *after*
+# unquoting, so a quoted "" read as "" would become null too. Reading maps
+# "" to a control-character marker instead, and read_log_csv maps the marker
+# back to the empty string.
+EMPTY_MARKER = "\u0001"
+LOG_CSV_READ_OPTIONS = {**LOG_CSV_OPTIONS, "emptyValue": EMPTY_MARKER}
 
 LOG_COLUMNS = ("sink", "part_file", "line_no", "scored_at", "text", "prediction")
 
@@ -103,11 +109,20 @@ def write_log_csv(df: DataFrame, path: str, mode: str = "append", n_files: int |
 
 
 def read_log_csv(spark: SparkSession, root: str, schema: T.StructType = LOG_FILE_SCHEMA) -> DataFrame:
-    """Read every ``*.csv`` file below ``root`` with the log's options."""
-    return (
+    """Read every ``*.csv`` file below ``root`` with the log's options.
+
+    Null text (an empty field) and the empty string (``""``) stay apart.
+    """
+    df = (
         spark.read.schema(schema)
-        .options(**LOG_CSV_OPTIONS)
+        .options(**LOG_CSV_READ_OPTIONS)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
         .csv(root)
     )
+    fixed = [
+        F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*fixed)
