@@ -26,14 +26,30 @@ def term_counts(df: DataFrame, tokens: Column | str) -> DataFrame:
     )
 
 
+def count_threshold(counts: DataFrame, size: int) -> int:
+    """The largest count ``t`` with at least ``size`` terms at or above it (else 0).
+
+    Works on the histogram of counts (one row per distinct count value, far
+    fewer than terms), so only that small table is ranked on one task.
+    """
+    hist = counts.groupBy("n").agg(F.count(F.lit(1)).alias("terms"))
+    w = Window.orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = hist.withColumn("cum", F.sum("terms").over(w))
+    row = cum.where(F.col("cum") >= size).agg(F.max("n").alias("t")).first()
+    return int(row["t"]) if row and row["t"] is not None else 0
+
+
 def top_terms(counts: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
     """The ``size`` most frequent terms, ties to the smaller term: ``idx, term, n``.
 
-    Spark runs ``orderBy().limit()`` as a per-partition top-k merged on one
-    task; the result is bounded by ``size`` rows, so numbering it with a
-    window is cheap.
+    Terms below the count threshold cannot make the cut, so they are
+    filtered out first; the final ordered top-k then merges about ``size``
+    candidate rows instead of ``size`` rows from every partition. The result
+    is bounded by ``size`` rows, so numbering it with a window is cheap.
     """
-    top = counts.orderBy(F.col("n").desc(), F.col("term").asc()).limit(size)
+    threshold = count_threshold(counts, size)
+    candidates = counts.where(F.col("n") >= threshold)
+    top = candidates.orderBy(F.col("n").desc(), F.col("term").asc()).limit(size)
     w = Window.orderBy(F.col("n").desc(), F.col("term").asc())
     return top.select((F.row_number().over(w) - 1).cast("int").alias("idx"), "term", "n")
 
