@@ -70,15 +70,19 @@ def score_feed_batch(spark: SparkSession, root: str, log_root: str | None = None
     for the run. The scored rows are returned.
     """
     log_root = log_root or scratch_path(spark, "scored_log")
-    scored = score_feed_rows(spark, root).persist()
+    scored_path = scratch_path(spark, "scored_feed")
+    score_feed_rows(spark, root).withColumn("scored_at", F.current_timestamp()).write.mode(
+        "errorifexists"
+    ).parquet(scored_path)
+    scored = spark.read.parquet(scored_path)
     (
-        scored.select(F.current_timestamp().alias("scored_at"), "text", "prediction", "model")
+        scored.select("scored_at", "text", "prediction", "model")
         .write.mode("append")
         .partitionBy("model")
         .options(**LOG_CSV_OPTIONS)
         .csv(log_root)
     )
-    return scored
+    return scored.select("model", "msg_id", "text", "margin", "prediction")
 
 
 def author_positive_share(spark: SparkSession, root: str) -> DataFrame:

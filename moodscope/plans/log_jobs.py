@@ -197,10 +197,10 @@ def top_words_from_log(spark: SparkSession, root: str) -> DataFrame:
     Each sink gets its own folder of ranked lines (count descending); the
     write fails if the folder already exists.
     """
-    top = top_words_from_log_rows(spark, root).persist()
     base = scratch_path(spark, "top_words")
-    write_word_count_lines(top, base)
-    return top
+    write_word_count_lines(top_words_from_log_rows(spark, root), base)
+    good, _ = read_word_count_lines(spark, base)
+    return good.select("sink", "word", "n")
 
 
 def parse_word_count_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -45,49 +45,61 @@ def metrics_table(scored: DataFrame, score_col: str | None = None) -> DataFrame:
     return long.unionByName(auc)
 
 
-def _train_tfidf(spark: SparkSession, root: str, rows: DataFrame, classifier: str, label: str):
-    """Split, fit, save, score both splits; returns (model path, scored rows, model)."""
+def _fit_tfidf(spark: SparkSession, root: str, split: DataFrame, classifier: str, label: str):
+    """Fit on the training side of ``split`` and save; returns (model path, model)."""
     stop = stop_word_list(load_table(spark, root, "stop_words"))
-    split = keyed_split(rows, "text").persist()
     model = fit_tfidf_classifier(split.where(F.col("split") == "train"), stop, classifier=classifier)
     path = scratch_path(spark, f"model_{label}")
     save_model(model, path)
-    scored = model.transform(split)
-    return path, scored, split
+    return path, model
 
 
 def _evaluate(spark: SparkSession, scored: DataFrame, path: str, score_col: str | None) -> DataFrame:
+    """Write the metrics table next to the model and return it as written."""
     cols = ["split", F.col("label").cast("double").alias("label"), "prediction"]
     if score_col:
         cols.append(score_col)
     metrics = metrics_table(scored.select(*cols), "_score" if score_col else None)
-    metrics = metrics.persist()
     metrics.write.mode("errorifexists").parquet(f"{path}_metrics")
-    return metrics
+    return spark.read.parquet(f"{path}_metrics")
+
+
+def _train_and_evaluate(spark: SparkSession, root: str, rows: DataFrame, classifier: str, label: str) -> DataFrame:
+    split = keyed_split(rows, "text").persist()
+    try:
+        path, model = _fit_tfidf(spark, root, split, classifier, label)
+        scored = model.transform(split)
+        if classifier == "logistic":
+            return _evaluate(spark, scored.withColumn("_score", positive_score("probability")), path, "_score")
+        return _evaluate(spark, scored, path, None)
+    finally:
+        split.unpersist()
 
 
 def train_svm_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Fit the TF-IDF linear SVM on the review corpora; metrics per split."""
-    path, scored, _ = _train_tfidf(spark, root, valid_sentences(spark, root), "svm", "svm")
-    return _evaluate(spark, scored, path, None)
+    return _train_and_evaluate(spark, root, valid_sentences(spark, root), "svm", "svm")
 
 
 def train_logistic_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Fit the TF-IDF logistic regression on the review corpora; metrics per split."""
-    path, scored, _ = _train_tfidf(spark, root, valid_sentences(spark, root), "logistic", "logistic")
-    return _evaluate(spark, scored.withColumn("_score", positive_score("probability")), path, "_score")
+    return _train_and_evaluate(spark, root, valid_sentences(spark, root), "logistic", "logistic")
 
 
 def svm_test_margin_auc(spark: SparkSession, root: str) -> DataFrame:
     """Exact ROC AUC of the trained SVM's class-1 margin on the test split."""
-    _, scored, _ = _train_tfidf(spark, root, valid_sentences(spark, root), "svm", "svm")
-    test = scored.where(F.col("split") == "test").select("label", positive_score("rawPrediction").alias("score"))
+    split = keyed_split(valid_sentences(spark, root), "text")
+    _, model = _fit_tfidf(spark, root, split, "svm", "svm")
+    test = model.transform(split.where(F.col("split") == "test")).select(
+        "label", positive_score("rawPrediction").alias("score")
+    )
     return exact_auc(test, "score", "label").select("n_pos", "n_neg", "auc")
 
 
 def score_feed_with_trained_model(spark: SparkSession, root: str) -> DataFrame:
     """Train and save the logistic model, load it once, score every feed post."""
-    path, _, _ = _train_tfidf(spark, root, valid_sentences(spark, root), "logistic", "logistic")
+    split = keyed_split(valid_sentences(spark, root), "text")
+    path, _ = _fit_tfidf(spark, root, split, "logistic", "logistic")
     model = load_model(path)
     feed = load_table(spark, root, "tweet_feed").select("msg_id", "text")
     return model.transform(feed).select(
@@ -100,8 +112,7 @@ def document_quality_classifier(spark: SparkSession, root: str) -> DataFrame:
     docs = load_table(spark, root, "documents").select("doc_id", "text")
     labels = load_table(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
     rows = docs.join(labels, "doc_id").where(F.col("label").isNotNull()).select("text", "label")
-    path, scored, _ = _train_tfidf(spark, root, rows, "logistic", "document_quality")
-    return _evaluate(spark, scored.withColumn("_score", positive_score("probability")), path, "_score")
+    return _train_and_evaluate(spark, root, rows, "logistic", "document_quality")
 
 
 def valid_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -118,13 +129,17 @@ def train_embedding_network(spark: SparkSession, root: str) -> DataFrame:
     Returns the test rows: item_id, label, prediction.
     """
     split = keyed_split(valid_posts(spark, root), "text").persist()
-    model = fit_embedding_network(split.where(F.col("split") == "train"))
     base = scratch_path(spark, "embedding_network")
-    save_model(model, f"{base}/model")
-    test = model.transform(split.where(F.col("split") == "test")).select(
-        "item_id", F.col("label").cast("double").alias("label"), "prediction",
-        positive_score("probability").alias("_score"),
-    ).persist()
+    try:
+        model = fit_embedding_network(split.where(F.col("split") == "train"))
+        save_model(model, f"{base}/model")
+        model.transform(split.where(F.col("split") == "test")).select(
+            "item_id", F.col("label").cast("double").alias("label"), "prediction",
+            positive_score("probability").alias("_score"),
+        ).write.mode("errorifexists").parquet(f"{base}/test")
+    finally:
+        split.unpersist()
+    test = spark.read.parquet(f"{base}/test")
     test.select("label", "prediction").repartition(1).write.mode("errorifexists").csv(f"{base}/predictions")
     auc = exact_auc(test, "_score", "label").select(F.lit("auc").alias("metric"), F.col("auc").alias("value"))
     acc = test.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("value")).select(

@@ -58,3 +58,18 @@ def test_text_column_is_checked_before_start(spark):
     df = spark.createDataFrame([(1, "x")], "msg_id long, value string")
     with pytest.raises(ValueError):
         feed_stream.check_text_column(df)
+
+
+def test_restart_after_new_file_adds_only_its_rows(spark, tmp_path):
+    src = data_root("sf0.001")
+    staged = str(tmp_path / "tables")
+    _stage_feed(spark, src, staged, 3)
+    for name in ("term_weights", "stop_words"):
+        spark.read.parquet(os.path.join(src, f"{name}.parquet")).write.parquet(f"{staged}/{name}.parquet")
+    base = str(tmp_path / "run")
+    first = feed_stream.score_feed_stream(spark, staged, base=base).count()
+    extra = spark.read.parquet(os.path.join(src, "tweet_feed.parquet")).limit(25)
+    extra.coalesce(1).write.parquet(f"{staged}/tweet_feed.parquet/chunk=999")
+    second = feed_stream.score_feed_stream(spark, staged, base=base)
+    assert second.count() == first + 25
+    assert second.select("scored_at").distinct().count() == 2
