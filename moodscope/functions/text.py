@@ -121,9 +121,10 @@ def drop_stop_pieces(text: Column | str, words: Sequence[str]) -> Column:
     if not words:
         return c
     pieces = F.split(c, " ", -1)
-    last = F.size(pieces) - 1
-    kept = F.filter(pieces, lambda p, i: (i == last) | ~p.isin(words))
-    return F.array_join(kept, " ")
+    # The lambda sees only the piece, so the split is not re-evaluated per
+    # element; the last piece is kept whatever it is.
+    head = F.filter(F.slice(pieces, 1, F.size(pieces) - 1), lambda p: ~p.isin(words))
+    return F.array_join(F.concat(head, F.slice(pieces, -1, 1)), " ")
 
 
 def compat_log_tokens(line: Column | str, stop_words: Sequence[str]) -> Column:
