@@ -1,14 +1,14 @@
 """Idempotent upserts of human answers into the annotated log table.
 
-The table holds one row per log line with its current answer. Each merge
-recomputes the current answer of the touched lines from the union of the
-answers already applied and the incoming ones: the latest answer is an
-order-free aggregate and exact repeats collapse, so applying the same
-answers again, or in another order or batching, gives the same table.
-
-Each version of the table is written to its own folder and the latest
-committed version is what readers see, so a merge that stops half way
-leaves the previous version intact.
+The table holds one row per log line with its current answer. Applied
+answers are kept as an append-only set: each merge writes, as a new
+committed version, only the valid answers for known lines that are not
+already in the set (an anti join on all answer columns), so a merge costs
+the size of its input, and replaying answers adds nothing. The current
+answer of a line is an order-free aggregate over the set (latest time,
+then larger answer), so any order or batching of merges gives the same
+table. A merge that stops half way leaves no committed version behind and
+is ignored by readers.
 """
 
 from __future__ import annotations
@@ -24,9 +24,14 @@ from moodscope.sources.fs import exists, list_dirs
 ANSWER_COLUMNS = ["part_file", "line_no", "reviewer", "answered_at", "ours"]
 
 
-def _latest_version(spark: SparkSession, table: str) -> str | None:
-    versions = [d for d in list_dirs(spark, f"{table}/versions") if exists(spark, f"{d}/answers/_SUCCESS")]
-    return versions[-1] if versions else None
+def _versions(spark: SparkSession, table: str) -> list[str]:
+    return [d for d in list_dirs(spark, f"{table}/versions") if exists(spark, f"{d}/_SUCCESS")]
+
+
+def applied_answers(spark: SparkSession, table: str) -> DataFrame | None:
+    """Every answer merged into ``table`` so far (None before the first merge)."""
+    versions = _versions(spark, table)
+    return spark.read.parquet(*versions) if versions else None
 
 
 def upsert_answers(spark: SparkSession, log: DataFrame, reviews: DataFrame, table: str) -> DataFrame:
@@ -37,23 +42,17 @@ def upsert_answers(spark: SparkSession, log: DataFrame, reviews: DataFrame, tabl
     lines not in ``log`` are quarantined (left out).
     """
     good, _ = valid_answers(reviews)
-    known = good.join(log.select(*LINE_ID), LINE_ID, "left_semi")
-    previous = _latest_version(spark, table)
-    if previous is not None:
-        applied = spark.read.parquet(f"{previous}/answers")
-        known = applied.unionByName(known.select(*ANSWER_COLUMNS))
-    answers = known.select(*ANSWER_COLUMNS).dropDuplicates(ANSWER_COLUMNS)
-    # Versions sort by name: a zero-padded time-ordered prefix, then a uuid.
-    version = f"{table}/versions/v-{_next_index(spark, table):08d}-{uuid.uuid4().hex[:8]}"
-    answers.write.mode("errorifexists").parquet(f"{version}/answers")
-    applied = spark.read.parquet(f"{version}/answers")
-    latest = latest_answers(applied)
+    incoming = good.join(log.select(*LINE_ID), LINE_ID, "left_semi").select(*ANSWER_COLUMNS)
+    incoming = incoming.dropDuplicates(ANSWER_COLUMNS)
+    applied = applied_answers(spark, table)
+    if applied is not None:
+        incoming = incoming.join(applied, ANSWER_COLUMNS, "left_anti")
+    # Version folders sort by name: a zero-padded sequence number, then a uuid.
+    n = len(list_dirs(spark, f"{table}/versions"))
+    incoming.write.mode("errorifexists").parquet(f"{table}/versions/v-{n:08d}-{uuid.uuid4().hex[:8]}")
+    latest = latest_answers(applied_answers(spark, table))
     state = log.select(*LINE_ID).dropDuplicates(LINE_ID).join(latest, LINE_ID, "left")
     return state.select(
         *LINE_ID, "ours", "reviewer", "answered_at",
         F.coalesce(F.col("n_answers"), F.lit(0)).cast("long").alias("n_answers"),
     )
-
-
-def _next_index(spark: SparkSession, table: str) -> int:
-    return len(list_dirs(spark, f"{table}/versions"))
