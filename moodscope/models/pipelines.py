@@ -172,3 +172,17 @@ def fixed_weight_pipeline(bias: float, weights: dict[str, float], stop_words: Se
         )
     )
     return PipelineModel(stages=[tok, remover, margin, predict])
+
+
+def index_labels(df: DataFrame, col: str = "sentiment", output_col: str = "label", invalid: str = "skip"):
+    """Fit a frequency-ordered label indexer (commonest label -> 0.0).
+
+    Ties go to the alphabetically earlier label. ``invalid`` is ``skip``
+    (drop null or unseen labels), ``error`` or ``keep``. Use it for
+    reporting; the trainers type 0/1 labels directly so that no indexer is
+    saved inside a scoring model.
+    """
+    from pyspark.ml.feature import StringIndexer
+
+    return StringIndexer(inputCol=col, outputCol=output_col, handleInvalid=invalid,
+                         stringOrderType="frequencyDesc").fit(df)

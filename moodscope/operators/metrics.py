@@ -119,3 +119,14 @@ def exact_auc(
         *by, "n_pos", "n_neg",
         F.when(den == 0, F.lit(None)).otherwise(F.col("_u") / den).cast("double").alias("auc"),
     )
+
+
+def accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Share of rows whose prediction equals the label: one row, ``accuracy``."""
+    hit = (as_col(label).cast("double") == as_col(prediction).cast("double")).cast("double")
+    return df.agg(F.avg(hit).alias("accuracy"))
+
+
+def class_labels(df: DataFrame, label: str = "label") -> DataFrame:
+    """The distinct actual labels."""
+    return df.select(label).distinct()

@@ -27,3 +27,22 @@ def keyed_split(
         "split",
         F.when(split_bucket(key, seed) < train_percent, F.lit("train")).otherwise(F.lit("test")),
     )
+
+
+def train_test_split(
+    df: DataFrame, train: float = 0.8, seed: int = 0, key: Column | str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(train, test) about ``train`` / ``1 - train`` of the rows.
+
+    With ``key`` the side is a hash of the key (stable on any cluster,
+    copies together); without one Spark's ``randomSplit`` is used, whose
+    membership depends on partitioning.
+    """
+    if key is None:
+        a, b = df.randomSplit([train, 1.0 - train], seed=seed)
+        return a, b
+    tagged = keyed_split(df, key, int(round(train * 100)), seed)
+    return (
+        tagged.where(F.col("split") == "train").drop("split"),
+        tagged.where(F.col("split") == "test").drop("split"),
+    )

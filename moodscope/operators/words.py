@@ -65,3 +65,8 @@ def with_shares(top: DataFrame, by: Sequence[str] = (), n: str = "n") -> DataFra
     """Add ``pct``: each row's share of its group's total ``n`` (top-k sized)."""
     w = Window.partitionBy(*by) if by else Window.partitionBy()
     return top.withColumn("pct", pct_half_up(F.col(n), F.sum(n).over(w)))
+
+
+def preview(df: DataFrame, n: int = 100, order_by: Sequence[str] = ()) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (a top-k, not a full sort)."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)

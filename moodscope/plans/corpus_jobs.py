@@ -115,3 +115,20 @@ def tfidf_long(spark: SparkSession, root: str) -> DataFrame:
     vocab = top_terms(term_counts(train, "filtered"))
     idf = idf_table(vocab, document_frequency(train, "filtered"), train.count())
     return tfidf_rows(split, "filtered", idf, ["corpus", "line_no", "split"])
+
+
+def corpus_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Valid training texts found in more than one corpus or with both labels.
+
+    Such texts leak between corpora or contradict themselves; listing them
+    before the split lets a data team decide whether to drop or relabel.
+    One row per text: rows, corpora, positive and negative rows.
+    """
+    rows = valid_sentences(spark, root)
+    per_text = rows.groupBy("text").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("corpus").alias("n_corpora"),
+        F.count_if(F.col("label") == 1).alias("n_pos"),
+        F.count_if(F.col("label") == 0).alias("n_neg"),
+    )
+    return per_text.where((F.col("n_corpora") > 1) | ((F.col("n_pos") > 0) & (F.col("n_neg") > 0)))

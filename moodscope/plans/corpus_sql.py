@@ -88,3 +88,13 @@ FROM (SELECT rid, unnest(filtered) AS term FROM filtered_rows) t
 JOIN filtered_rows r USING (rid) JOIN idf i ON i.term = t.term
 GROUP BY r.rid, r.corpus, r.line_no, r.split, t.term
 """
+
+CORPUS_OVERLAP_SQL = """
+SELECT text, count(*)::BIGINT AS n_rows, count(DISTINCT corpus)::BIGINT AS n_corpora,
+       count(*) FILTER (WHERE sentiment = '1')::BIGINT AS n_pos,
+       count(*) FILTER (WHERE sentiment = '0')::BIGINT AS n_neg
+FROM review_sentences WHERE sentiment IN ('0', '1') AND text IS NOT NULL
+GROUP BY text
+HAVING count(DISTINCT corpus) > 1 OR (count(*) FILTER (WHERE sentiment = '1') > 0
+                                      AND count(*) FILTER (WHERE sentiment = '0') > 0)
+"""

@@ -127,3 +127,19 @@ def reviewer_disagreement(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.struct("answered_at", "ours")).getField("ours").alias("latest"),
     )
     return per_line.where((F.col("n_zero") > 0) & (F.col("n_one") > 0))
+
+
+def review_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per sink and UTC day: human vs model positive share on reviewed rows.
+
+    A growing gap means the model drifts away from what reviewers say.
+    """
+    from moodscope.functions.timeutil import utc_date
+
+    reviewed = attached_log(spark, root).where(F.col("ours").isNotNull())
+    agg = reviewed.groupBy("sink", utc_date("scored_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_reviewed"),
+        F.avg((F.col("ours") == 1).cast("double")).alias("human_positive_share"),
+        F.avg((F.col("prediction") == 1.0).cast("double")).alias("model_positive_share"),
+    )
+    return agg.withColumn("gap", F.col("model_positive_share") - F.col("human_positive_share"))

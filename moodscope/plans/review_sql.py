@@ -46,3 +46,25 @@ WITH v AS (
 )
 SELECT * FROM g WHERE n_zero > 0 AND n_one > 0
 """
+
+REVIEW_DRIFT_BY_DAY_SQL = PARSED_LOG_CTE + """,
+_v AS (
+  SELECT part_file, line_no, CAST(answer AS INTEGER) AS ours, answered_at
+  FROM reviews WHERE answer IN ('0', '1')
+), _l AS (
+  SELECT part_file, line_no, ours FROM (
+    SELECT *, row_number() OVER (PARTITION BY part_file, line_no ORDER BY answered_at DESC, ours DESC) AS rn
+    FROM _v) WHERE rn = 1
+), r AS (
+  SELECT p.sink, CAST(to_timestamp((epoch_us(p.scored_at) - epoch_us(p.scored_at) % 86400000000) / 1000000)
+                      AT TIME ZONE 'UTC' AS DATE) AS day,
+         l.ours, p.prediction
+  FROM parsed p JOIN _l l USING (part_file, line_no)
+)
+SELECT sink, day, count(*)::BIGINT AS n_reviewed,
+       avg(CASE WHEN ours = 1 THEN 1.0 ELSE 0.0 END)::DOUBLE AS human_positive_share,
+       avg(CASE WHEN prediction = 1.0 THEN 1.0 ELSE 0.0 END)::DOUBLE AS model_positive_share,
+       (avg(CASE WHEN prediction = 1.0 THEN 1.0 ELSE 0.0 END)
+        - avg(CASE WHEN ours = 1 THEN 1.0 ELSE 0.0 END))::DOUBLE AS gap
+FROM r GROUP BY sink, day
+"""

@@ -126,3 +126,8 @@ def read_log_csv(spark: SparkSession, root: str, schema: T.StructType = LOG_FILE
         for f in schema.fields
     ]
     return df.select(*fixed)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line of each file below ``path`` as ``line`` (no line numbers)."""
+    return spark.read.option("recursiveFileLookup", "true").text(path).withColumnRenamed("value", "line")

@@ -57,6 +57,28 @@ def check_text_column(df: DataFrame, col: str = "text") -> None:
         raise ValueError(f"column {col!r} must be a string, not {fields[col].simpleString()}")
 
 
+def read_text_stream(spark: SparkSession, source: str = "text", path: str | None = None, **options) -> DataFrame:
+    """A stream of text lines as a ``text`` column.
+
+    ``source="text"`` reads new files below ``path`` (replayable, so the
+    sinks stay exactly-once); ``source="socket"`` connects as a TCP client
+    (pass ``host`` and ``port``), which cannot replay after a failure.
+    """
+    reader = spark.readStream.format(source).options(**{k: str(v) for k, v in options.items()})
+    df = reader.load(path) if path is not None else reader.load()
+    return df.withColumnRenamed("value", "text")
+
+
+def echo_stream(stream: DataFrame, n: int = 20, checkpoint: str | None = None, trigger: str | None = None) -> StreamingQuery:
+    """Print up to ``n`` rows of every micro-batch to the console."""
+    writer = stream.writeStream.format("console").option("numRows", n).option("truncate", "false")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 def save_fixed_model(spark: SparkSession, root: str, model_name: str, path: str) -> str:
     """Save the fixed term-weight model ``model_name`` as a pipeline at ``path``."""
     (m,) = load_linear_models(load_table(spark, root, "term_weights"), [model_name])

@@ -20,6 +20,7 @@ CASES = [
     ("training_vocabulary", corpus_jobs.training_vocabulary, corpus_sql.TRAINING_VOCABULARY_SQL),
     ("idf_weights", corpus_jobs.idf_weights, corpus_sql.IDF_WEIGHTS_SQL),
     ("tfidf_long", corpus_jobs.tfidf_long, corpus_sql.TFIDF_LONG_SQL),
+    ("corpus_overlap", corpus_jobs.corpus_overlap, corpus_sql.CORPUS_OVERLAP_SQL),
     ("feed_word_counts", feed_jobs.feed_word_counts, feed_sql.FEED_WORD_COUNTS_SQL),
     ("top_feed_words", feed_jobs.top_feed_words, feed_sql.TOP_FEED_WORDS_SQL),
     ("top_english_document_words", feed_jobs.top_english_document_words, feed_sql.TOP_ENGLISH_DOCUMENT_WORDS_SQL),

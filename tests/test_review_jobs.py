@@ -22,6 +22,7 @@ CASES = [
     ("upsert_review_answers", review_jobs.upsert_review_answers, review_sql.UPSERT_REVIEW_ANSWERS_SQL),
     ("reviewer_activity", review_jobs.reviewer_activity, review_sql.REVIEWER_ACTIVITY_SQL),
     ("reviewer_disagreement", review_jobs.reviewer_disagreement, review_sql.REVIEWER_DISAGREEMENT_SQL),
+    ("review_drift_by_day", review_jobs.review_drift_by_day, review_sql.REVIEW_DRIFT_BY_DAY_SQL),
 ]
 
 
