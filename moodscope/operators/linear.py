@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from moodscope.functions.columns import as_col
 from moodscope.sources.vocab import collect_bounded
 
-# A literal map is searched per token; beyond this many terms use a trained
-# pyspark.ml pipeline (hashed vocabulary) instead of a fixed weight table.
+# Largest model shipped to tasks as a literal map; bigger models are scored
+# with a join (see score_with_term_weights).
 MAX_MODEL_TERMS = 20_000
 
 
@@ -105,3 +105,49 @@ def score_all_models(df: DataFrame, tokens: str, models: Sequence[LinearModel],
         F.col("_m.margin").alias("margin"),
         prediction_from_margin("_m.margin").alias("prediction"),
     )
+
+
+def score_by_join(df: DataFrame, tokens: str, term_weights: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``score_all_models`` for models too large to ship as a literal map.
+
+    Each row is paired with every model name, its tokens are exploded and
+    joined to the weights on (model, term), and the weights are summed back
+    per (row, model). The kept columns travel through the aggregate, so
+    there is no join back to the input. Spark picks the join strategy from
+    the measured size of the weights (and splits hot tokens with adaptive
+    skew handling when it shuffles).
+    """
+    tw = term_weights.select("model", "term", "weight").dropDuplicates()
+    names = tw.select("model").distinct()
+    bias = tw.where(F.col("term").isNull()).select("model", F.col("weight").alias("_bias"))
+    rows = df.select(*keep, tokens).withColumn("_rid", F.monotonically_increasing_id())
+    model_names = F.array(*[F.lit(r["model"]) for r in collect_bounded(names, 10_000)])
+    per_model = rows.withColumn("model", F.explode(model_names))
+    exploded = per_model.select("_rid", "model", *keep, F.explode_outer(tokens).alias("_tok"))
+    weights = tw.where(F.col("term").isNotNull()).withColumnRenamed("term", "_tok")
+    joined = exploded.join(weights, ["model", "_tok"], "left")
+    summed = joined.groupBy("_rid", "model").agg(
+        *[F.first(c).alias(c) for c in keep],
+        F.coalesce(F.sum("weight"), F.lit(0.0)).alias("_sum"),
+    )
+    with_bias = summed.join(F.broadcast(bias), "model", "left")
+    margin = (F.coalesce(F.col("_bias"), F.lit(0.0)) + F.col("_sum")).cast("double")
+    return with_bias.select(
+        "model", *keep, margin.alias("margin"), prediction_from_margin(margin).alias("prediction")
+    )
+
+
+def score_with_term_weights(
+    df: DataFrame, tokens: str, term_weights: DataFrame, keep: Sequence[str], names: Sequence[str] | None = None
+) -> DataFrame:
+    """Score ``df`` with every model in ``term_weights``: model, keep..., margin, prediction.
+
+    Models up to ``MAX_MODEL_TERMS`` terms are shipped as literal maps
+    (narrow, no shuffle); larger ones go through ``score_by_join``. The
+    choice uses one small aggregate (terms per model).
+    """
+    tw = term_weights if names is None else term_weights.where(F.col("model").isin(list(names)))
+    sizes = tw.where(F.col("term").isNotNull()).groupBy("model").agg(F.countDistinct("term").alias("n")).collect()
+    if all(r["n"] <= MAX_MODEL_TERMS for r in sizes):
+        return score_all_models(df, tokens, load_linear_models(tw, names), keep)
+    return score_by_join(df, tokens, tw, keep)

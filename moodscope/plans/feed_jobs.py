@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodscope.functions.text import emphasis_tokens, word_tokens
+from moodscope.functions.text import drop_words, emphasis_tokens, word_tokens
 from moodscope.functions.timeutil import utc_date
-from moodscope.operators.linear import load_linear_models, prediction_from_margin, score_all_models
+from moodscope.operators.linear import score_with_term_weights
 from moodscope.operators.metrics import exact_auc
 from moodscope.operators.sketches import approx_distinct, heavy_hitters
 from moodscope.operators.validate import count_rejects
@@ -50,16 +50,13 @@ def top_english_document_words(spark: SparkSession, root: str) -> DataFrame:
 
 def _score_tokens(spark: SparkSession, root: str, df: DataFrame, text: str) -> DataFrame:
     stop = stop_word_list(load_table(spark, root, "stop_words"))
-    from moodscope.functions.text import drop_words
-
     return df.withColumn("_tokens", drop_words(emphasis_tokens(text, null_as_empty=True), stop))
 
 
 def score_feed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every feed row scored by every fixed model: model, msg_id, text, margin, prediction."""
-    models = load_linear_models(load_table(spark, root, "term_weights"))
     feed = _score_tokens(spark, root, load_table(spark, root, "tweet_feed"), "text")
-    return score_all_models(feed, "_tokens", models, keep=["msg_id", "text"])
+    return score_with_term_weights(feed, "_tokens", load_table(spark, root, "term_weights"), keep=["msg_id", "text"])
 
 
 def score_feed_batch(spark: SparkSession, root: str, log_root: str | None = None) -> DataFrame:
@@ -87,10 +84,10 @@ def score_feed_batch(spark: SparkSession, root: str, log_root: str | None = None
 
 def author_positive_share(spark: SparkSession, root: str) -> DataFrame:
     """Per author, distinct posts and how many the fixed svc model scores positive."""
-    (svc,) = load_linear_models(load_table(spark, root, "term_weights"), ["svc"])
     feed = load_table(spark, root, "tweet_feed").dropDuplicates(["msg_id"])
-    scored = _score_tokens(spark, root, feed, "text").withColumn(
-        "prediction", prediction_from_margin(svc.margin("_tokens"))
+    scored = score_with_term_weights(
+        _score_tokens(spark, root, feed, "text"), "_tokens", load_table(spark, root, "term_weights"),
+        keep=["author"], names=["svc"],
     )
     agg = scored.groupBy("author").agg(
         F.count(F.lit(1)).alias("n_posts"),
@@ -101,9 +98,8 @@ def author_positive_share(spark: SparkSession, root: str) -> DataFrame:
 
 def fixed_model_accuracy_by_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of each fixed model on each labelled review corpus."""
-    models = load_linear_models(load_table(spark, root, "term_weights"))
     rows = _score_tokens(spark, root, valid_sentences(spark, root), "text")
-    scored = score_all_models(rows, "_tokens", models, keep=["corpus", "label"])
+    scored = score_with_term_weights(rows, "_tokens", load_table(spark, root, "term_weights"), keep=["corpus", "label"])
     agg = scored.groupBy("model", "corpus").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("prediction") == F.col("label").cast("double")).alias("n_correct"),
@@ -113,10 +109,9 @@ def fixed_model_accuracy_by_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def margin_auc_on_training_csv(spark: SparkSession, root: str) -> DataFrame:
     """Exact ROC AUC of each fixed model's margin on the labelled posts."""
-    models = load_linear_models(load_table(spark, root, "term_weights"))
     posts, _ = labelled_posts(load_table(spark, root, "tweet_labels"))
     rows = _score_tokens(spark, root, posts, "text")
-    scored = score_all_models(rows, "_tokens", models, keep=["label"])
+    scored = score_with_term_weights(rows, "_tokens", load_table(spark, root, "term_weights"), keep=["label"])
     return exact_auc(scored, score="margin", label="label", by=["model"]).select("model", "n_pos", "n_neg", "auc")
 
 

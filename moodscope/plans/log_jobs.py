@@ -139,15 +139,18 @@ def annotated_log_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return good
 
 
-def merge_log_parts(spark: SparkSession, root: str) -> DataFrame:
+def merge_log_parts(spark: SparkSession, root: str, n_files: int = 1) -> DataFrame:
     """Consolidate every well-formed line into one typed CSV file.
 
     The merged file keeps the line id and sink; it is read back with the
     same options and returned, so a lossy round trip shows up as a diff.
+    One file means one writer task; for a large log pass ``n_files`` > 1
+    (the rows are spread by a shuffle, not a narrow coalesce, so parsing
+    stays parallel) or keep the compacted parquet table instead.
     """
     path = scratch_path(spark, "merged_log")
     log = parsed_log(spark, root)
-    write_log_csv(log.select(*LOG_COLUMNS), path, mode="errorifexists", n_files=1)
+    write_log_csv(log.select(*LOG_COLUMNS), path, mode="errorifexists", n_files=n_files)
     return read_log_csv(spark, path, MERGED_LOG_SCHEMA)
 
 

@@ -50,3 +50,20 @@ def test_text_stream_reads_new_files(spark, tmp_path):
     q = stream.writeStream.format("memory").queryName("text_stream_test").trigger(availableNow=True).start()
     q.awaitTermination()
     assert sorted(r[0] for r in spark.sql("SELECT text FROM text_stream_test").collect()) == ["first line", "second line"]
+
+
+def test_join_scoring_equals_map_scoring(spark):
+    from moodscope.functions.text import drop_words, emphasis_tokens
+    from moodscope.operators.linear import load_linear_models, score_all_models, score_by_join
+    from moodscope.sources.vocab import default_stop_words
+
+    root = data_root("odd")
+    feed = spark.read.parquet(f"{root}/tweet_feed.parquet").withColumn(
+        "_tokens", drop_words(emphasis_tokens("text", null_as_empty=True), default_stop_words())
+    )
+    tw = spark.read.parquet(f"{root}/term_weights.parquet")
+    keep = ["msg_id", "text"]
+    by_map = score_all_models(feed, "_tokens", load_linear_models(tw), keep)
+    by_join = score_by_join(feed, "_tokens", tw, keep)
+    rows = lambda df: sorted(tuple(r) for r in df.select("model", "msg_id", "text", "margin", "prediction").collect())
+    assert rows(by_map) == rows(by_join)
