@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the corpus and feature jobs."""
+"""Expected-result SQL (DuckDB dialect) for the corpus and feature jobs."""
 
 # Stop list as one list value, to filter token lists in order.
 _STOP = "(SELECT list(word) AS sw FROM stop_words)"

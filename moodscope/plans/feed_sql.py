@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed and fixed-model jobs."""
+"""Expected-result SQL (DuckDB dialect) for the feed and fixed-model jobs."""
 
 from moodscope.plans.log_sql import PARSED_LOG_CTE
 

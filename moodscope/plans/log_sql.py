@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the scored-log jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the scored-log jobs return.
 
 Each constant reads the input tables as views named after them
 (``scored_lines``, ``reviews``, ``stop_words``) and returns the same columns

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the review jobs not covered in ``log_sql``."""
+"""Expected-result SQL (DuckDB dialect) for the review jobs not covered in ``log_sql``."""
 
 from moodscope.plans.log_sql import PARSED_LOG_CTE
 

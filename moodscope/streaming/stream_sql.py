@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final results of the feed streams."""
+"""Expected-result SQL (DuckDB dialect) for the final results of the feed streams."""
 
 from moodscope.plans.feed_sql import _MARGINS
 

@@ -1,4 +1,4 @@
-"""Corpus, feature, feed and fixed-model jobs against their reference SQL."""
+"""Corpus, feature, feed and fixed-model jobs against their expected-result SQL."""
 
 from __future__ import annotations
 

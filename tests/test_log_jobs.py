@@ -1,4 +1,4 @@
-"""Scored-log jobs against their reference SQL, at two scales and on odd rows."""
+"""Scored-log jobs against their expected-result SQL, at two scales and on odd rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Review jobs against their reference SQL, and the upsert's idempotence."""
+"""Review jobs against their expected-result SQL, and the upsert's idempotence."""
 
 from __future__ import annotations
 
