@@ -128,10 +128,13 @@ def drop_stop_pieces(text: Column | str, words: Sequence[str]) -> Column:
 
 
 def compat_log_tokens(line: Column | str, stop_words: Sequence[str]) -> Column:
-    """Tokens of a raw scored-log line, cleaned the way the word-count job does.
+    """Tokens of a raw scored-log line in the raw-line compatibility mode.
 
-    Drop the timestamp field, strip symbols (and the digits 0 and 1), delete
-    stop words followed by a space, then split on single spaces.
+    The mode counts words straight from CSV lines without parsing them:
+    drop the timestamp field, strip symbols (and the digits 0 and 1, which
+    removes the trailing prediction), delete case-sensitive stop words
+    followed by a space, then split on single spaces. Counts made this way
+    stay comparable with top-word lists produced from raw lines earlier.
     """
     cleaned = drop_stop_pieces(strip_symbols(strip_first_field(line)), stop_words)
     return split_on_spaces(cleaned)

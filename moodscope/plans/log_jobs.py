@@ -171,7 +171,7 @@ def incremental_log_compaction(spark: SparkSession, root: str, table: str | None
 
 
 def log_tokens_compat(spark: SparkSession, root: str) -> DataFrame:
-    """Tokens of every raw log line, cleaned as the original word count does."""
+    """Tokens of every raw log line, cleaned in the raw-line compatibility mode."""
     stop = stop_word_list(load_table(spark, root, "stop_words"))
     lines = load_table(spark, root, "scored_lines")
     return lines.select("part_file", "line_no", compat_log_tokens("line", stop).alias("tokens"))

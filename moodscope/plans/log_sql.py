@@ -165,7 +165,7 @@ SELECT sink, n, n_reviewed, tn, fp, fn, tp,
 FROM _c
 """
 
-# Tokens of a raw line as the original word-count job cleans it. The stop
+# Tokens of a raw line in the raw-line compatibility mode. The stop
 # word pattern is assembled from the stop_words table.
 COMPAT_TOKENS_CTE = r"""
 WITH _sw AS (
