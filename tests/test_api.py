@@ -67,3 +67,15 @@ def test_join_scoring_equals_map_scoring(spark):
     by_join = score_by_join(feed, "_tokens", tw, keep)
     rows = lambda df: sorted(tuple(r) for r in df.select("model", "msg_id", "text", "margin", "prediction").collect())
     assert rows(by_map) == rows(by_join)
+
+
+def test_agreement_divides_by_reviewed_rows(spark):
+    from moodscope.operators.reviews import agreement
+
+    rows = [("s", 1.0, 1), ("s", 0.0, 0), ("s", 1.0, 0), ("s", 0.0, None)]
+    df = spark.createDataFrame(rows, "sink string, prediction double, ours int")
+    r = agreement(df).first()
+    assert (r["n"], r["n_reviewed"], r["n_agree"]) == (4, 3, 2)
+    assert abs(r["rate"] - 2 / 3) < 1e-12
+    none = spark.createDataFrame([("t", 1.0, None)], "sink string, prediction double, ours int")
+    assert agreement(none).first()["rate"] is None
