@@ -132,3 +132,20 @@ def corpus_overlap(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("label") == 0).alias("n_neg"),
     )
     return per_text.where((F.col("n_corpora") > 1) | ((F.col("n_pos") > 0) & (F.col("n_neg") > 0)))
+
+
+# The named jobs of this module, each (spark, root) -> DataFrame.
+JOBS = (
+    "label_index",
+    "class_balance",
+    "load_labelled_sentences",
+    "load_tweet_training_csv",
+    "union_sentence_corpora",
+    "keyed_train_test_split",
+    "sentence_tokens",
+    "tweet_tokens",
+    "training_vocabulary",
+    "idf_weights",
+    "tfidf_long",
+    "corpus_overlap",
+)

@@ -149,3 +149,18 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.where(F.col("n") > 0)
+
+
+# The named jobs of this module, each (spark, root) -> DataFrame.
+JOBS = (
+    "feed_word_counts",
+    "top_feed_words",
+    "top_english_document_words",
+    "score_feed_batch",
+    "author_positive_share",
+    "fixed_model_accuracy_by_corpus",
+    "margin_auc_on_training_csv",
+    "approx_top_words",
+    "approx_distinct_terms",
+    "quarantine_report",
+)

@@ -237,3 +237,26 @@ def top_log_words_by_prediction(spark: SparkSession, root: str) -> DataFrame:
     """Top ten clean words per sink among positive and among negative rows."""
     counts = count_words(_clean_log_words(spark, root), by=["sink", "prediction"])
     return top_k(counts, TOP_K, by=["sink", "prediction"]).select("sink", "prediction", "word", "n")
+
+
+# The named jobs of this module, each (spark, root) -> DataFrame.
+JOBS = (
+    "parse_scored_log",
+    "log_rows_per_model",
+    "log_batch_sizes",
+    "batch_stamp_lag",
+    "hourly_positive_share",
+    "preview_first_predictions",
+    "build_annotation_queue",
+    "attach_reviews",
+    "annotated_log_roundtrip",
+    "merge_log_parts",
+    "incremental_log_compaction",
+    "log_tokens_compat",
+    "log_word_counts_compat",
+    "top_words_from_log",
+    "parse_word_count_lines",
+    "top_word_shares",
+    "top_words_from_log_default",
+    "top_log_words_by_prediction",
+)

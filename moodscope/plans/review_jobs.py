@@ -143,3 +143,18 @@ def review_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
         F.avg((F.col("prediction") == 1.0).cast("double")).alias("model_positive_share"),
     )
     return agg.withColumn("gap", F.col("model_positive_share") - F.col("human_positive_share"))
+
+
+# The named jobs of this module, each (spark, root) -> DataFrame.
+JOBS = (
+    "validate_review_answers",
+    "review_confusion_matrix",
+    "review_f1_by_class",
+    "majority_baseline_accuracy",
+    "compare_models_on_reviews",
+    "agreement_with_reviewers",
+    "upsert_review_answers",
+    "reviewer_activity",
+    "reviewer_disagreement",
+    "review_drift_by_day",
+)

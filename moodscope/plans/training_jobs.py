@@ -169,3 +169,16 @@ def embed_documents(spark: SparkSession, root: str) -> DataFrame:
     posts = load_table(spark, root, "tweet_labels").where(F.col("sentiment_text").isNotNull())
     tokens = posts.select("item_id", word_tokens("sentiment_text").alias("tokens"))
     return model.transform(tokens).select("item_id", vector_to_array("features").alias("embedding"))
+
+
+# The named jobs of this module, each (spark, root) -> DataFrame.
+JOBS = (
+    "train_svm_sentiment",
+    "train_logistic_sentiment",
+    "svm_test_margin_auc",
+    "score_feed_with_trained_model",
+    "document_quality_classifier",
+    "train_embedding_network",
+    "word_vectors",
+    "embed_documents",
+)

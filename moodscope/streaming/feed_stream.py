@@ -270,3 +270,13 @@ def daily_top_feed_words_stream(spark: SparkSession, root: str, base: str | None
     counts = latest_versions(spark, f"{base}/changelog", ["day", "word"], ["n"])
     ranked = top_k(counts, 10, by=["day"], rank_col="rank")
     return ranked.select("day", F.col("rank").cast("int").alias("rank"), "word", "n")
+
+
+# The named jobs of this module, each (spark, root) -> DataFrame.
+JOBS = (
+    "score_feed_stream",
+    "echo_scored_stream",
+    "dedupe_feed_stream",
+    "feed_sentiment_per_window",
+    "daily_top_feed_words_stream",
+)

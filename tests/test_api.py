@@ -79,3 +79,10 @@ def test_agreement_divides_by_reviewed_rows(spark):
     assert abs(r["rate"] - 2 / 3) < 1e-12
     none = spark.createDataFrame([("t", 1.0, None)], "sink string, prediction double, ours int")
     assert agreement(none).first()["rate"] is None
+
+
+def test_job_registry_is_complete():
+    from moodscope.jobs import all_jobs
+
+    jobs = all_jobs()
+    assert len(jobs) == 63 and all(callable(f) for f in jobs.values())
