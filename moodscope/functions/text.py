@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moodscope.functions.columns import as_col
+from moodscope.functions.columns import as_col, let
 
 # Runs of these characters are the tokens the linear models see: ASCII
 # letters, digits, underscore, and the emphasis marks ! and ?.
@@ -98,13 +98,15 @@ def split_on_spaces(text: Column | str) -> Column:
     Leading and inner empty pieces stay, trailing ones go; an empty string
     gives one empty piece and a string of only spaces gives none.
     """
-    c = as_col(text)
-    trimmed = F.rtrim(c)
-    return (
-        F.when(c == "", F.array(F.lit("")))
-        .when(trimmed == "", F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, " ", -1))
-    )
+    def pieces(c: Column) -> Column:
+        trimmed = F.rtrim(c)
+        return (
+            F.when(c == "", F.array(F.lit("")))
+            .when(trimmed == "", F.array().cast("array<string>"))
+            .otherwise(F.split(trimmed, " ", -1))
+        )
+
+    return let(as_col(text), pieces)
 
 
 def drop_stop_pieces(text: Column | str, words: Sequence[str]) -> Column:
@@ -120,11 +122,12 @@ def drop_stop_pieces(text: Column | str, words: Sequence[str]) -> Column:
     c = as_col(text)
     if not words:
         return c
-    pieces = F.split(c, " ", -1)
-    # The lambda sees only the piece, so the split is not re-evaluated per
-    # element; the last piece is kept whatever it is.
-    head = F.filter(F.slice(pieces, 1, F.size(pieces) - 1), lambda p: ~p.isin(words))
-    return F.array_join(F.concat(head, F.slice(pieces, -1, 1)), " ")
+    def keep(pieces: Column) -> Column:
+        # The last piece is kept whatever it is.
+        head = F.filter(F.slice(pieces, 1, F.size(pieces) - 1), lambda p: ~p.isin(words))
+        return F.array_join(F.concat(head, F.slice(pieces, -1, 1)), " ")
+
+    return let(F.split(c, " ", -1), keep)
 
 
 def compat_log_tokens(line: Column | str, stop_words: Sequence[str]) -> Column:
