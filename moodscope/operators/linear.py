@@ -27,6 +27,10 @@ from moodscope.sources.vocab import collect_bounded
 MAX_MODEL_TERMS = 20_000
 
 
+class ModelTooLarge(ValueError):
+    """A fixed model has more terms than fit in a literal map."""
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """A fixed linear model: its name, bias and term weights."""
@@ -69,7 +73,10 @@ def load_linear_models(term_weights: DataFrame, names: Sequence[str] | None = No
     tw = term_weights.select("model", "term", "weight").dropDuplicates()
     if names is not None:
         tw = tw.where(F.col("model").isin(list(names)))
-    rows = collect_bounded(tw, MAX_MODEL_TERMS * 4)
+    try:
+        rows = collect_bounded(tw, MAX_MODEL_TERMS * 4)
+    except ValueError as err:
+        raise ModelTooLarge(str(err)) from err
     models: dict[str, dict] = {}
     for r in rows:
         m = models.setdefault(r["model"], {"bias": 0.0, "weights": {}})
@@ -80,7 +87,7 @@ def load_linear_models(term_weights: DataFrame, names: Sequence[str] | None = No
     out = []
     for name in sorted(models):
         if len(models[name]["weights"]) > MAX_MODEL_TERMS:
-            raise ValueError(f"model {name} has more than {MAX_MODEL_TERMS} terms")
+            raise ModelTooLarge(f"model {name} has more than {MAX_MODEL_TERMS} terms")
         out.append(LinearModel(name, models[name]["bias"], models[name]["weights"]))
     if names is not None:
         missing = set(names) - {m.name for m in out}
@@ -143,11 +150,12 @@ def score_with_term_weights(
     """Score ``df`` with every model in ``term_weights``: model, keep..., margin, prediction.
 
     Models up to ``MAX_MODEL_TERMS`` terms are shipped as literal maps
-    (narrow, no shuffle); larger ones go through ``score_by_join``. The
-    choice uses one small aggregate (terms per model).
+    (narrow, no shuffle); when the bounded collect finds more, the models
+    go through ``score_by_join`` instead.
     """
     tw = term_weights if names is None else term_weights.where(F.col("model").isin(list(names)))
-    sizes = tw.where(F.col("term").isNotNull()).groupBy("model").agg(F.countDistinct("term").alias("n")).collect()
-    if all(r["n"] <= MAX_MODEL_TERMS for r in sizes):
-        return score_all_models(df, tokens, load_linear_models(tw, names), keep)
-    return score_by_join(df, tokens, tw, keep)
+    try:
+        models = load_linear_models(tw, names)
+    except ModelTooLarge:
+        return score_by_join(df, tokens, tw, keep)
+    return score_all_models(df, tokens, models, keep)

@@ -86,3 +86,15 @@ def test_job_registry_is_complete():
 
     jobs = all_jobs()
     assert len(jobs) == 63 and all(callable(f) for f in jobs.values())
+
+
+def test_large_model_goes_through_the_join(spark, monkeypatch):
+    from moodscope.operators import linear
+
+    root = data_root("sf0.001")
+    tw = spark.read.parquet(f"{root}/term_weights.parquet")
+    df = spark.createDataFrame([(1, ["good", "great!", "zzz"]), (2, [])], "id int, toks array<string>")
+    small = sorted(tuple(r) for r in linear.score_with_term_weights(df, "toks", tw, ["id"]).collect())
+    monkeypatch.setattr(linear, "MAX_MODEL_TERMS", 3)
+    large = sorted(tuple(r) for r in linear.score_with_term_weights(df, "toks", tw, ["id"]).collect())
+    assert small == large and len(small) == 4
