@@ -135,15 +135,20 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     _, bad_posts = labelled_posts(load_table(spark, root, "tweet_labels"))
     log, bad_lines = parse_scored_lines(load_table(spark, root, "scored_lines"))
     answers, bad_answers = valid_answers(load_table(spark, root, "reviews"))
-    unknown = answers.join(log.select("part_file", "line_no"), ["part_file", "line_no"], "left_anti").withColumn(
-        "reason", F.lit("unknown_line")
+    # Answers are counted per line before the anti join, so a line with a
+    # huge number of answers ships one row, not all of them.
+    per_line = answers.groupBy("part_file", "line_no").agg(F.count(F.lit(1)).alias("_n"))
+    unknown = (
+        per_line.join(log.select("part_file", "line_no"), ["part_file", "line_no"], "left_anti")
+        .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n"))
+        .select(F.lit("reviews").alias("source"), F.lit("unknown_line").alias("reason"), "n")
     )
     parts = [
         count_rejects(bad_sentences, "review_sentences"),
         count_rejects(bad_posts, "tweet_labels"),
         count_rejects(bad_lines, "scored_lines"),
         count_rejects(bad_answers, "reviews"),
-        count_rejects(unknown, "reviews"),
+        unknown,
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -73,3 +73,10 @@ def test_restart_after_new_file_adds_only_its_rows(spark, tmp_path):
     second = feed_stream.score_feed_stream(spark, staged, base=base)
     assert second.count() == first + 25
     assert second.select("scored_at").distinct().count() == 2
+
+
+def test_echo_prints_and_counts_every_row(spark, capfd):
+    root = data_root("sf0.001")
+    volumes = feed_stream.echo_scored_stream(spark, root, rows=3)
+    total = sum(r["n_rows"] for r in volumes.collect())
+    assert total == spark.read.parquet(os.path.join(root, "tweet_feed.parquet")).count()

@@ -65,6 +65,13 @@ def test_word_vectors_and_embeddings(spark):
     emb = training_jobs.embed_documents(spark, root)
     assert emb.count() == tokens.count()
     assert emb.where(F.size("embedding") != 100).count() == 0
+    # A one-token post embeds to exactly that token's vector.
+    one = (
+        tokens.where(F.size("tokens") == 1).select("item_id", F.col("tokens")[0].alias("word"))
+        .join(vecs, "word").join(emb, "item_id").first()
+    )
+    if one is not None:
+        assert all(abs(a - b) < 1e-6 for a, b in zip(one["vector"], one["embedding"]))
 
 
 def test_embedding_network_exports_test_rows(spark):
