@@ -67,28 +67,29 @@ def score_feed_batch(spark: SparkSession, root: str, log_root: str | None = None
     for the run. The scored rows are returned.
     """
     log_root = log_root or scratch_path(spark, "scored_log")
-    scored_path = scratch_path(spark, "scored_feed")
-    score_feed_rows(spark, root).withColumn("scored_at", F.current_timestamp()).write.mode(
-        "errorifexists"
-    ).parquet(scored_path)
-    scored = spark.read.parquet(scored_path)
+    scored = score_feed_rows(spark, root)
     (
-        scored.select("scored_at", "text", "prediction", "model")
+        scored.select(F.current_timestamp().alias("scored_at"), "text", "prediction", "model")
         .write.mode("append")
         .partitionBy("model")
         .options(**LOG_CSV_OPTIONS)
         .csv(log_root)
     )
-    return scored.select("model", "msg_id", "text", "margin", "prediction")
+    # Scoring is deterministic and narrow, so the returned rows are the
+    # logged ones without keeping a copy.
+    return scored
 
 
 def author_positive_share(spark: SparkSession, root: str) -> DataFrame:
     """Per author, distinct posts and how many the fixed svc model scores positive."""
-    feed = load_table(spark, root, "tweet_feed").dropDuplicates(["msg_id"])
+    # Copies are exact, so scoring before deduplicating gives the same
+    # prediction per message, and only the narrow (msg_id, author,
+    # prediction) rows are shuffled to drop the copies, not the text.
+    feed = load_table(spark, root, "tweet_feed")
     scored = score_with_term_weights(
         _score_tokens(spark, root, feed, "text"), "_tokens", load_table(spark, root, "term_weights"),
-        keep=["author"], names=["svc"],
-    )
+        keep=["msg_id", "author"], names=["svc"],
+    ).select("msg_id", "author", "prediction").dropDuplicates(["msg_id"])
     agg = scored.groupBy("author").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count_if(F.col("prediction") == 1.0).alias("n_positive"),

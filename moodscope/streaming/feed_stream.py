@@ -240,9 +240,11 @@ def feed_sentiment_per_window(spark: SparkSession, root: str, base: str | None =
     model = load_model(save_fixed_model(spark, root, "svc", f"{base}/model"))
     feed = stream_table(spark, root, "tweet_feed", max_files=max_files)
     check_text_column(feed)
-    unique = feed.withWatermark("received_at", delay).dropDuplicates(["msg_id", "received_at"])
-    scored = model.transform(unique)
-    agg = scored.groupBy(F.window("received_at", "20 minutes").alias("w")).agg(
+    # Score first (narrow), then deduplicate only the columns the counts
+    # need: copies are exact, and the shuffle and state stay small.
+    scored = model.transform(feed).select("msg_id", "received_at", "prediction")
+    unique = scored.withWatermark("received_at", delay).dropDuplicates(["msg_id", "received_at"])
+    agg = unique.groupBy(F.window("received_at", "20 minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("prediction") == 1.0).alias("n_positive"),
         F.count_if(F.col("prediction") == 0.0).alias("n_negative"),
