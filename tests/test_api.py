@@ -98,3 +98,26 @@ def test_large_model_goes_through_the_join(spark, monkeypatch):
     monkeypatch.setattr(linear, "MAX_MODEL_TERMS", 3)
     large = sorted(tuple(r) for r in linear.score_with_term_weights(df, "toks", tw, ["id"]).collect())
     assert small == large and len(small) == 4
+
+
+def test_time_buckets_ignore_the_session_time_zone(spark):
+    from moodscope.plans import feed_jobs, log_jobs
+
+    root = data_root("odd")
+    jobs = [log_jobs.hourly_positive_share, log_jobs.batch_stamp_lag, feed_jobs.approx_distinct_terms]
+    utc = [sorted(tuple(r) for r in job(spark, root).collect()) for job in jobs]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            other = [sorted(tuple(r) for r in job(spark, root).collect()) for job in jobs]
+            assert other == utc, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_stop_word_table_is_the_builtin_english_list(spark):
+    from moodscope.sources.tables import load_table
+    from moodscope.sources.vocab import default_stop_words, stop_word_list
+
+    assert stop_word_list(load_table(spark, data_root("sf0.001"), "stop_words")) == default_stop_words()
