@@ -121,3 +121,25 @@ def test_stop_word_table_is_the_builtin_english_list(spark):
     from moodscope.sources.vocab import default_stop_words, stop_word_list
 
     assert stop_word_list(load_table(spark, data_root("sf0.001"), "stop_words")) == default_stop_words()
+
+
+def test_compaction_adds_each_line_once_across_waves_and_stops(spark, tmp_path):
+    from moodscope.operators.compaction import compact_new_parts, read_compacted
+
+    # Log lines made up for the test; one file has a malformed line.
+    a = [("s", "s/a.csv", 1, "2026-03-05T14:20:00.161Z,one,1.0"), ("s", "s/a.csv", 2, "")]
+    b = [("s", "s/b.csv", 1, "2026-03-05T14:40:00.161Z,\"two, quoted\",0.0"),
+         ("s", "s/b.csv", 2, "2026-03-05T14:40:00.161Z,cut")]
+    schema = "sink string, part_file string, line_no long, line string"
+    table = str(tmp_path / "table")
+    assert compact_new_parts(spark, spark.createDataFrame(a, schema), table) == 1
+    # A run that stopped half way leaves a folder without a commit marker.
+    spark.createDataFrame([("s", "s/z.csv", 1, None, "junk", 1.0, False)],
+                          "sink string, part_file string, line_no long, scored_at timestamp, text string, "
+                          "prediction double, _manifest boolean").write.parquet(f"{table}/batches/batch-stopped")
+    import os
+    os.remove(f"{table}/batches/batch-stopped/_SUCCESS")
+    assert compact_new_parts(spark, spark.createDataFrame(a + b, schema), table) == 1
+    assert compact_new_parts(spark, spark.createDataFrame(a + b, schema), table) == 0
+    rows = sorted((r["part_file"], r["line_no"], r["text"]) for r in read_compacted(spark, table).collect())
+    assert rows == [("s/a.csv", 1, "one"), ("s/b.csv", 1, "two, quoted")]
