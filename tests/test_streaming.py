@@ -80,3 +80,11 @@ def test_echo_prints_and_counts_every_row(spark, capfd):
     volumes = feed_stream.echo_scored_stream(spark, root, rows=3)
     total = sum(r["n_rows"] for r in volumes.collect())
     assert total == spark.read.parquet(os.path.join(root, "tweet_feed.parquet")).count()
+
+
+def test_stream_scoring_on_odd_rows_equals_batch(spark):
+    root = data_root("odd")
+    streamed = feed_stream.score_feed_stream(spark, root).select("msg_id", "text", "prediction")
+    batch = feed_jobs.score_feed_rows(spark, root).where(F.col("model") == "svc").select("msg_id", "text", "prediction")
+    assert spark_rows(streamed) == spark_rows(batch)
+    assert streamed.where(F.col("text").isNull()).count() == batch.where(F.col("text").isNull()).count() > 0
