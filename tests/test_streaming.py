@@ -88,3 +88,15 @@ def test_stream_scoring_on_odd_rows_equals_batch(spark):
     batch = feed_jobs.score_feed_rows(spark, root).where(F.col("model") == "svc").select("msg_id", "text", "prediction")
     assert spark_rows(streamed) == spark_rows(batch)
     assert streamed.where(F.col("text").isNull()).count() == batch.where(F.col("text").isNull()).count() > 0
+
+
+def test_stream_log_parses_back_to_the_streamed_rows(spark, tmp_path):
+    from moodscope.sources.scored_log import parse_scored_lines, read_log_lines
+
+    base = str(tmp_path / "run")
+    streamed = feed_stream.score_feed_stream(spark, data_root("odd"), base=base)
+    good, bad = parse_scored_lines(read_log_lines(spark, f"{base}/log"))
+    assert bad.where(F.col("line") != "").count() == 0
+    assert spark_rows(good.select("scored_at", "text", "prediction")) == spark_rows(
+        streamed.select("scored_at", "text", "prediction")
+    )
