@@ -233,6 +233,47 @@ def latest_versions(spark: SparkSession, path: str, keys: list[str], values: lis
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def window_counts(scored: DataFrame, delay: str, minutes: int = 20) -> DataFrame:
+    """Positive/negative counts per arrival window of deduplicated scored posts.
+
+    ``scored`` has ``msg_id, received_at, prediction``. Copies are dropped on
+    (msg_id, received_at) with a watermark of ``delay`` on the arrival time,
+    which also bounds the window state.
+    """
+    unique = scored.withWatermark("received_at", delay).dropDuplicates(["msg_id", "received_at"])
+    return unique.groupBy(F.window("received_at", f"{minutes} minutes").alias("w")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("prediction") == 1.0).alias("n_positive"),
+        F.count_if(F.col("prediction") == 0.0).alias("n_negative"),
+    ).select(F.col("w.start").alias("window_start"), "n", "n_positive", "n_negative")
+
+
+def start_window_counts(
+    feed: DataFrame,
+    model: PipelineModel,
+    out: str,
+    checkpoint: str,
+    delay: str = "1 hour",
+    trigger: str | None = DEFAULT_TRIGGER,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Long-running form: each window's final counts are written once.
+
+    Append mode emits a window when the watermark (newest arrival minus
+    ``delay``) passes its end; the parquet file sink is exactly-once. A
+    window still open when the stream stops is emitted by a later run.
+    """
+    check_text_column(feed)
+    scored = model.transform(feed).select("msg_id", "received_at", "prediction")
+    writer = (
+        window_counts(scored, delay).writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    return _trigger(writer, trigger, available_now).start()
+
+
 def feed_sentiment_per_window(spark: SparkSession, root: str, base: str | None = None,
                               delay: str = DEFAULT_DEDUPE_DELAY, max_files: int | None = None) -> DataFrame:
     """Streaming positive/negative counts per 20-minute arrival window (svc model)."""
@@ -243,12 +284,7 @@ def feed_sentiment_per_window(spark: SparkSession, root: str, base: str | None =
     # Score first (narrow), then deduplicate only the columns the counts
     # need: copies are exact, and the shuffle and state stay small.
     scored = model.transform(feed).select("msg_id", "received_at", "prediction")
-    unique = scored.withWatermark("received_at", delay).dropDuplicates(["msg_id", "received_at"])
-    agg = unique.groupBy(F.window("received_at", "20 minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("prediction") == 1.0).alias("n_positive"),
-        F.count_if(F.col("prediction") == 0.0).alias("n_negative"),
-    ).select(F.col("w.start").alias("window_start"), "n", "n_positive", "n_negative")
+    agg = window_counts(scored, delay)
     run_update_stream(agg, base)
     return latest_versions(spark, f"{base}/changelog", ["window_start"], ["n", "n_positive", "n_negative"])
 

@@ -100,3 +100,23 @@ def test_stream_log_parses_back_to_the_streamed_rows(spark, tmp_path):
     assert spark_rows(good.select("scored_at", "text", "prediction")) == spark_rows(
         streamed.select("scored_at", "text", "prediction")
     )
+
+
+def test_append_window_counts_emit_final_counts_once(spark, tmp_path):
+    from moodscope.streaming import stream_sql
+
+    src = data_root("sf0.001")
+    staged = str(tmp_path / "tables")
+    _stage_feed(spark, src, staged, 3)
+    for name in ("term_weights", "stop_words"):
+        spark.read.parquet(os.path.join(src, f"{name}.parquet")).write.parquet(f"{staged}/{name}.parquet")
+    base = str(tmp_path / "run")
+    model = feed_stream.load_model(feed_stream.save_fixed_model(spark, staged, "svc", f"{base}/model"))
+    feed = feed_stream.stream_table(spark, staged, "tweet_feed", max_files=1)
+    q = feed_stream.start_window_counts(feed, model, f"{base}/out", f"{base}/ckpt", delay="1 hour", available_now=True)
+    q.awaitTermination()
+    emitted = spark_rows(spark.read.parquet(f"{base}/out"))
+    exact = {r[0]: r for r in duckdb_rows(stream_sql.FEED_SENTIMENT_PER_WINDOW_SQL, src)}
+    assert emitted, "closed windows are emitted"
+    assert len({r[0] for r in emitted}) == len(emitted)
+    assert all(exact[r[0]] == r for r in emitted)
