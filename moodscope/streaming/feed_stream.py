@@ -177,9 +177,10 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows written by ``foreachBatch`` below ``path`` (empty if none yet)."""
     from moodscope.sources.fs import exists
 
+    empty = spark.createDataFrame([], schema)
     if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*[f.name for f in T._parse_datatype_string(schema).fields])
+        return empty
+    return spark.read.parquet(path).select(*empty.columns)
 
 
 def dedupe_feed_stream(spark: SparkSession, root: str, base: str | None = None,
