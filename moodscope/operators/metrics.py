@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodscope.functions.columns import as_col
+from moodscope.sources.tables import shared_dir
 
 
 def _cell(label: Column, prediction: Column, l: int, p: int) -> Column:
@@ -84,9 +85,10 @@ def exact_auc(
     negatives with an equal score) / (P * N); null when P or N is 0.
 
     Rows are first reduced to one row per distinct score, then
-    range-partitioned by score. Each range sums its negatives, a tiny table
-    of range offsets (one row per range) gives every score the negatives
-    below its range, and a window inside each range adds the rest.
+    range-partitioned by score and checkpointed. Each range sums its
+    negatives, a tiny table of range offsets (one row per range) gives every
+    score the negatives below its range, and a window inside each range adds
+    the rest.
     """
     spark = df.sparkSession
     if n_ranges is None:
@@ -96,8 +98,15 @@ def exact_auc(
         F.sum(F.when(lab == 1, 1).otherwise(0)).cast("long").alias("_pos"),
         F.sum(F.when(lab == 0, 1).otherwise(0)).cast("long").alias("_neg"),
     )
-    ranged = per_score.repartitionByRange(n_ranges, *by, "_s").withColumn(
-        "_part", F.spark_partition_id()
+    # Range bounds come from sampling, so two evaluations of the range
+    # shuffle could place a score in different ranges. The ranged table is
+    # read twice below (range totals and in-range windows), so it is
+    # materialised once with a reliable checkpoint in the shared folder.
+    shared_dir(spark)
+    ranged = (
+        per_score.repartitionByRange(n_ranges, *by, "_s")
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     # Negatives per (group, range); bounded by groups x ranges rows.
     part_neg = ranged.groupBy(*by, "_part").agg(F.sum("_neg").alias("_part_neg"))
