@@ -19,6 +19,7 @@ from moodscope.operators.metrics import confusion_counts, exact_auc, with_rates
 from moodscope.operators.split import keyed_split
 from moodscope.plans.corpus_jobs import valid_sentences
 from moodscope.sources.labelled import labelled_posts
+from moodscope.sources.scored_log import export_csv
 from moodscope.sources.tables import load_table, scratch_path
 from moodscope.sources.vocab import stop_word_list
 
@@ -140,7 +141,7 @@ def train_embedding_network(spark: SparkSession, root: str) -> DataFrame:
     finally:
         split.unpersist()
     test = spark.read.parquet(f"{base}/test")
-    test.select("label", "prediction").repartition(1).write.mode("errorifexists").csv(f"{base}/predictions")
+    export_csv(test.select("label", "prediction"), f"{base}/predictions", n_files=1)
     auc = exact_auc(test, "_score", "label").select(F.lit("auc").alias("metric"), F.col("auc").alias("value"))
     acc = test.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("value")).select(
         F.lit("accuracy").alias("metric"), "value"

@@ -102,6 +102,19 @@ def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def export_csv(df: DataFrame, path: str, n_files: int = 1, mode: str = "errorifexists",
+               header: bool = False) -> None:
+    """Write ``df`` as ``n_files`` CSV part files (one by default).
+
+    Rows are spread by a shuffle rather than a narrow coalesce, so the work
+    before the write stays parallel; only the final write has ``n_files``
+    tasks.
+    """
+    df.repartition(n_files).write.mode(mode).options(**LOG_CSV_OPTIONS).option(
+        "header", str(header).lower()
+    ).csv(path)
+
+
 def write_log_csv(df: DataFrame, path: str, mode: str = "append", n_files: int | None = None) -> None:
     """Write ``scored_at, text, prediction`` (or more columns) as log CSV."""
     out = df.repartition(n_files) if n_files else df

@@ -48,6 +48,19 @@ def _trigger(writer, interval: str | None, available_now: bool):
     return writer.trigger(processingTime=interval or DEFAULT_TRIGGER)
 
 
+def run_micro_batches(writer, interval: str = DEFAULT_TRIGGER, available_now: bool = False,
+                      wait: bool = True) -> StreamingQuery:
+    """Start a configured ``DataStreamWriter`` on a fixed trigger.
+
+    Fires every ``interval`` (or once over everything available with
+    ``available_now``) and, with ``wait``, blocks until the query ends.
+    """
+    q = _trigger(writer, interval, available_now).start()
+    if wait:
+        q.awaitTermination()
+    return q
+
+
 def check_text_column(df: DataFrame, col: str = "text") -> None:
     """Fail before the stream starts when the input has no string ``col``."""
     fields = {f.name: f.dataType for f in df.schema.fields}
