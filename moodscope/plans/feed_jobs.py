@@ -156,6 +156,25 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
         out = out.unionByName(p)
     return out.where(F.col("n") > 0)
 
+def author_daily_tone(spark: SparkSession, root: str) -> DataFrame:
+    """Per author and UTC arrival day: distinct posts and the svc positive share.
+
+    Follows how each account's tone moves day by day. Posts are scored
+    before copies are dropped, so only narrow rows are shuffled; the busiest
+    account is summed inside each task before the shuffle.
+    """
+    feed = load_table(spark, root, "tweet_feed")
+    scored = score_with_term_weights(
+        _score_tokens(spark, root, feed, "text"), "_tokens", load_table(spark, root, "term_weights"),
+        keep=["msg_id", "received_at", "author"], names=["svc"],
+    ).select("msg_id", "received_at", "author", "prediction").dropDuplicates(["msg_id"])
+    agg = scored.groupBy("author", utc_date("received_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if(F.col("prediction") == 1.0).alias("n_positive"),
+    )
+    return agg.withColumn("share", (F.col("n_positive") / F.col("n_posts")).cast("double"))
+
+
 
 # The named jobs of this module, each (spark, root) -> DataFrame.
 JOBS = (
@@ -169,4 +188,5 @@ JOBS = (
     "approx_top_words",
     "approx_distinct_terms",
     "quarantine_report",
+    "author_daily_tone",
 )

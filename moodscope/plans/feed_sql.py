@@ -127,3 +127,19 @@ QUARANTINE_REPORT_SQL = PARSED_LOG_CTE + """
 )
 SELECT source, reason, count(*)::BIGINT AS n FROM r WHERE reason IS NOT NULL GROUP BY source, reason
 """
+
+AUTHOR_DAILY_TONE_SQL = """
+WITH scored_input AS (
+  SELECT row_number() OVER () AS rid, msg_id, author, received_at, text AS txt
+  FROM (SELECT DISTINCT ON (msg_id) * FROM tweet_feed)
+)
+""" + _MARGINS + """
+SELECT i.author,
+       CAST(to_timestamp((epoch_us(i.received_at) - epoch_us(i.received_at) % 86400000000) / 1000000)
+            AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*)::BIGINT AS n_posts,
+       count(*) FILTER (WHERE m.prediction = 1.0)::BIGINT AS n_positive,
+       (count(*) FILTER (WHERE m.prediction = 1.0))::DOUBLE / count(*) AS share
+FROM margins m JOIN scored_input i USING (rid) WHERE m.model = 'svc'
+GROUP BY 1, 2
+"""

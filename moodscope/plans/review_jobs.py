@@ -145,6 +145,31 @@ def review_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
     return agg.withColumn("gap", F.col("model_positive_share") - F.col("human_positive_share"))
 
 
+def review_kappa(spark: SparkSession, root: str) -> DataFrame:
+    """Cohen's kappa between the model and the reviewers, per sink.
+
+    Agreement alone flatters a model when one class dominates; kappa
+    subtracts the agreement expected by chance from the two label mixes.
+    kappa = (observed - expected) / (1 - expected), null when expected is 1.
+    """
+    c = _reviewed_counts(spark, root)
+    n = F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")
+    observed = (F.col("tn") + F.col("tp")) / n
+    expected = (
+        (F.col("tp") + F.col("fn")) * (F.col("tp") + F.col("fp"))
+        + (F.col("tn") + F.col("fp")) * (F.col("tn") + F.col("fn"))
+    ) / (n * n)
+    return c.select(
+        "sink",
+        n.alias("n_reviewed"),
+        observed.cast("double").alias("observed"),
+        expected.cast("double").alias("expected"),
+        F.when(expected == 1.0, F.lit(None)).otherwise((observed - expected) / (1.0 - expected))
+        .cast("double").alias("kappa"),
+    )
+
+
+
 # The named jobs of this module, each (spark, root) -> DataFrame.
 JOBS = (
     "validate_review_answers",
@@ -157,4 +182,5 @@ JOBS = (
     "reviewer_activity",
     "reviewer_disagreement",
     "review_drift_by_day",
+    "review_kappa",
 )

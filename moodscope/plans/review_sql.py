@@ -68,3 +68,28 @@ SELECT sink, day, count(*)::BIGINT AS n_reviewed,
         - avg(CASE WHEN ours = 1 THEN 1.0 ELSE 0.0 END))::DOUBLE AS gap
 FROM r GROUP BY sink, day
 """
+
+REVIEW_KAPPA_SQL = PARSED_LOG_CTE + """,
+_v AS (
+  SELECT part_file, line_no, CAST(answer AS INTEGER) AS ours, answered_at
+  FROM reviews WHERE answer IN ('0', '1')
+), _l AS (
+  SELECT part_file, line_no, ours FROM (
+    SELECT *, row_number() OVER (PARTITION BY part_file, line_no ORDER BY answered_at DESC, ours DESC) AS rn
+    FROM _v) WHERE rn = 1
+), c AS (
+  SELECT p.sink,
+         count(*) FILTER (WHERE l.ours = 0 AND p.prediction = 0.0)::DOUBLE AS tn,
+         count(*) FILTER (WHERE l.ours = 0 AND p.prediction = 1.0)::DOUBLE AS fp,
+         count(*) FILTER (WHERE l.ours = 1 AND p.prediction = 0.0)::DOUBLE AS fn,
+         count(*) FILTER (WHERE l.ours = 1 AND p.prediction = 1.0)::DOUBLE AS tp
+  FROM parsed p JOIN _l l USING (part_file, line_no) GROUP BY p.sink
+), k AS (
+  SELECT sink, tn + fp + fn + tp AS n, (tn + tp) / (tn + fp + fn + tp) AS observed,
+         ((tp + fn) * (tp + fp) + (tn + fp) * (tn + fn)) / ((tn + fp + fn + tp) * (tn + fp + fn + tp)) AS expected
+  FROM c
+)
+SELECT sink, n::BIGINT AS n_reviewed, observed, expected,
+       CASE WHEN expected = 1.0 THEN NULL ELSE (observed - expected) / (1.0 - expected) END AS kappa
+FROM k
+"""

@@ -85,7 +85,7 @@ def test_job_registry_is_complete():
     from moodscope.jobs import all_jobs
 
     jobs = all_jobs()
-    assert len(jobs) == 63 and all(callable(f) for f in jobs.values())
+    assert len(jobs) == 65 and all(callable(f) for f in jobs.values())
 
 
 def test_large_model_goes_through_the_join(spark, monkeypatch):

@@ -29,6 +29,7 @@ CASES = [
     ("fixed_model_accuracy_by_corpus", feed_jobs.fixed_model_accuracy_by_corpus, feed_sql.FIXED_MODEL_ACCURACY_BY_CORPUS_SQL),
     ("margin_auc_on_training_csv", feed_jobs.margin_auc_on_training_csv, feed_sql.MARGIN_AUC_ON_TRAINING_CSV_SQL),
     ("quarantine_report", feed_jobs.quarantine_report, feed_sql.QUARANTINE_REPORT_SQL),
+    ("author_daily_tone", feed_jobs.author_daily_tone, feed_sql.AUTHOR_DAILY_TONE_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     ("reviewer_activity", review_jobs.reviewer_activity, review_sql.REVIEWER_ACTIVITY_SQL),
     ("reviewer_disagreement", review_jobs.reviewer_disagreement, review_sql.REVIEWER_DISAGREEMENT_SQL),
     ("review_drift_by_day", review_jobs.review_drift_by_day, review_sql.REVIEW_DRIFT_BY_DAY_SQL),
+    ("review_kappa", review_jobs.review_kappa, review_sql.REVIEW_KAPPA_SQL),
 ]
 
 
