@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodscope.functions.columns import as_col
+from moodscope.functions.columns import as_col, let
 
 VOCAB_SIZE = 72_000
 MIN_DOC_FREQ = 5
@@ -79,14 +79,32 @@ def idf_table(vocabulary: DataFrame, doc_freq: DataFrame, n_docs: Column | int,
 def term_frequencies(tokens: Column | str) -> Column:
     """Array of ``struct(term, tf)``: each distinct token with its count in the row.
 
-    Computed inside the row (no shuffle to regroup exploded tokens).
+    Computed inside the row (no shuffle to regroup exploded tokens) in
+    O(n log n): the tokens are sorted, the start of each run of equal
+    tokens is found in one pass, and a run's length is the distance to the
+    next start. Long documents stay cheap.
     """
+
+    def runs(sorted_toks: Column) -> Column:
+        n = F.size(sorted_toks)
+        starts = F.filter(
+            F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+            lambda i: (i == 1) | (F.element_at(sorted_toks, i) != F.try_element_at(sorted_toks, i - 1)),
+        )
+        return let(
+            starts,
+            lambda st: F.transform(
+                st,
+                lambda s, k: F.struct(
+                    F.element_at(sorted_toks, s).alias("term"),
+                    (F.coalesce(F.try_element_at(st, k + 2), n + 1) - s).cast("long").alias("tf"),
+                ),
+            ),
+        )
+
     toks = as_col(tokens)
-    return F.transform(
-        F.array_distinct(toks),
-        lambda t: F.struct(
-            t.alias("term"), F.size(F.filter(toks, lambda x: x == t)).cast("long").alias("tf")
-        ),
+    return F.when(F.size(toks) > 0, let(F.array_sort(toks), runs)).otherwise(
+        F.array().cast("array<struct<term:string,tf:bigint>>")
     )
 
 

@@ -143,3 +143,19 @@ def test_compaction_adds_each_line_once_across_waves_and_stops(spark, tmp_path):
     assert compact_new_parts(spark, spark.createDataFrame(a + b, schema), table) == 0
     rows = sorted((r["part_file"], r["line_no"], r["text"]) for r in read_compacted(spark, table).collect())
     assert rows == [("s/a.csv", 1, "one"), ("s/b.csv", 1, "two, quoted")]
+
+
+def test_term_frequencies_match_a_brute_force_count(spark):
+    from collections import Counter
+
+    from moodscope.operators.features import term_frequencies
+
+    rows = [(["b", "a", "b", "c", "b"],), ([],), (["x"],), (["a", "a"],), (None,), (["", "", "z"],)]
+    df = spark.createDataFrame(rows, "t array<string>")
+    got = [r[0] for r in df.select(term_frequencies("t")).collect()]
+    for (toks,), tf in zip(rows, got):
+        want = Counter(toks or [])
+        assert {(x["term"], x["tf"]) for x in (tf or [])} == set(want.items())
+    long_doc = spark.createDataFrame([([f"w{i % 997}" for i in range(20000)],)], "t array<string>")
+    tf = long_doc.select(term_frequencies("t")).first()[0]
+    assert len(tf) == 997 and sum(x["tf"] for x in tf) == 20000
