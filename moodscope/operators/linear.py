@@ -22,9 +22,15 @@ from pyspark.sql import functions as F
 from moodscope.functions.columns import as_col
 from moodscope.sources.vocab import collect_bounded
 
-# Largest model shipped to tasks as a literal map; bigger models are scored
-# with a join (see score_with_term_weights).
-MAX_MODEL_TERMS = 20_000
+# Largest model scored with a literal map. The map is searched linearly
+# inside a higher-order function (interpreted, not code-generated): on 1.2 M
+# posts one model took about 7 s at 350 terms, 14 s at 2,000 and 100 s at
+# 20,000, while the join path took about 22 s whatever the model size. Batch
+# jobs switch to the join above this many terms.
+MAX_MODEL_TERMS = 1_000
+# Streams have no cheap per-row re-aggregation after a join, so they accept
+# larger literal maps.
+MAX_STREAM_MODEL_TERMS = 20_000
 
 
 class ModelTooLarge(ValueError):
@@ -64,17 +70,19 @@ def prediction_from_margin(margin: Column | str) -> Column:
     return F.when(as_col(margin) > 0, F.lit(1.0)).otherwise(F.lit(0.0))
 
 
-def load_linear_models(term_weights: DataFrame, names: Sequence[str] | None = None) -> list[LinearModel]:
+def load_linear_models(term_weights: DataFrame, names: Sequence[str] | None = None,
+                       max_terms: int | None = None) -> list[LinearModel]:
     """Read ``model, term, weight`` rows into models (bias = the null-term row).
 
     Exact repeated rows are dropped first; the size of each model is checked
-    before it is collected.
+    (``max_terms``, default ``MAX_MODEL_TERMS``) before it is collected.
     """
+    max_terms = MAX_MODEL_TERMS if max_terms is None else max_terms
     tw = term_weights.select("model", "term", "weight").dropDuplicates()
     if names is not None:
         tw = tw.where(F.col("model").isin(list(names)))
     try:
-        rows = collect_bounded(tw, MAX_MODEL_TERMS * 4)
+        rows = collect_bounded(tw, max_terms * 4)
     except ValueError as err:
         raise ModelTooLarge(str(err)) from err
     models: dict[str, dict] = {}
@@ -86,8 +94,8 @@ def load_linear_models(term_weights: DataFrame, names: Sequence[str] | None = No
             m["weights"][r["term"]] = float(r["weight"])
     out = []
     for name in sorted(models):
-        if len(models[name]["weights"]) > MAX_MODEL_TERMS:
-            raise ModelTooLarge(f"model {name} has more than {MAX_MODEL_TERMS} terms")
+        if len(models[name]["weights"]) > max_terms:
+            raise ModelTooLarge(f"model {name} has more than {max_terms} terms")
         out.append(LinearModel(name, models[name]["bias"], models[name]["weights"]))
     if names is not None:
         missing = set(names) - {m.name for m in out}

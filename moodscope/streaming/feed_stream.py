@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from moodscope.functions.text import word_tokens
 from moodscope.functions.timeutil import utc_date
 from moodscope.models.pipelines import fixed_weight_pipeline, load_model, save_model
-from moodscope.operators.linear import load_linear_models
+from moodscope.operators.linear import MAX_STREAM_MODEL_TERMS, load_linear_models
 from moodscope.operators.words import top_k
 from moodscope.sources.scored_log import LOG_CSV_OPTIONS
 from moodscope.sources.tables import load_table, scratch_path, stream_table
@@ -94,7 +94,7 @@ def echo_stream(stream: DataFrame, n: int = 20, checkpoint: str | None = None, t
 
 def save_fixed_model(spark: SparkSession, root: str, model_name: str, path: str) -> str:
     """Save the fixed term-weight model ``model_name`` as a pipeline at ``path``."""
-    (m,) = load_linear_models(load_table(spark, root, "term_weights"), [model_name])
+    (m,) = load_linear_models(load_table(spark, root, "term_weights"), [model_name], MAX_STREAM_MODEL_TERMS)
     stop = stop_word_list(load_table(spark, root, "stop_words"))
     save_model(fixed_weight_pipeline(m.bias, m.weights, stop), path)
     return path
