@@ -7,12 +7,13 @@ downstream join (human reviews, compaction) uses instead of the text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodscope.functions.csvline import LOG_TIME_FORMAT, parse_log_line
 from moodscope.operators.validate import quarantine
+from moodscope.sources.tables import scratch_path
 
 # One option set for the log writer and reader, so what one writes the
 # other reads back unchanged: backslash escapes, no trimming, null as an
@@ -76,30 +77,49 @@ def parse_scored_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every ``*.csv`` part file below ``root``, with its id.
 
-    Each file is read whole by one task and split into numbered lines, so
-    line numbers are exact however the files are laid out. ``sink`` is the
-    first folder below ``root`` and ``part_file`` the path below ``root``.
+    Line numbers are exact however large a file is: lines are numbered in
+    file order inside each file split (splits are bounded by
+    ``spark.sql.files.maxPartitionBytes``), and each split adds the line
+    count of the file's earlier splits (a prefix sum over one row per
+    split). ``sink`` is the first folder below ``root`` and ``part_file``
+    the path below ``root``.
     """
     root = root.rstrip("/")
-    files = (
+    lines = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
-        .text(root, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("_path"), "value")
-    )
-    last = root.split("/")[-1]
-    marker = f"/{last}/"
-    rel = F.substring("_path", F.instr("_path", marker) + len(marker), 1 << 30)
-    body = F.regexp_replace("value", r"\n$", "")
-    return (
-        files.where(F.length("value") > 0)
+        .text(root)
         .select(
-            F.split(rel, "/").getItem(0).alias("sink"),
-            rel.alias("part_file"),
-            F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"),
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.col("value").alias("line"),
+            F.monotonically_increasing_id().alias("_seq"),
         )
-        .select("sink", "part_file", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
     )
+    in_split = Window.partitionBy("_path", "_block").orderBy("_seq")
+    numbered = lines.withColumn("_local", F.row_number().over(in_split)).persist()
+    try:
+        per_split = numbered.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
+        earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_split.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+        # Materialised before the cache is released: ids come from the scan order.
+        out_path = scratch_path(spark, "log_lines")
+        last = root.split("/")[-1]
+        marker = f"/{last}/"
+        rel = F.substring("_path", F.instr("_path", marker) + len(marker), 1 << 30)
+        (
+            numbered.join(offsets, ["_path", "_block"])
+            .select(
+                F.split(rel, "/").getItem(0).alias("sink"),
+                rel.alias("part_file"),
+                (F.col("_offset") + F.col("_local")).cast("long").alias("line_no"),
+                "line",
+            )
+            .write.parquet(out_path)
+        )
+    finally:
+        numbered.unpersist()
+    return spark.read.parquet(out_path)
 
 
 def export_csv(df: DataFrame, path: str, n_files: int = 1, mode: str = "errorifexists",

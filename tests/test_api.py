@@ -159,3 +159,25 @@ def test_term_frequencies_match_a_brute_force_count(spark):
     long_doc = spark.createDataFrame([([f"w{i % 997}" for i in range(20000)],)], "t array<string>")
     tf = long_doc.select(term_frequencies("t")).first()[0]
     assert len(tf) == 997 and sum(x["tf"] for x in tf) == 20000
+
+
+def test_log_lines_are_numbered_exactly_across_file_splits(spark, tmp_path):
+    from moodscope.sources.scored_log import read_log_lines
+
+    root = tmp_path / "log"
+    (root / "output_a").mkdir(parents=True)
+    # Lines made up for the test, including empty ones.
+    lines = [f"2026-03-05T14:20:00.161Z,line {i} {'x' * (i % 37)},1.0" if i % 11 else "" for i in range(1, 400)]
+    (root / "output_a" / "part-00000.csv").write_text("\n".join(lines) + "\n")
+    (root / "output_a" / "part-00001.csv").write_text("only,0.0\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = read_log_lines(spark, str(root)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    by_id = {(r["part_file"], r["line_no"]): r["line"] for r in got}
+    assert len(by_id) == len(got) == len(lines) + 1
+    assert all(by_id[("output_a/part-00000.csv", i + 1)] == line for i, line in enumerate(lines))
+    assert by_id[("output_a/part-00001.csv", 1)] == "only,0.0"
+    assert {r["sink"] for r in got} == {"output_a"}
