@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodscope.functions.text import drop_words, emphasis_tokens, word_tokens
 from moodscope.operators.features import (
     VOCAB_SIZE, document_frequency, idf_table, term_counts, tfidf_long as tfidf_rows, top_terms,
 )
+from moodscope.operators.ranking import global_row_number
 from moodscope.operators.split import keyed_split
 from moodscope.operators.validate import VALID_LABELS
 from moodscope.sources.labelled import labelled_posts, labelled_sentences
@@ -23,13 +24,14 @@ def label_index(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct training label string with its count and frequency rank.
 
     idx is the 0-based rank by count, ties to the smaller string: the order
-    a frequency-ordered label indexer assigns. Only the distinct labels (a
-    handful of rows) are ranked on one task.
+    a frequency-ordered label indexer assigns. Dirty data can hold any
+    number of distinct label strings, so they are ranked with a distributed
+    row number rather than on one task.
     """
     labels = load_table(spark, root, "tweet_labels").where(F.col("sentiment").isNotNull())
     counts = labels.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.orderBy(F.col("n").desc(), F.col("sentiment").asc())
-    return counts.select("sentiment", "n", (F.row_number().over(w) - 1).cast("double").alias("idx"))
+    ranked = global_row_number(counts, [F.col("n").desc(), F.col("sentiment").asc()], "_rank")
+    return ranked.select("sentiment", "n", (F.col("_rank") - 1).cast("double").alias("idx"))
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:

@@ -181,3 +181,14 @@ def test_log_lines_are_numbered_exactly_across_file_splits(spark, tmp_path):
     assert all(by_id[("output_a/part-00000.csv", i + 1)] == line for i, line in enumerate(lines))
     assert by_id[("output_a/part-00001.csv", 1)] == "only,0.0"
     assert {r["sink"] for r in got} == {"output_a"}
+
+
+def test_global_row_number_matches_a_sort(spark):
+    from moodscope.operators.ranking import global_row_number
+
+    rows = [(i % 17, f"k{i:04d}") for i in range(700)]
+    df = spark.createDataFrame(rows, "n int, k string")
+    got = global_row_number(df, [F.col("n").desc(), F.col("k").asc()], "pos", n_ranges=6).collect()
+    want = sorted(rows, key=lambda r: (-r[0], r[1]))
+    assert [(r["n"], r["k"]) for r in sorted(got, key=lambda r: r["pos"])] == want
+    assert sorted(r["pos"] for r in got) == list(range(1, 701))
