@@ -15,7 +15,7 @@ from moodscope.operators.words import count_words, top_k, with_shares
 from moodscope.operators.reviews import valid_answers
 from moodscope.plans.corpus_jobs import valid_sentences
 from moodscope.sources.labelled import labelled_posts, labelled_sentences
-from moodscope.sources.scored_log import LOG_CSV_OPTIONS, parse_scored_lines
+from moodscope.sources.scored_log import LOG_CSV_OPTIONS, tag_lines
 from moodscope.sources.tables import load_table, scratch_path
 from moodscope.sources.vocab import stop_word_list
 
@@ -134,7 +134,13 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows rejected by each input validation, per table and first failing reason."""
     _, bad_sentences = labelled_sentences(load_table(spark, root, "review_sentences"))
     _, bad_posts = labelled_posts(load_table(spark, root, "tweet_labels"))
-    log, bad_lines = parse_scored_lines(load_table(spark, root, "scored_lines"))
+    # The log is parsed once: only the narrow (line id, reason) projection is
+    # written, then read for both the reject counts and the known line ids.
+    tagged_path = scratch_path(spark, "log_line_checks")
+    tag_lines(load_table(spark, root, "scored_lines")).write.parquet(tagged_path)
+    tagged = spark.read.parquet(tagged_path)
+    log = tagged.where(F.col("reason").isNull()).select("part_file", "line_no")
+    bad_lines = tagged.where(F.col("reason").isNotNull())
     answers, bad_answers = valid_answers(load_table(spark, root, "reviews"))
     # Answers are counted per line before the anti join, so a line with a
     # huge number of answers ships one row, not all of them.

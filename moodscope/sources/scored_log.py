@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodscope.functions.csvline import LOG_TIME_FORMAT, parse_log_line
-from moodscope.operators.validate import quarantine
+from moodscope.operators.validate import first_failure, quarantine
 from moodscope.sources.tables import scratch_path
 
 # One option set for the log writer and reader, so what one writes the
@@ -74,6 +74,12 @@ def parse_scored_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad.drop("_p")
 
 
+def tag_lines(lines: DataFrame) -> DataFrame:
+    """``part_file, line_no, reason`` for every raw line (reason null when well-formed)."""
+    checks = [("empty_line", F.col("line") != ""), ("malformed", parse_log_line("line").isNotNull())]
+    return lines.select("part_file", "line_no", first_failure(checks).alias("reason"))
+
+
 def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every ``*.csv`` part file below ``root``, with its id.
 
