@@ -48,14 +48,15 @@ def parse_scored_log(spark: SparkSession, root: str) -> DataFrame:
 
 def log_rows_per_model(spark: SparkSession, root: str) -> DataFrame:
     """Load guard: per sink, all / empty / well-formed / malformed line counts."""
+    # Each line is checked once in a projection; the counts read the flag.
     lines = load_table(spark, root, "scored_lines")
-    ok = parse_log_line("line").isNotNull()
+    tagged = lines.select("sink", "line", parse_log_line("line").isNotNull().alias("_ok"))
     empty = F.col("line") == ""
-    return lines.groupBy("sink").agg(
+    return tagged.groupBy("sink").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(empty).alias("n_empty"),
-        F.count_if(ok).alias("n_well_formed"),
-        F.count_if(~empty & ~ok).alias("n_malformed"),
+        F.count_if(F.col("_ok")).alias("n_well_formed"),
+        F.count_if(~empty & ~F.col("_ok")).alias("n_malformed"),
     )
 
 
