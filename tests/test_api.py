@@ -192,3 +192,19 @@ def test_global_row_number_matches_a_sort(spark):
     want = sorted(rows, key=lambda r: (-r[0], r[1]))
     assert [(r["n"], r["k"]) for r in sorted(got, key=lambda r: r["pos"])] == want
     assert sorted(r["pos"] for r in got) == list(range(1, 701))
+
+
+def test_export_csv_writes_one_file(spark, tmp_path):
+    import glob
+
+    from moodscope.sources.scored_log import export_csv
+
+    df = spark.range(0, 500, numPartitions=7).select(
+        F.col("id").cast("double").alias("label"), (F.col("id") % 2).cast("double").alias("prediction")
+    )
+    out = str(tmp_path / "pairs")
+    export_csv(df, out, n_files=1)
+    files = glob.glob(f"{out}/part-*.csv")
+    assert len(files) == 1
+    back = spark.read.schema("label double, prediction double").csv(out)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
