@@ -208,3 +208,17 @@ def test_export_csv_writes_one_file(spark, tmp_path):
     assert len(files) == 1
     back = spark.read.schema("label double, prediction double").csv(out)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_run_micro_batches_processes_available_files(spark, tmp_path):
+    from moodscope.streaming.feed_stream import read_text_stream, run_micro_batches
+
+    src = tmp_path / "in"
+    src.mkdir()
+    (src / "a.txt").write_text("one\ntwo\nthree\n")
+    writer = (
+        read_text_stream(spark, "text", str(src)).writeStream.format("parquet")
+        .option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "ckpt"))
+    )
+    run_micro_batches(writer, available_now=True)
+    assert sorted(r[0] for r in spark.read.parquet(str(tmp_path / "out")).collect()) == ["one", "three", "two"]
