@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodscope.llm.lookups import small_or_shuffled
 from moodscope.sources.tables import load_table, shared_dir, table_path
 
 WINDOW = 10
 # ASCII characters other than letters and digits separate words; all non-ASCII ones belong to words.
 SEPARATORS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-BROADCAST_ROWS = 500_000  # larger lookups are joined by shuffling
 
 
 def words_of(text: Column | str) -> Column:
@@ -28,19 +28,13 @@ def words_of(text: Column | str) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _lookup(df: DataFrame) -> DataFrame:
-    """The checkpointed ``df``, broadcast if its row count allows."""
-    df = df.checkpoint()
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
     """``window_id, item_id, terms``: each run of ``window`` words of an item.
 
-    A shorter item is one window, an item without words has none. Terms are word
-    hashes. ``window_id`` is the same for equal windows.
+    A shorter item is one window, an item without words has none. Equal windows
+    share a ``window_id``.
     """
-    words = items.select("item_id", F.transform(words_of("text"), lambda w: F.xxhash64(w)).alias("w")).where("size(w) > 0")
+    words = items.select("item_id", words_of("text").alias("w")).where("size(w) > 0")
     starts = F.sequence(F.lit(0), F.greatest(F.size("w") - window, F.lit(0)))
     return words.select("item_id", "w", F.explode(starts).alias("s")).select(
         "item_id", F.slice("w", F.col("s") + 1, F.lit(window)).alias("terms")
@@ -54,11 +48,11 @@ def rarest_terms(texts: DataFrame, windows: DataFrame) -> DataFrame:
     term of a tie wins. A window of one word has the same term twice.
     """
     distinct = windows.select("window_id", "terms").dropDuplicates(["window_id"])
-    vocabulary = _lookup(distinct.select(F.explode("terms").alias("term")).distinct())
+    vocabulary = small_or_shuffled(distinct.select(F.explode("terms").alias("word")).select(F.xxhash64("word").alias("term")).distinct())
     # The outer form keeps Spark from testing, and so computing, the words twice.
     found = texts.select(F.explode_outer("words").alias("word")).select(F.xxhash64("word").alias("term")).join(
         vocabulary, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n"))
-    ranked = distinct.select("window_id", F.posexplode("terms").alias("offset", "term")).join(
+    ranked = distinct.select("window_id", F.posexplode("terms").alias("offset", "word")).withColumn("term", F.xxhash64("word")).join(
         found, "term", "left").groupBy("window_id").agg(
         F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), (-F.col("offset")).alias("back"), "term"))).alias("by_count"))
     first, second = F.col("by_count")[0], F.coalesce(F.get("by_count", F.lit(1)), F.col("by_count")[0])
@@ -72,15 +66,15 @@ def rarest_terms(texts: DataFrame, windows: DataFrame) -> DataFrame:
 def positional_index(texts: DataFrame, terms: DataFrame, window: int = WINDOW) -> DataFrame:
     """``term, text_id, at, around``: postings of ``terms(term)`` in ``texts(text_id, words)``.
 
-    ``around`` holds the hashes of up to ``window - 1`` words on both sides. The index
-    is written to shared storage, so queries read it instead of the texts.
+    ``around`` holds up to ``window - 1`` words on both sides. The index is
+    written to shared storage, so queries read it instead of the texts.
     """
     reach = window - 1
     begin = F.greatest(F.col("at") - reach, F.lit(0))
     postings = texts.select("text_id", "words", F.posexplode_outer("words").alias("at", "word")).withColumn(
-        "term", F.xxhash64("word")).join(_lookup(terms), "term")
-    return postings.select("term", "text_id", "at", F.transform(
-        F.slice("words", begin + 1, F.col("at") + window - begin), lambda w: F.xxhash64(w)).alias("around")).checkpoint()
+        "term", F.xxhash64("word")).join(small_or_shuffled(terms), "term")
+    around = F.slice("words", begin + 1, F.col("at") + window - begin)
+    return postings.select("term", "text_id", "at", around.alias("around")).checkpoint()
 
 
 def find_windows(index: DataFrame, queries: DataFrame, window: int = WINDOW, near: int = 0) -> DataFrame:
@@ -90,7 +84,7 @@ def find_windows(index: DataFrame, queries: DataFrame, window: int = WINDOW, nea
     rarest terms stand up to ``near`` words closer or farther apart than in the
     window; ``exact`` is false for these.
     """
-    queries = _lookup(queries)
+    queries = small_or_shuffled(queries)
     first = index.join(queries.withColumnRenamed("term_1", "term"), "term").select(
         "text_id", "window_id", (F.col("at") - F.col("offset_1")).alias("start"), "at", "offset_1", "around", "terms")
     second = index.join(queries.select("window_id", F.col("term_2").alias("term"), "offset_2"), "term").select(
@@ -124,7 +118,7 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW)
         F.collect_set(F.struct("start", "length")), lambda p: F.sequence(p["start"], p["start"] + p["length"] - 1))))
     hits = places.groupBy("text_id").agg(F.size(inside).cast("long").alias("n_hit"))
     # Few windows are in many documents and few documents have many windows, so this join stays small.
-    named = places.select("text_id", "window_id").distinct().join(_lookup(windows.select("window_id", "item_id")), "window_id").groupBy(
+    named = places.select("text_id", "window_id").distinct().join(small_or_shuffled(windows.select("window_id", "item_id")), "window_id").groupBy(
         "text_id").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     counted = documents.select("doc_id", text_id, F.coalesce(F.size(words_of("text")), F.lit(0)).cast("long").alias("n_words"))
     return counted.join(hits.join(named, "text_id", "left"), "text_id", "left").select(
