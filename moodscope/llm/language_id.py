@@ -66,10 +66,15 @@ def train_trigrams(labelled: DataFrame, rows: int = TRAINING_ROWS) -> TrigramMod
     return TrigramModel([(r["lang"], r["text"]) for r in usable.sample(share, seed=5).select("lang", "text").toLocalIterator()])
 
 
-def _softmax(logs: Column) -> Column:
-    powers = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
-    total = F.aggregate(powers, F.lit(0.0), lambda a, b: a + b)
-    return F.transform(powers, lambda p: p / total)
+def _total(values: str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+
+
+def _with_probabilities(rows: DataFrame, logs: str, name: str) -> DataFrame:
+    """Add ``name``: column ``logs`` as probabilities. Each step is a column, so that it is computed once."""
+    return rows.withColumn("_peak", F.array_max(logs)).withColumn(
+        "_powers", F.transform(logs, lambda x: F.exp(x - F.col("_peak")))).withColumn("_sum", _total("_powers")).withColumn(
+        name, F.transform("_powers", lambda p: p / F.col("_sum"))).drop("_peak", "_powers", "_sum")
 
 
 def identify_languages(rows: DataFrame, model: TrigramModel) -> DataFrame:
@@ -106,24 +111,25 @@ def identify_languages(rows: DataFrame, model: TrigramModel) -> DataFrame:
         F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letters"),
         text_evidence(F.coalesce("text", F.lit(""))).alias("from_text"), says("declared").alias("from_markup"),
         says("suffix").alias("from_suffix"),
-    ).select("id", "host", "domain", "has_letters", fused_logs.alias("logs")).withColumn(
-        "own", _softmax(F.col("logs"))).checkpoint()
+    ).select("id", "host", "domain", "has_letters", fused_logs.alias("logs"))
+    judged = _with_probabilities(judged, "logs", "own").checkpoint()
     # Expected pages per language, summed per host, domain and table.
     sums = [F.sum(F.col("own")[i]).alias(f"n{i}") for i in range(len(languages))]
     by_host = judged.groupBy("domain", "host").agg(*sums)
     level = lambda *keys: by_host.groupBy(*keys).agg(F.array(*(F.sum(f"n{i}") for i in range(len(languages)))).alias("n"))
-    total = lambda n: F.aggregate(n, F.lit(0.0), lambda a, b: a + b)
-    smooth = lambda n, wider: F.transform(n, lambda x, i: (x + PRIOR_PAGES * wider[i]) / (total(n) + PRIOR_PAGES))
     whole = level().first()["n"]
     if whole[0] is None:
         whole = [1.0] * len(languages)
     everywhere = F.array(*(F.lit((x + 1.0) / (sum(whole) + len(whole))) for x in whole))
-    domains = level("domain").select("domain", smooth(F.col("n"), everywhere).alias("wider"))
+    smooth = lambda n, wider: F.transform(n, lambda x, i: (x + PRIOR_PAGES * wider[i]) / (F.col("all") + PRIOR_PAGES))
+    domains = level("domain").withColumn("all", _total("n")).select("domain", smooth(F.col("n"), everywhere).alias("wider"))
     hosts = level("domain", "host").join(domains, "domain").select("host", F.col("n").alias("pages"), "wider")
     # A page is no evidence about itself, so its own share leaves its host's count.
     others = F.transform("pages", lambda x, i: F.greatest(x - F.col("own")[i], F.lit(0.0)))
-    fused = judged.join(hosts, "host").withColumn("others", others).select(
-        "id", "has_letters", _softmax(F.transform("logs", lambda x, i: x + F.log(smooth(F.col("others"), F.col("wider"))[i]))).alias("p"))
+    fused = judged.join(hosts, "host").withColumn("others", others).withColumn("all", _total("others")).withColumn(
+        "prior", smooth(F.col("others"), F.col("wider"))
+    ).withColumn("fused", F.zip_with("logs", "prior", lambda x, p: x + F.log(p))).select("id", "has_letters", "fused")
+    fused = _with_probabilities(fused, "fused", "p")
     best = F.array_position("p", F.array_max("p")).cast("int")
     return fused.select(
         "id", F.element_at(F.array(*map(F.lit, languages)), best).alias("lang"), F.array_max("p").alias("probability"), "has_letters",
