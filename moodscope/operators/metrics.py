@@ -123,7 +123,7 @@ def exact_auc(
         F.sum("_neg").cast("long").alias("n_neg"),
         F.sum(contrib).alias("_u"),
     )
-    den = F.col("n_pos") * F.col("n_neg")
+    den = F.col("n_pos").cast("double") * F.col("n_neg")
     return agg.select(
         *by, "n_pos", "n_neg",
         F.when(den == 0, F.lit(None)).otherwise(F.col("_u") / den).cast("double").alias("auc"),

@@ -156,9 +156,9 @@ def review_kappa(spark: SparkSession, root: str) -> DataFrame:
     n = F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")
     observed = (F.col("tn") + F.col("tp")) / n
     expected = (
-        (F.col("tp") + F.col("fn")) * (F.col("tp") + F.col("fp"))
-        + (F.col("tn") + F.col("fp")) * (F.col("tn") + F.col("fn"))
-    ) / (n * n)
+        (F.col("tp") + F.col("fn")) / n * ((F.col("tp") + F.col("fp")) / n)
+        + (F.col("tn") + F.col("fp")) / n * ((F.col("tn") + F.col("fn")) / n)
+    )
     return c.select(
         "sink",
         n.alias("n_reviewed"),

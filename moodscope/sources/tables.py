@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodscope.sources.fs import is_dir
+
 # Columns each input table is read with. Selecting them up front keeps the
 # parquet scan pruned to what the jobs use, whatever else the files hold.
 TABLE_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -47,7 +49,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if "://" in path or os.path.isdir(path):
+    if is_dir(spark, path):
         df = reader.parquet(path)
     else:
         df = reader.option("pathGlobFilter", os.path.basename(path)).parquet(

@@ -10,7 +10,7 @@ Output contracts:
   the parquet/CSV file sink, or ``foreachBatch`` writing each micro-batch
   to a folder named by its batch id in overwrite mode (a replayed batch
   rewrites the same folder instead of adding rows twice).
-- Aggregations run in update mode with a watermark on the arrival time,
+- Aggregations run in update mode, with a watermark only where a delay is given,
   so state for closed windows is dropped; each batch's changed rows go to
   a changelog folder and the current result is the latest version of
   every key, which is also what is left once the stream has read
@@ -38,8 +38,12 @@ from moodscope.sources.vocab import stop_word_list
 
 # Trigger interval of the scoring stream.
 DEFAULT_TRIGGER = "1200 seconds"
-# How late (by arrival time) a re-sent copy may come and still be matched.
-DEFAULT_DEDUPE_DELAY = "1 day"
+
+
+def late_until(stream: DataFrame, delay: str | None) -> DataFrame:
+    """Set how late rows may arrive. Without ``delay`` every row counts, whenever it
+    comes, and the stream's state keeps growing; with it, later rows are dropped."""
+    return stream.withWatermark("received_at", delay) if delay else stream
 
 
 def _trigger(writer, interval: str | None, available_now: bool):
@@ -197,16 +201,16 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def dedupe_feed_stream(spark: SparkSession, root: str, base: str | None = None,
-                       delay: str = DEFAULT_DEDUPE_DELAY, max_files: int | None = None) -> DataFrame:
+                       delay: str | None = None, max_files: int | None = None) -> DataFrame:
     """Pass each streamed message on once (re-sent copies dropped).
 
-    Copies share msg_id and arrival time, so deduplicating on both with a
-    watermark on the arrival time keeps the state bounded to ``delay``.
+    Files may arrive in any order. Copies share msg_id and arrival time, so a
+    ``delay`` can bound the state where later rows may be dropped.
     The parquet file sink is exactly-once across restarts.
     """
     base = base or scratch_path(spark, "feed_dedupe")
     feed = stream_table(spark, root, "tweet_feed", max_files=max_files)
-    deduped = feed.withWatermark("received_at", delay).dropDuplicates(["msg_id", "received_at"])
+    deduped = late_until(feed, delay).dropDuplicates(["msg_id", "received_at"])
     q = (
         deduped.writeStream.format("parquet")
         .option("path", f"{base}/out")
@@ -247,14 +251,13 @@ def latest_versions(spark: SparkSession, path: str, keys: list[str], values: lis
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def window_counts(scored: DataFrame, delay: str, minutes: int = 20) -> DataFrame:
+def window_counts(scored: DataFrame, delay: str | None, minutes: int = 20) -> DataFrame:
     """Positive/negative counts per arrival window of deduplicated scored posts.
 
     ``scored`` has ``msg_id, received_at, prediction``. Copies are dropped on
-    (msg_id, received_at) with a watermark of ``delay`` on the arrival time,
-    which also bounds the window state.
+    (msg_id, received_at). A ``delay`` bounds the state and drops later rows.
     """
-    unique = scored.withWatermark("received_at", delay).dropDuplicates(["msg_id", "received_at"])
+    unique = late_until(scored, delay).dropDuplicates(["msg_id", "received_at"])
     return unique.groupBy(F.window("received_at", f"{minutes} minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("prediction") == 1.0).alias("n_positive"),
@@ -289,7 +292,7 @@ def start_window_counts(
 
 
 def feed_sentiment_per_window(spark: SparkSession, root: str, base: str | None = None,
-                              delay: str = DEFAULT_DEDUPE_DELAY, max_files: int | None = None) -> DataFrame:
+                              delay: str | None = None, max_files: int | None = None) -> DataFrame:
     """Streaming positive/negative counts per 20-minute arrival window (svc model)."""
     base = base or scratch_path(spark, "feed_windows")
     model = load_model(save_fixed_model(spark, root, "svc", f"{base}/model"))
@@ -304,14 +307,14 @@ def feed_sentiment_per_window(spark: SparkSession, root: str, base: str | None =
 
 
 def daily_top_feed_words_stream(spark: SparkSession, root: str, base: str | None = None,
-                                delay: str = DEFAULT_DEDUPE_DELAY, max_files: int | None = None) -> DataFrame:
+                                delay: str | None = None, max_files: int | None = None) -> DataFrame:
     """Streaming word counts per UTC arrival day; the ten commonest per day, ranked."""
     base = base or scratch_path(spark, "feed_daily_words")
     stop = stop_word_list(load_table(spark, root, "stop_words"))
     feed = stream_table(spark, root, "tweet_feed", max_files=max_files)
     check_text_column(feed)
     words = (
-        feed.withWatermark("received_at", delay)
+        late_until(feed, delay)
         .select("received_at", F.explode(word_tokens("text")).alias("word"))
         .where(~F.col("word").isin(stop))
     )

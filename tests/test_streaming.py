@@ -120,3 +120,17 @@ def test_append_window_counts_emit_final_counts_once(spark, tmp_path):
     assert emitted, "closed windows are emitted"
     assert len({r[0] for r in emitted}) == len(emitted)
     assert all(exact[r[0]] == r for r in emitted)
+
+
+def test_rows_that_arrive_late_still_count(spark, tmp_path):
+    """The newer half of the feed comes first, the older half after a restart."""
+    from moodscope.streaming import feed_stream
+
+    root = data_root("sf0.001")
+    feed = spark.read.parquet(f"{root}/tweet_feed.parquet")
+    middle = feed.selectExpr("percentile_approx(received_at, 0.5)").first()[0]
+    table = tmp_path / "tables" / "tweet_feed.parquet"
+    for half in (feed.received_at >= middle, feed.received_at < middle):
+        feed.where(half).coalesce(1).write.mode("append").parquet(str(table))
+        got = feed_stream.dedupe_feed_stream(spark, str(tmp_path / "tables"), base=str(tmp_path / "run"))
+    assert got.count() == feed.select("msg_id").distinct().count()
