@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from moodscope.functions.text import EMPHASIS_TOKEN, WORD_TOKEN
 from moodscope.operators.features import MIN_DOC_FREQ, VOCAB_SIZE, term_counts, top_terms
+from moodscope.operators.linear import weight_sum_sql
 from moodscope.sources.vocab import collect_bounded
 
 # The class names in label order: prediction 0.0 is "0", 1.0 is "1".
@@ -147,10 +148,6 @@ def fit_embedding_network(train: DataFrame, hidden: Sequence[int] = (75, 10), ma
     return PipelineModel(stages=[tok, w2v, net, decode])
 
 
-def _sql_string(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def fixed_weight_pipeline(bias: float, weights: dict[str, float], stop_words: Sequence[str]) -> PipelineModel:
     """A saveable pipeline that scores text with fixed term weights.
 
@@ -161,16 +158,8 @@ def fixed_weight_pipeline(bias: float, weights: dict[str, float], stop_words: Se
     """
     tok = tokenizer_stage(EMPHASIS_TOKEN)
     remover = StopWordsRemover(inputCol="words", outputCol="filtered", stopWords=list(stop_words), caseSensitive=True)
-    if weights:
-        pairs = ", ".join(f"{_sql_string(k)}, CAST({float(v)!r} AS DOUBLE)" for k, v in weights.items())
-        total = (
-            f"aggregate(filtered, CAST(0 AS DOUBLE), "
-            f"(acc, t) -> acc + coalesce(try_element_at(map({pairs}), t), CAST(0 AS DOUBLE)))"
-        )
-    else:
-        total = "CAST(0 AS DOUBLE)"
     margin = SQLTransformer(
-        statement=f"SELECT *, CAST({float(bias)!r} AS DOUBLE) + {total} AS margin FROM __THIS__"
+        statement=f"SELECT *, CAST({float(bias)!r} AS DOUBLE) + {weight_sum_sql('filtered', weights)} AS margin FROM __THIS__"
     )
     predict = SQLTransformer(
         statement=(

@@ -5,15 +5,18 @@ margin = bias + sum of the weights of the text's tokens (a token twice
 counts twice; unknown tokens add 0); prediction = 1.0 when margin > 0.
 
 The model is small and fixed in size (it does not grow with the text being
-scored), so it is shipped to every task as a literal map and looked up
-inside a higher-order ``aggregate`` over the token array: scoring is a
-narrow, per-row projection with no join and no shuffle, whatever the size
-of the scored table.
+scored), so it travels to every task inside the expression. A map literal is
+searched from end to end, so the terms are dealt into many small maps by a
+hash, and each token looks into one. Scoring is a narrow, per-row projection
+with no join and no shuffle, whatever the size of the model or of the table.
+Batch jobs, saved pipelines and streams share the same expression.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import zlib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,19 +25,22 @@ from pyspark.sql import functions as F
 from moodscope.functions.columns import as_col
 from moodscope.sources.vocab import collect_bounded
 
-# Largest model scored with a literal map. The map is searched linearly
-# inside a higher-order function (interpreted, not code-generated): on 1.2 M
-# posts one model took about 7 s at 350 terms, 14 s at 2,000 and 100 s at
-# 20,000, while the join path took about 22 s whatever the model size. Batch
-# jobs switch to the join above this many terms.
-MAX_MODEL_TERMS = 1_000
-# Streams have no cheap per-row re-aggregation after a join, so they accept
-# larger literal maps.
-MAX_STREAM_MODEL_TERMS = 20_000
-
-
-class ModelTooLarge(ValueError):
-    """A fixed model has more terms than fit in a literal map."""
+TERMS_PER_MAP = 4
+
+
+def weight_sum_sql(tokens: str, weights: Mapping[str, float]) -> str:
+    """SQL expression: the summed weights of the token array column ``tokens``."""
+    if not weights:
+        return "0D"
+    maps: list[dict[str, float]] = [{} for _ in range(len(weights) // TERMS_PER_MAP + 1)]
+    for term, weight in weights.items():
+        maps[zlib.crc32(term.encode("utf-8")) % len(maps)][term] = float(weight)
+    # JSON keeps the parser's work to one string; "$" would start a variable there.
+    table = json.dumps(maps).replace("$", "\\u0024").replace("\\", "\\\\").replace("'", "\\'")
+    return (
+        f"aggregate({tokens}, 0D, (total, t) -> total + coalesce(try_element_at(get("
+        f"from_json('{table}', 'array<map<string,double>>'), int(crc32(t) % {len(maps)})), t), 0D))"
+    )
 
 
 @dataclass(frozen=True)
@@ -45,24 +51,9 @@ class LinearModel:
     bias: float
     weights: dict[str, float]
 
-    def margin(self, tokens: Column | str) -> Column:
-        """bias + sum of token weights, as a double Column."""
-        if not self.weights:
-            return F.lit(float(self.bias))
-        keys = list(self.weights)
-        table = F.map_from_arrays(
-            F.array(*[F.lit(k) for k in keys]),
-            F.array(*[F.lit(float(self.weights[k])) for k in keys]),
-        )
-        # A hash-set test drops tokens the model does not know before the
-        # (linear) map lookup, so most tokens cost one hash probe.
-        known = F.filter(as_col(tokens), lambda t: t.isin(keys))
-        total = F.aggregate(
-            known,
-            F.lit(0.0),
-            lambda acc, t: acc + F.coalesce(F.try_element_at(table, t), F.lit(0.0)),
-        )
-        return (F.lit(float(self.bias)) + total).cast("double")
+    def margin(self, tokens: str) -> Column:
+        """bias + sum of the weights of column ``tokens``, as a double Column."""
+        return F.lit(float(self.bias)) + F.expr(weight_sum_sql(tokens, self.weights))
 
 
 def prediction_from_margin(margin: Column | str) -> Column:
@@ -70,21 +61,16 @@ def prediction_from_margin(margin: Column | str) -> Column:
     return F.when(as_col(margin) > 0, F.lit(1.0)).otherwise(F.lit(0.0))
 
 
-def load_linear_models(term_weights: DataFrame, names: Sequence[str] | None = None,
-                       max_terms: int | None = None) -> list[LinearModel]:
+def load_linear_models(term_weights: DataFrame, names: Sequence[str] | None = None) -> list[LinearModel]:
     """Read ``model, term, weight`` rows into models (bias = the null-term row).
 
-    Exact repeated rows are dropped first; the size of each model is checked
-    (``max_terms``, default ``MAX_MODEL_TERMS``) before it is collected.
+    Exact repeated rows are dropped first; the number of rows is checked
+    before they are collected.
     """
-    max_terms = MAX_MODEL_TERMS if max_terms is None else max_terms
     tw = term_weights.select("model", "term", "weight").dropDuplicates()
     if names is not None:
         tw = tw.where(F.col("model").isin(list(names)))
-    try:
-        rows = collect_bounded(tw, max_terms * 4)
-    except ValueError as err:
-        raise ModelTooLarge(str(err)) from err
+    rows = collect_bounded(tw)
     models: dict[str, dict] = {}
     for r in rows:
         m = models.setdefault(r["model"], {"bias": 0.0, "weights": {}})
@@ -92,11 +78,7 @@ def load_linear_models(term_weights: DataFrame, names: Sequence[str] | None = No
             m["bias"] = float(r["weight"])
         else:
             m["weights"][r["term"]] = float(r["weight"])
-    out = []
-    for name in sorted(models):
-        if len(models[name]["weights"]) > max_terms:
-            raise ModelTooLarge(f"model {name} has more than {max_terms} terms")
-        out.append(LinearModel(name, models[name]["bias"], models[name]["weights"]))
+    out = [LinearModel(name, m["bias"], m["weights"]) for name, m in sorted(models.items())]
     if names is not None:
         missing = set(names) - {m.name for m in out}
         if missing:
@@ -122,48 +104,8 @@ def score_all_models(df: DataFrame, tokens: str, models: Sequence[LinearModel],
     )
 
 
-def score_by_join(df: DataFrame, tokens: str, term_weights: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``score_all_models`` for models too large to ship as a literal map.
-
-    Each row is paired with every model name, its tokens are exploded and
-    joined to the weights on (model, term), and the weights are summed back
-    per (row, model). The kept columns travel through the aggregate, so
-    there is no join back to the input. Spark picks the join strategy from
-    the measured size of the weights (and splits hot tokens with adaptive
-    skew handling when it shuffles).
-    """
-    tw = term_weights.select("model", "term", "weight").dropDuplicates()
-    names = tw.select("model").distinct()
-    bias = tw.where(F.col("term").isNull()).select("model", F.col("weight").alias("_bias"))
-    rows = df.select(*keep, tokens).withColumn("_rid", F.monotonically_increasing_id())
-    model_names = F.array(*[F.lit(r["model"]) for r in collect_bounded(names, 10_000)])
-    per_model = rows.withColumn("model", F.explode(model_names))
-    exploded = per_model.select("_rid", "model", *keep, F.explode_outer(tokens).alias("_tok"))
-    weights = tw.where(F.col("term").isNotNull()).withColumnRenamed("term", "_tok")
-    joined = exploded.join(weights, ["model", "_tok"], "left")
-    summed = joined.groupBy("_rid", "model").agg(
-        *[F.first(c).alias(c) for c in keep],
-        F.coalesce(F.sum("weight"), F.lit(0.0)).alias("_sum"),
-    )
-    with_bias = summed.join(F.broadcast(bias), "model", "left")
-    margin = (F.coalesce(F.col("_bias"), F.lit(0.0)) + F.col("_sum")).cast("double")
-    return with_bias.select(
-        "model", *keep, margin.alias("margin"), prediction_from_margin(margin).alias("prediction")
-    )
-
-
 def score_with_term_weights(
     df: DataFrame, tokens: str, term_weights: DataFrame, keep: Sequence[str], names: Sequence[str] | None = None
 ) -> DataFrame:
-    """Score ``df`` with every model in ``term_weights``: model, keep..., margin, prediction.
-
-    Models up to ``MAX_MODEL_TERMS`` terms are shipped as literal maps
-    (narrow, no shuffle); when the bounded collect finds more, the models
-    go through ``score_by_join`` instead.
-    """
-    tw = term_weights if names is None else term_weights.where(F.col("model").isin(list(names)))
-    try:
-        models = load_linear_models(tw, names)
-    except ModelTooLarge:
-        return score_by_join(df, tokens, tw, keep)
-    return score_all_models(df, tokens, models, keep)
+    """Score ``df`` with every model in ``term_weights``: model, keep..., margin, prediction."""
+    return score_all_models(df, tokens, load_linear_models(term_weights, names), keep)

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodscope.functions.columns import as_col
-from moodscope.sources.tables import shared_dir
+from moodscope.operators.ranking import sums_before
 
 
 def _cell(label: Column, prediction: Column, l: int, p: int) -> Column:
@@ -84,40 +84,16 @@ def exact_auc(
     auc = sum over positives of (negatives with a smaller score + half the
     negatives with an equal score) / (P * N); null when P or N is 0.
 
-    Rows are first reduced to one row per distinct score, then
-    range-partitioned by score and checkpointed. Each range sums its
-    negatives, a tiny table of range offsets (one row per range) gives every
-    score the negatives below its range, and a window inside each range adds
-    the rest.
+    Rows are first reduced to one row per distinct score; the negatives below
+    each score are a running sum over ranges of scores.
     """
-    spark = df.sparkSession
-    if n_ranges is None:
-        n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     lab = as_col(label).cast("int")
     per_score = df.groupBy(*by, as_col(score).alias("_s")).agg(
         F.sum(F.when(lab == 1, 1).otherwise(0)).cast("long").alias("_pos"),
         F.sum(F.when(lab == 0, 1).otherwise(0)).cast("long").alias("_neg"),
     )
-    # Range bounds come from sampling, so two evaluations of the range
-    # shuffle could place a score in different ranges. The ranged table is
-    # read twice below (range totals and in-range windows), so it is
-    # materialised once with a reliable checkpoint in the shared folder.
-    shared_dir(spark)
-    ranged = (
-        per_score.repartitionByRange(n_ranges, *by, "_s")
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    # Negatives per (group, range); bounded by groups x ranges rows.
-    part_neg = ranged.groupBy(*by, "_part").agg(F.sum("_neg").alias("_part_neg"))
-    w_parts = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part_neg.withColumn(
-        "_offset", F.coalesce(F.sum("_part_neg").over(w_parts), F.lit(0)).cast("long")
-    ).drop("_part_neg")
-    w_in = Window.partitionBy(*by, "_part").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_below", F.coalesce(F.sum("_neg").over(w_in), F.lit(0)))
-    joined = local.join(F.broadcast(offsets), [*by, "_part"])
-    contrib = F.col("_pos") * (F.col("_offset") + F.col("_below") + F.col("_neg") / 2.0)
+    joined = sums_before(per_score, by, "_s", ["_neg"], n_ranges)
+    contrib = F.col("_pos") * (F.col("_neg_before") + F.col("_neg") / 2.0)
     agg = joined.groupBy(*by).agg(
         F.sum("_pos").cast("long").alias("n_pos"),
         F.sum("_neg").cast("long").alias("n_neg"),

@@ -12,6 +12,7 @@ from moodscope.operators.features import (
 from moodscope.operators.ranking import global_row_number
 from moodscope.operators.split import keyed_split
 from moodscope.operators.validate import VALID_LABELS
+from moodscope.plans.rejects import keep_rejects, rejected_posts, rejected_sentences
 from moodscope.sources.labelled import labelled_posts, labelled_sentences
 from moodscope.sources.tables import load_table
 from moodscope.sources.vocab import stop_word_list
@@ -48,14 +49,23 @@ def valid_sentences(spark: SparkSession, root: str) -> DataFrame:
     return good.select("corpus", "line_no", "text", "label")
 
 
-def load_labelled_sentences(spark: SparkSession, root: str) -> DataFrame:
-    """The review corpora as typed training rows; bad labels and null text quarantined."""
+def load_labelled_sentences(spark: SparkSession, root: str, rejected: str | None = None) -> DataFrame:
+    """The review corpora as typed training rows.
+
+    Rows with a bad label or null text are kept in the folder ``rejected``.
+    """
+    keep_rejects(rejected_sentences(load_table(spark, root, "review_sentences")), rejected)
     return valid_sentences(spark, root)
 
 
-def load_tweet_training_csv(spark: SparkSession, root: str) -> DataFrame:
-    """The labelled posts normalised to ``item_id, text, label`` and validated."""
-    good, _ = labelled_posts(load_table(spark, root, "tweet_labels"))
+def load_tweet_training_csv(spark: SparkSession, root: str, rejected: str | None = None) -> DataFrame:
+    """The labelled posts normalised to ``item_id, text, label`` and validated.
+
+    Rows with a bad label or null text are kept in the folder ``rejected``.
+    """
+    posts = load_table(spark, root, "tweet_labels")
+    keep_rejects(rejected_posts(posts), rejected)
+    good, _ = labelled_posts(posts)
     return good
 
 

@@ -48,14 +48,15 @@ def top_english_document_words(spark: SparkSession, root: str) -> DataFrame:
     return with_shares(top_k(count_words(words), TOP_K)).select("word", "n", "pct")
 
 
-def _score_tokens(spark: SparkSession, root: str, df: DataFrame, text: str) -> DataFrame:
+def with_score_tokens(spark: SparkSession, root: str, df: DataFrame, text: str) -> DataFrame:
+    """Add ``_tokens``, the tokens of column ``text`` that the fixed models weigh."""
     stop = stop_word_list(load_table(spark, root, "stop_words"))
     return df.withColumn("_tokens", drop_words(emphasis_tokens(text, null_as_empty=True), stop))
 
 
 def score_feed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every feed row scored by every fixed model: model, msg_id, text, margin, prediction."""
-    feed = _score_tokens(spark, root, load_table(spark, root, "tweet_feed"), "text")
+    feed = with_score_tokens(spark, root, load_table(spark, root, "tweet_feed"), "text")
     return score_with_term_weights(feed, "_tokens", load_table(spark, root, "term_weights"), keep=["msg_id", "text"])
 
 
@@ -87,7 +88,7 @@ def author_positive_share(spark: SparkSession, root: str) -> DataFrame:
     # prediction) rows are shuffled to drop the copies, not the text.
     feed = load_table(spark, root, "tweet_feed")
     scored = score_with_term_weights(
-        _score_tokens(spark, root, feed, "text"), "_tokens", load_table(spark, root, "term_weights"),
+        with_score_tokens(spark, root, feed, "text"), "_tokens", load_table(spark, root, "term_weights"),
         keep=["msg_id", "author"], names=["svc"],
     ).select("msg_id", "author", "prediction").dropDuplicates(["msg_id"])
     agg = scored.groupBy("author").agg(
@@ -99,7 +100,7 @@ def author_positive_share(spark: SparkSession, root: str) -> DataFrame:
 
 def fixed_model_accuracy_by_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of each fixed model on each labelled review corpus."""
-    rows = _score_tokens(spark, root, valid_sentences(spark, root), "text")
+    rows = with_score_tokens(spark, root, valid_sentences(spark, root), "text")
     scored = score_with_term_weights(rows, "_tokens", load_table(spark, root, "term_weights"), keep=["corpus", "label"])
     agg = scored.groupBy("model", "corpus").agg(
         F.count(F.lit(1)).alias("n"),
@@ -111,9 +112,14 @@ def fixed_model_accuracy_by_corpus(spark: SparkSession, root: str) -> DataFrame:
 def margin_auc_on_training_csv(spark: SparkSession, root: str) -> DataFrame:
     """Exact ROC AUC of each fixed model's margin on the labelled posts."""
     posts, _ = labelled_posts(load_table(spark, root, "tweet_labels"))
-    rows = _score_tokens(spark, root, posts, "text")
+    rows = with_score_tokens(spark, root, posts, "text")
     scored = score_with_term_weights(rows, "_tokens", load_table(spark, root, "term_weights"), keep=["label"])
-    return exact_auc(scored, score="margin", label="label", by=["model"]).select("model", "n_pos", "n_neg", "auc")
+    auc = exact_auc(scored, score="margin", label="label", by=["model"])
+    # Without labelled posts a model still gets its row.
+    models = load_table(spark, root, "term_weights").select("model").distinct()
+    none = F.lit(0).cast("long")
+    return models.join(auc, "model", "left").select(
+        "model", F.coalesce("n_pos", none).alias("n_pos"), F.coalesce("n_neg", none).alias("n_neg"), "auc")
 
 
 def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +177,7 @@ def author_daily_tone(spark: SparkSession, root: str) -> DataFrame:
     """
     feed = load_table(spark, root, "tweet_feed")
     scored = score_with_term_weights(
-        _score_tokens(spark, root, feed, "text"), "_tokens", load_table(spark, root, "term_weights"),
+        with_score_tokens(spark, root, feed, "text"), "_tokens", load_table(spark, root, "term_weights"),
         keep=["msg_id", "received_at", "author"], names=["svc"],
     ).select("msg_id", "received_at", "author", "prediction").dropDuplicates(["msg_id"])
     agg = scored.groupBy("author", utc_date("received_at").alias("day")).agg(
@@ -181,6 +187,25 @@ def author_daily_tone(spark: SparkSession, root: str) -> DataFrame:
     return agg.withColumn("share", (F.col("n_positive") / F.col("n_posts")).cast("double"))
 
 
+def topic_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC arrival day and hashtag or mention: distinct posts and the svc positive share.
+
+    A topic counts once per post, in lower case. Mail addresses and character
+    entities hold no topics.
+    """
+    topics = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9_&])([#@][A-Za-z0-9_]+)"), 1)
+    feed = load_table(spark, root, "tweet_feed").withColumn("topics", F.array_distinct(F.transform(topics, F.lower)))
+    scored = score_with_term_weights(
+        with_score_tokens(spark, root, feed.where("size(topics) > 0"), "text"), "_tokens",
+        load_table(spark, root, "term_weights"), keep=["msg_id", "received_at", "topics"], names=["svc"],
+    ).select("msg_id", "received_at", "topics", "prediction").dropDuplicates(["msg_id"])
+    agg = scored.select(utc_date("received_at").alias("day"), F.explode("topics").alias("topic"), "prediction").groupBy(
+        "day", "topic").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if(F.col("prediction") == 1.0).alias("n_positive"),
+    )
+    return agg.withColumn("share", (F.col("n_positive") / F.col("n_posts")).cast("double"))
+
 
 # The named jobs of this module, each (spark, root) -> DataFrame.
 JOBS = (
@@ -195,4 +220,5 @@ JOBS = (
     "approx_distinct_terms",
     "quarantine_report",
     "author_daily_tone",
+    "topic_sentiment",
 )

@@ -30,7 +30,7 @@ SELECT word, n, ((2000 * n + sum(n) OVER ()) // (2 * sum(n) OVER ()))::DOUBLE /
 """
 
 # Margins of every row of `scored_input(rid, txt, ...)` under every model.
-_MARGINS = f"""
+MARGINS_CTE = f"""
 , _toks AS (
   SELECT rid, list_filter(regexp_extract_all(lower(coalesce(txt, '')), '[a-z0-9_!?]+'),
                           lambda x: NOT list_contains(sw, x)) AS toks
@@ -53,7 +53,7 @@ _MARGINS = f"""
 
 SCORE_FEED_BATCH_SQL = """
 WITH scored_input AS (SELECT row_number() OVER () AS rid, msg_id, text AS txt FROM tweet_feed)
-""" + _MARGINS + """
+""" + MARGINS_CTE + """
 SELECT m.model, i.msg_id, i.txt AS text, m.margin, m.prediction
 FROM margins m JOIN scored_input i USING (rid)
 """
@@ -63,7 +63,7 @@ WITH scored_input AS (
   SELECT row_number() OVER () AS rid, msg_id, author, text AS txt
   FROM (SELECT DISTINCT ON (msg_id) * FROM tweet_feed)
 )
-""" + _MARGINS + """
+""" + MARGINS_CTE + """
 SELECT i.author, count(*)::BIGINT AS n_posts,
        count(*) FILTER (WHERE m.prediction = 1.0)::BIGINT AS n_positive,
        (count(*) FILTER (WHERE m.prediction = 1.0))::DOUBLE / count(*) AS share
@@ -76,7 +76,7 @@ WITH scored_input AS (
   SELECT row_number() OVER () AS rid, corpus, CAST(sentiment AS INTEGER) AS label, text AS txt
   FROM review_sentences WHERE sentiment IN ('0', '1') AND text IS NOT NULL
 )
-""" + _MARGINS + """
+""" + MARGINS_CTE + """
 SELECT m.model, i.corpus, count(*)::BIGINT AS n,
        count(*) FILTER (WHERE m.prediction = i.label)::BIGINT AS n_correct,
        (count(*) FILTER (WHERE m.prediction = i.label))::DOUBLE / count(*) AS accuracy
@@ -88,7 +88,7 @@ WITH scored_input AS (
   SELECT row_number() OVER () AS rid, CAST(sentiment AS INTEGER) AS label, sentiment_text AS txt
   FROM tweet_labels WHERE sentiment IN ('0', '1') AND sentiment_text IS NOT NULL
 )
-""" + _MARGINS + """
+""" + MARGINS_CTE + """
 , per_score AS (
   SELECT m.model, m.margin AS s, count(*) FILTER (WHERE i.label = 1) AS pos,
          count(*) FILTER (WHERE i.label = 0) AS neg
@@ -133,7 +133,7 @@ WITH scored_input AS (
   SELECT row_number() OVER () AS rid, msg_id, author, received_at, text AS txt
   FROM (SELECT DISTINCT ON (msg_id) * FROM tweet_feed)
 )
-""" + _MARGINS + """
+""" + MARGINS_CTE + """
 SELECT i.author,
        CAST(to_timestamp((epoch_us(i.received_at) - epoch_us(i.received_at) % 86400000000) / 1000000)
             AT TIME ZONE 'UTC' AS DATE) AS day,
@@ -143,3 +143,47 @@ SELECT i.author,
 FROM margins m JOIN scored_input i USING (rid) WHERE m.model = 'svc'
 GROUP BY 1, 2
 """
+
+TOPIC_SENTIMENT_SQL = """
+WITH scored_input AS (
+  SELECT row_number() OVER () AS rid, msg_id, received_at, text AS txt
+  FROM (SELECT DISTINCT ON (msg_id) * FROM tweet_feed)
+)
+""" + MARGINS_CTE + """
+, topics AS (
+  SELECT DISTINCT rid, received_at, lower(topic) AS topic FROM (
+    SELECT rid, received_at, unnest(regexp_extract_all(txt, '(^|[^A-Za-z0-9_&])([#@][A-Za-z0-9_]+)', 2)) AS topic FROM scored_input)
+)
+SELECT CAST(to_timestamp((epoch_us(t.received_at) - epoch_us(t.received_at) % 86400000000) / 1000000)
+            AT TIME ZONE 'UTC' AS DATE) AS day,
+       t.topic, count(*)::BIGINT AS n_posts, count(*) FILTER (WHERE m.prediction = 1.0)::BIGINT AS n_positive,
+       (count(*) FILTER (WHERE m.prediction = 1.0))::DOUBLE / count(*) AS share
+FROM topics t JOIN margins m USING (rid) WHERE m.model = 'svc'
+GROUP BY 1, 2
+"""
+
+REJECTED_ROWS_SQL = PARSED_LOG_CTE + """
+, r AS (
+  SELECT 'review_sentences' AS source,
+         CASE WHEN sentiment IS NULL OR sentiment NOT IN ('0', '1') THEN 'bad_label' WHEN text IS NULL THEN 'null_text' END AS reason,
+         corpus AS origin, line_no::BIGINT AS line_no, sentiment AS label, text AS content, NULL::VARCHAR AS reviewer,
+         NULL::TIMESTAMPTZ AS answered_at
+  FROM review_sentences
+  UNION ALL
+  SELECT 'tweet_labels',
+         CASE WHEN sentiment IS NULL OR sentiment NOT IN ('0', '1') THEN 'bad_label' WHEN sentiment_text IS NULL THEN 'null_text' END,
+         item_id, NULL, sentiment, sentiment_text, NULL, NULL
+  FROM tweet_labels
+  UNION ALL
+  SELECT 'scored_lines', CASE WHEN line = '' THEN 'empty_line' WHEN NOT ok THEN 'malformed' END,
+         part_file, line_no, NULL, line, NULL, NULL
+  FROM parsed_all
+  UNION ALL
+  SELECT 'reviews',
+         CASE WHEN answer IS NULL OR answer NOT IN ('0', '1') THEN 'bad_answer'
+              WHEN NOT EXISTS (SELECT 1 FROM parsed p WHERE p.part_file = v.part_file AND p.line_no = v.line_no) THEN 'unknown_line' END,
+         part_file, line_no, answer, NULL, reviewer, answered_at
+  FROM reviews v
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""

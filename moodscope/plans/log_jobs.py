@@ -15,6 +15,7 @@ from moodscope.functions.text import compat_log_tokens, word_tokens
 from moodscope.functions.timeutil import floor_minutes, millis_between, utc_hour
 from moodscope.operators.reviews import attach_answers, latest_answers, valid_answers
 from moodscope.operators.words import count_words, top_k, with_shares
+from moodscope.plans.rejects import keep_rejects, rejected_lines
 from moodscope.sources.scored_log import LOG_COLUMNS, parse_scored_lines
 from moodscope.sources.tables import load_table, scratch_path
 from moodscope.sources.vocab import stop_word_list
@@ -38,11 +39,12 @@ def attached_log(spark: SparkSession, root: str) -> DataFrame:
     return attach_answers(parsed_log(spark, root), latest_answers(answers))
 
 
-def parse_scored_log(spark: SparkSession, root: str) -> DataFrame:
+def parse_scored_log(spark: SparkSession, root: str, rejected: str | None = None) -> DataFrame:
     """Typed rows of every well-formed log line, keyed by (part_file, line_no).
 
-    Malformed and empty lines are quarantined (see ``quarantine_report``).
+    Malformed and empty lines are kept in the folder ``rejected``.
     """
+    keep_rejects(rejected_lines(load_table(spark, root, "scored_lines")), rejected)
     return parsed_log(spark, root)
 
 
@@ -140,32 +142,36 @@ def annotated_log_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return good
 
 
-def merge_log_parts(spark: SparkSession, root: str, n_files: int = 1) -> DataFrame:
+def merge_log_parts(spark: SparkSession, root: str, n_files: int = 1, rejected: str | None = None) -> DataFrame:
     """Consolidate every well-formed line into one typed CSV file.
 
     The merged file keeps the line id and sink; it is read back with the
     same options and returned, so a lossy round trip shows up as a diff.
     One file means one writer task; for a large log pass ``n_files`` > 1
     (the rows are spread by a shuffle, not a narrow coalesce, so parsing
-    stays parallel) or keep the compacted parquet table instead.
+    stays parallel) or keep the compacted parquet table instead. Malformed and
+    empty lines are kept in the folder ``rejected``.
     """
     path = scratch_path(spark, "merged_log")
-    log = parsed_log(spark, root)
+    log = parse_scored_log(spark, root, rejected)
     write_log_csv(log.select(*LOG_COLUMNS), path, mode="errorifexists", n_files=n_files)
     return read_log_csv(spark, path, MERGED_LOG_SCHEMA)
 
 
-def incremental_log_compaction(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+def incremental_log_compaction(spark: SparkSession, root: str, table: str | None = None,
+                               rejected: str | None = None) -> DataFrame:
     """Fold the log's part files into one typed table, each line exactly once.
 
     Only part files not yet recorded in the table's manifest are parsed and
     added, so running again with no new files changes nothing (the job runs
     a second time to show it). ``table`` defaults to a fresh folder below
     the shared checkpoint folder; pass a fixed path to keep folding into the
-    same table as new files arrive.
+    same table as new files arrive. Malformed and empty lines are kept in the
+    folder ``rejected``.
     """
     table = table or scratch_path(spark, "compacted_log")
     lines = load_table(spark, root, "scored_lines")
+    keep_rejects(rejected_lines(lines), rejected)
     compact_new_parts(spark, lines, table)
     compact_new_parts(spark, lines, table)
     return read_compacted(spark, table)

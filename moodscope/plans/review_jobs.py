@@ -9,16 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodscope.functions.timeutil import utc_date
+from moodscope.operators.linear import load_linear_models, score_with_term_weights
 from moodscope.operators.metrics import confusion_cells, confusion_counts, f1, with_rates
 from moodscope.operators.reviews import agreement, valid_answers
+from moodscope.operators.ranking import sums_before
 from moodscope.operators.upsert import upsert_answers
+from moodscope.plans.feed_jobs import with_score_tokens
 from moodscope.plans.log_jobs import attached_log, parsed_log
+from moodscope.plans.rejects import keep_rejects, rejected_answers
 from moodscope.sources.tables import load_table, scratch_path
 
 
-def validate_review_answers(spark: SparkSession, root: str) -> DataFrame:
-    """Reviews whose answer is exactly ``0`` or ``1``, typed as ``ours`` int."""
-    good, _ = valid_answers(load_table(spark, root, "reviews"))
+def validate_review_answers(spark: SparkSession, root: str, rejected: str | None = None) -> DataFrame:
+    """Reviews whose answer is exactly ``0`` or ``1``, typed as ``ours`` int.
+
+    Other answers are kept in the folder ``rejected``.
+    """
+    reviews = load_table(spark, root, "reviews")
+    keep_rejects(rejected_answers(reviews), rejected)
+    good, _ = valid_answers(reviews)
     return good
 
 
@@ -89,15 +99,17 @@ def agreement_with_reviewers(spark: SparkSession, root: str) -> DataFrame:
     return agreement(attached_log(spark, root)).select("sink", "n", "n_reviewed", "n_agree", "rate")
 
 
-def upsert_review_answers(spark: SparkSession, root: str) -> DataFrame:
+def upsert_review_answers(spark: SparkSession, root: str, rejected: str | None = None) -> DataFrame:
     """Merge answers into the annotated table; replaying them changes nothing.
 
     The answers are merged twice (the second time as a replay) into a fresh
-    table below the shared checkpoint folder; the final state is returned.
+    table below the shared checkpoint folder; the final state is returned. Invalid
+    answers and answers for unknown lines are kept in the folder ``rejected``.
     """
     table = scratch_path(spark, "annotated_table")
     log = parsed_log(spark, root)
     reviews = load_table(spark, root, "reviews")
+    keep_rejects(rejected_answers(reviews, log), rejected)
     upsert_answers(spark, log, reviews, table)
     return upsert_answers(spark, log, reviews, table)
 
@@ -134,8 +146,6 @@ def review_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
 
     A growing gap means the model drifts away from what reviewers say.
     """
-    from moodscope.functions.timeutil import utc_date
-
     reviewed = attached_log(spark, root).where(F.col("ours").isNotNull())
     agg = reviewed.groupBy("sink", utc_date("scored_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_reviewed"),
@@ -170,6 +180,61 @@ def review_kappa(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def review_coverage_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Per logged batch, its rows and how many have a valid human answer."""
+    agg = attached_log(spark, root).groupBy("sink", "scored_at").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("ours").alias("n_reviewed"))
+    return agg.withColumn("share", (F.col("n_reviewed") / F.col("n_rows")).cast("double"))
+
+
+def _reviewed_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every reviewed log row with the tokens that the fixed models weigh."""
+    return with_score_tokens(spark, root, attached_log(spark, root).where(F.col("ours").isNotNull()), "text")
+
+
+def paired_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Per human answer, on how many of the same posts both, one or neither fixed model is right.
+
+    Each model's log holds different posts, so the logged predictions can't rank
+    the models; here both score every reviewed post.
+    """
+    models = load_linear_models(load_table(spark, root, "term_weights"), ["svc", "logreg"])
+    per_row = _reviewed_tokens(spark, root).select(
+        "ours", *(((m.margin("_tokens") > 0) == (F.col("ours") == 1)).alias(m.name) for m in models))
+    svc, logreg = F.col("svc"), F.col("logreg")
+    counts = per_row.groupBy(F.col("ours").alias("label")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(svc & logreg).alias("n_both"), F.count_if(svc & ~logreg).alias("n_svc_only"),
+        F.count_if(logreg & ~svc).alias("n_logreg_only"), F.count_if(~svc & ~logreg).alias("n_neither"))
+    labels = spark.range(2).select(F.col("id").cast("int").alias("label"))
+    return labels.join(counts, "label", "left").fillna(0)
+
+
+def calibrate_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """Per fixed model, the margin threshold that agrees best with the human answers.
+
+    Tried are 0 (the present threshold), every margin that occurs, and one below all
+    of them. Ties go to the threshold nearest 0, then to the larger.
+    """
+    agrees = (F.col("margin") > 0) == (F.col("ours") == 1)
+    scored = score_with_term_weights(
+        _reviewed_tokens(spark, root), "_tokens", load_table(spark, root, "term_weights"), keep=["ours"])
+    per_margin = scored.groupBy("model", "margin").agg(
+        F.count_if(F.col("ours") == 1).alias("ones"), F.count_if(F.col("ours") == 0).alias("zeros"),
+        F.count_if(agrees).alias("at_zero"))
+    option = lambda agree, at: F.struct(agree.alias("n_agree"), (-F.abs(at)).alias("nearness"), at.alias("threshold"))
+    # With the threshold at a margin, rows up to it are taken for 0 and rows above it for 1.
+    gain = F.col("zeros_before") + F.col("zeros") - F.col("ones_before") - F.col("ones")
+    summed = sums_before(per_margin, ["model"], "margin", ["ones", "zeros"]).groupBy("model").agg(
+        F.sum("ones").alias("ones"), F.sum(F.col("ones") + F.col("zeros")).alias("n"), F.sum("at_zero").alias("at_zero"),
+        F.min("margin").alias("least"), F.max(option(gain, F.col("margin"))).alias("best"))
+    best = F.greatest(
+        option(F.col("at_zero"), F.lit(0.0)), option(F.col("ones"), F.col("least") - 1),
+        option(F.col("ones") + F.col("best.n_agree"), F.col("best.threshold")))
+    models = load_table(spark, root, "term_weights").select("model").distinct()
+    return models.join(summed.withColumn("best", best), "model", "left").select(
+        "model", "n", F.col("at_zero").alias("n_agree_at_zero"), "best.threshold", "best.n_agree").fillna(0)
+
+
 # The named jobs of this module, each (spark, root) -> DataFrame.
 JOBS = (
     "validate_review_answers",
@@ -183,4 +248,7 @@ JOBS = (
     "reviewer_disagreement",
     "review_drift_by_day",
     "review_kappa",
+    "review_coverage_by_batch",
+    "paired_model_comparison",
+    "calibrate_thresholds",
 )

@@ -1,6 +1,7 @@
 """Expected-result SQL (DuckDB dialect) for the review jobs not covered in ``log_sql``."""
 
-from moodscope.plans.log_sql import PARSED_LOG_CTE
+from moodscope.plans.log_sql import ATTACHED_CTE, PARSED_LOG_CTE
+from moodscope.plans.feed_sql import MARGINS_CTE
 
 VALIDATE_REVIEW_ANSWERS_SQL = """
 SELECT part_file, line_no, reviewer, answered_at, CAST(answer AS INTEGER) AS ours
@@ -93,3 +94,41 @@ SELECT sink, n::BIGINT AS n_reviewed, observed, expected,
        CASE WHEN expected = 1.0 THEN NULL ELSE (observed - expected) / (1.0 - expected) END AS kappa
 FROM k
 """
+
+REVIEW_COVERAGE_BY_BATCH_SQL = ATTACHED_CTE + """
+SELECT sink, scored_at, count(*)::BIGINT AS n_rows, count(ours)::BIGINT AS n_reviewed, count(ours)::DOUBLE / count(*) AS share
+FROM attached GROUP BY sink, scored_at
+"""
+
+_REVIEWED_MARGINS_CTE = ATTACHED_CTE + """
+, scored_input AS (SELECT row_number() OVER () AS rid, text AS txt, ours FROM attached WHERE ours IS NOT NULL)
+""" + MARGINS_CTE
+
+PAIRED_MODEL_COMPARISON_SQL = _REVIEWED_MARGINS_CTE + """
+, r AS (
+  SELECT i.ours, a.prediction = i.ours AS svc, b.prediction = i.ours AS logreg
+  FROM scored_input i JOIN margins a ON a.rid = i.rid AND a.model = 'svc' JOIN margins b ON b.rid = i.rid AND b.model = 'logreg'
+)
+SELECT label, count(ours)::BIGINT AS n, count(*) FILTER (WHERE svc AND logreg)::BIGINT AS n_both,
+       count(*) FILTER (WHERE svc AND NOT logreg)::BIGINT AS n_svc_only,
+       count(*) FILTER (WHERE logreg AND NOT svc)::BIGINT AS n_logreg_only,
+       count(*) FILTER (WHERE NOT svc AND NOT logreg)::BIGINT AS n_neither
+FROM (VALUES (0), (1)) l(label) LEFT JOIN r ON r.ours = l.label GROUP BY label
+"""
+
+# Every candidate threshold is tried on every reviewed row.
+CALIBRATE_THRESHOLDS_SQL = _REVIEWED_MARGINS_CTE + """
+, rows_ AS (SELECT m.model, m.margin, i.ours FROM margins m JOIN scored_input i USING (rid)
+), options AS (
+  SELECT model, 0.0 AS t FROM rows_ UNION SELECT model, margin FROM rows_ UNION SELECT model, min(margin) - 1 FROM rows_ GROUP BY model
+), tried AS (
+  SELECT o.model, o.t, count(*) FILTER (WHERE (r.margin > o.t) = (r.ours = 1)) AS agree, count(*) AS n
+  FROM options o JOIN rows_ r USING (model) GROUP BY o.model, o.t
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY model ORDER BY agree DESC, abs(t), t DESC) AS place FROM tried
+)
+SELECT m.model, coalesce(max(n), 0)::BIGINT AS n, coalesce(max(agree) FILTER (WHERE t = 0), 0)::BIGINT AS n_agree_at_zero,
+       coalesce(max(t) FILTER (WHERE place = 1), 0)::DOUBLE AS threshold,
+       coalesce(max(agree) FILTER (WHERE place = 1), 0)::BIGINT AS n_agree
+FROM _models m LEFT JOIN ranked USING (model) GROUP BY m.model
+"""

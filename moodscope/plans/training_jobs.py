@@ -17,7 +17,7 @@ from moodscope.models.pipelines import (
 )
 from moodscope.operators.metrics import confusion_counts, exact_auc, with_rates
 from moodscope.operators.split import keyed_split
-from moodscope.plans.corpus_jobs import valid_sentences
+from moodscope.plans.corpus_jobs import load_labelled_sentences, load_tweet_training_csv, valid_sentences
 from moodscope.sources.labelled import labelled_posts
 from moodscope.sources.scored_log import export_csv
 from moodscope.sources.tables import load_table, scratch_path
@@ -79,12 +79,12 @@ def _train_and_evaluate(spark: SparkSession, root: str, rows: DataFrame, classif
 
 def train_svm_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Fit the TF-IDF linear SVM on the review corpora; metrics per split."""
-    return _train_and_evaluate(spark, root, valid_sentences(spark, root), "svm", "svm")
+    return _train_and_evaluate(spark, root, load_labelled_sentences(spark, root), "svm", "svm")
 
 
 def train_logistic_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Fit the TF-IDF logistic regression on the review corpora; metrics per split."""
-    return _train_and_evaluate(spark, root, valid_sentences(spark, root), "logistic", "logistic")
+    return _train_and_evaluate(spark, root, load_labelled_sentences(spark, root), "logistic", "logistic")
 
 
 def svm_test_margin_auc(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +129,7 @@ def train_embedding_network(spark: SparkSession, root: str) -> DataFrame:
     writes hold-out ``auc`` and ``accuracy`` as separately named figures.
     Returns the test rows: item_id, label, prediction.
     """
-    split = keyed_split(valid_posts(spark, root), "text").persist()
+    split = keyed_split(load_tweet_training_csv(spark, root), "text").persist()
     base = scratch_path(spark, "embedding_network")
     try:
         model = fit_embedding_network(split.where(F.col("split") == "train"))

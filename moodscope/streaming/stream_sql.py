@@ -1,6 +1,6 @@
 """Expected-result SQL (DuckDB dialect) for the final results of the feed streams."""
 
-from moodscope.plans.feed_sql import _MARGINS
+from moodscope.plans.feed_sql import MARGINS_CTE
 
 DEDUPE_FEED_STREAM_SQL = """
 SELECT DISTINCT msg_id, received_at, posted_at, author, text FROM tweet_feed
@@ -11,7 +11,7 @@ WITH scored_input AS (
   SELECT row_number() OVER () AS rid, received_at, text AS txt
   FROM (SELECT DISTINCT msg_id, received_at, text FROM tweet_feed)
 )
-""" + _MARGINS + """
+""" + MARGINS_CTE + """
 SELECT make_timestamptz(epoch_us(i.received_at) - epoch_us(i.received_at) % 1200000000) AS window_start,
        count(*)::BIGINT AS n,
        count(*) FILTER (WHERE m.prediction = 1.0)::BIGINT AS n_positive,

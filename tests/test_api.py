@@ -52,21 +52,20 @@ def test_text_stream_reads_new_files(spark, tmp_path):
     assert sorted(r[0] for r in spark.sql("SELECT text FROM text_stream_test").collect()) == ["first line", "second line"]
 
 
-def test_join_scoring_equals_map_scoring(spark):
-    from moodscope.functions.text import drop_words, emphasis_tokens
-    from moodscope.operators.linear import load_linear_models, score_all_models, score_by_join
-    from moodscope.sources.vocab import default_stop_words
-
-    root = data_root("odd")
-    feed = spark.read.parquet(f"{root}/tweet_feed.parquet").withColumn(
-        "_tokens", drop_words(emphasis_tokens("text", null_as_empty=True), default_stop_words())
-    )
-    tw = spark.read.parquet(f"{root}/term_weights.parquet")
-    keep = ["msg_id", "text"]
-    by_map = score_all_models(feed, "_tokens", load_linear_models(tw), keep)
-    by_join = score_by_join(feed, "_tokens", tw, keep)
-    rows = lambda df: sorted(tuple(r) for r in df.select("model", "msg_id", "text", "margin", "prediction").collect())
-    assert rows(by_map) == rows(by_join)
+def test_large_models_score_alike_in_batch_and_saved_pipelines(spark):
+    from moodscope.models.pipelines import fixed_weight_pipeline
+    from moodscope.operators.linear import LinearModel, score_all_models
+
+    weights = {f"w{i}": (i % 17 - 8) / 8 for i in range(72_000)} | {"it's": 0.5, "$" + "{x}": 0.25, "back\\slash\n": 2.0, "é": 4.0}
+    texts = [(i, " ".join(f"w{(i * 7919 + j * 31) % 80_000}" for j in range(20))) for i in range(200)]
+    df = spark.createDataFrame(texts, "id int, text string").withColumn("toks", F.split("text", " "))
+    want = {i: 0.5 + sum(weights.get(w, 0.0) for w in t.split()) for i, t in texts}
+    batch = score_all_models(df, "toks", [LinearModel("m", 0.5, weights)], ["id"])
+    assert {r["id"]: r["margin"] for r in batch.collect()} == want
+    saved = fixed_weight_pipeline(0.5, weights, []).transform(df.drop("toks"))
+    assert {r["id"]: r["margin"] for r in saved.collect()} == want
+    odd = spark.createDataFrame([(1, list(weights)[-4:])], "id int, toks array<string>")
+    assert score_all_models(odd, "toks", [LinearModel("m", 0.0, weights)], ["id"]).first()["margin"] == 6.75
 
 
 def test_agreement_divides_by_reviewed_rows(spark):
@@ -85,19 +84,7 @@ def test_job_registry_is_complete():
     from moodscope.jobs import all_jobs
 
     jobs = all_jobs()
-    assert len(jobs) == 65 and all(callable(f) for f in jobs.values())
-
-
-def test_large_model_goes_through_the_join(spark, monkeypatch):
-    from moodscope.operators import linear
-
-    root = data_root("sf0.001")
-    tw = spark.read.parquet(f"{root}/term_weights.parquet")
-    df = spark.createDataFrame([(1, ["good", "great!", "zzz"]), (2, [])], "id int, toks array<string>")
-    small = sorted(tuple(r) for r in linear.score_with_term_weights(df, "toks", tw, ["id"]).collect())
-    monkeypatch.setattr(linear, "MAX_MODEL_TERMS", 3)
-    large = sorted(tuple(r) for r in linear.score_with_term_weights(df, "toks", tw, ["id"]).collect())
-    assert small == large and len(small) == 4
+    assert len(jobs) == 70 and all(callable(f) for f in jobs.values())
 
 
 def test_time_buckets_ignore_the_session_time_zone(spark):

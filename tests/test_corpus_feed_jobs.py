@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from moodscope.plans import corpus_jobs, corpus_sql, feed_jobs, feed_sql
+from moodscope.plans import corpus_jobs, corpus_sql, feed_jobs, feed_sql, rejects
 
 from conftest import assert_same_rows, data_root, duckdb_rows, spark_rows
 
@@ -29,6 +29,8 @@ CASES = [
     ("fixed_model_accuracy_by_corpus", feed_jobs.fixed_model_accuracy_by_corpus, feed_sql.FIXED_MODEL_ACCURACY_BY_CORPUS_SQL),
     ("margin_auc_on_training_csv", feed_jobs.margin_auc_on_training_csv, feed_sql.MARGIN_AUC_ON_TRAINING_CSV_SQL),
     ("quarantine_report", feed_jobs.quarantine_report, feed_sql.QUARANTINE_REPORT_SQL),
+    ("rejected_rows", rejects.rejected_rows, feed_sql.REJECTED_ROWS_SQL),
+    ("topic_sentiment", feed_jobs.topic_sentiment, feed_sql.TOPIC_SENTIMENT_SQL),
     ("author_daily_tone", feed_jobs.author_daily_tone, feed_sql.AUTHOR_DAILY_TONE_SQL),
 ]
 
@@ -38,3 +40,18 @@ CASES = [
 def test_job_matches_sql(spark, sf, name, job, sql):
     root = data_root(sf)
     assert_same_rows(spark_rows(job(spark, root)), duckdb_rows(sql, root))
+
+
+def test_every_load_keeps_its_rejects(spark, tmp_path):
+    from moodscope.plans import log_jobs, review_jobs
+
+    root = data_root("odd")
+    want = {(r["source"], r["reason"]): r["n"] for r in feed_jobs.quarantine_report(spark, root).collect()}
+    loads = [corpus_jobs.load_labelled_sentences, corpus_jobs.load_tweet_training_csv, log_jobs.parse_scored_log,
+             review_jobs.upsert_review_answers]
+    got = {}
+    for load in loads:
+        path = str(tmp_path / load.__name__)
+        load(spark, root, rejected=path)
+        got |= {(r["source"], r["reason"]): r["count"] for r in spark.read.parquet(path).groupBy("source", "reason").count().collect()}
+    assert got == want

@@ -24,6 +24,9 @@ CASES = [
     ("reviewer_disagreement", review_jobs.reviewer_disagreement, review_sql.REVIEWER_DISAGREEMENT_SQL),
     ("review_drift_by_day", review_jobs.review_drift_by_day, review_sql.REVIEW_DRIFT_BY_DAY_SQL),
     ("review_kappa", review_jobs.review_kappa, review_sql.REVIEW_KAPPA_SQL),
+    ("review_coverage_by_batch", review_jobs.review_coverage_by_batch, review_sql.REVIEW_COVERAGE_BY_BATCH_SQL),
+    ("paired_model_comparison", review_jobs.paired_model_comparison, review_sql.PAIRED_MODEL_COMPARISON_SQL),
+    ("calibrate_thresholds", review_jobs.calibrate_thresholds, review_sql.CALIBRATE_THRESHOLDS_SQL),
 ]
 
 
