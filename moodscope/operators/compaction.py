@@ -16,10 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodscope.sources.fs import exists, list_dirs
-from moodscope.sources.scored_log import LOG_COLUMNS, parse_scored_lines
-
-LINE_ID = ["part_file", "line_no"]
-
+from moodscope.sources.scored_log import LOG_COLUMNS, MERGED_LOG_SCHEMA, parse_scored_lines
 
 def committed_batches(spark: SparkSession, table: str) -> list[str]:
     """Paths of the batches of ``table`` whose write job committed."""
@@ -34,10 +31,10 @@ def _read_batches(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def read_compacted(spark: SparkSession, table: str) -> DataFrame:
-    """The compacted rows: sink, part_file, line_no, scored_at, text, prediction."""
+    """The compacted rows (none before the first batch): sink, part_file, line_no, scored_at, text, prediction."""
     df = _read_batches(spark, table)
     if df is None:
-        raise FileNotFoundError(f"no committed batch in {table}")
+        return spark.createDataFrame([], MERGED_LOG_SCHEMA)
     return df.where(~F.col("_manifest")).select(*LOG_COLUMNS)
 
 
@@ -47,32 +44,28 @@ def compact_new_parts(spark: SparkSession, lines: DataFrame, table: str) -> int:
     ``lines`` holds raw log lines (sink, part_file, line_no, line). Files
     already in the manifest are skipped with an anti join on part_file
     (the manifest is one row per file, far smaller than the lines).
-    Malformed lines are left out; repeated (part_file, line_no) rows are
-    kept once.
+    Malformed lines are left out. Lines go straight from the parser to the
+    table; their ids are unique in the log, so nothing is shuffled but file names.
     """
     done = _read_batches(spark, table)
     offered = lines.select("sink", "part_file", "line_no", "line")
     if done is not None:
         loaded = done.where(F.col("_manifest")).select("part_file")
         offered = offered.join(loaded, "part_file", "left_anti")
-    offered = offered.dropDuplicates(LINE_ID).persist()
-    try:
-        files = offered.select("sink", "part_file").distinct()
-        n_files = files.count()
-        if n_files == 0:
-            return 0
-        rows, _ = parse_scored_lines(offered)
-        manifest = files.select(
-            "sink", "part_file",
-            F.lit(None).cast("long").alias("line_no"),
-            F.lit(None).cast("timestamp").alias("scored_at"),
-            F.lit(None).cast("string").alias("text"),
-            F.lit(None).cast("double").alias("prediction"),
-        )
-        batch = rows.select(*LOG_COLUMNS).withColumn("_manifest", F.lit(False)).unionByName(
-            manifest.withColumn("_manifest", F.lit(True))
-        )
-        batch.write.mode("errorifexists").parquet(f"{table}/batches/batch-{uuid.uuid4().hex}")
-        return n_files
-    finally:
-        offered.unpersist()
+    files = offered.select("sink", "part_file").distinct()
+    n_files = files.count()
+    if n_files == 0:
+        return 0
+    rows, _ = parse_scored_lines(offered)
+    manifest = files.select(
+        "sink", "part_file",
+        F.lit(None).cast("long").alias("line_no"),
+        F.lit(None).cast("timestamp").alias("scored_at"),
+        F.lit(None).cast("string").alias("text"),
+        F.lit(None).cast("double").alias("prediction"),
+    )
+    batch = rows.select(*LOG_COLUMNS).withColumn("_manifest", F.lit(False)).unionByName(
+        manifest.withColumn("_manifest", F.lit(True))
+    )
+    batch.write.mode("errorifexists").parquet(f"{table}/batches/batch-{uuid.uuid4().hex}")
+    return n_files

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # Items the frequent-items sketch tracks. Its count error is at most about
 # 3.5 / HEAVY_HITTER_SLOTS of all tokens (about 0.0002 T here).
 HEAVY_HITTER_SLOTS = 16_384
+SKETCH_GROUPS = 500
 
 
 def heavy_hitters(words: DataFrame, word: str = "word", min_share: float = 0.01,
@@ -27,10 +28,12 @@ def heavy_hitters(words: DataFrame, word: str = "word", min_share: float = 0.01,
     """
     max_items = int(1.0 / max(min_share - slack, 1e-9)) + 1
     k = min(slots, max(max_items * 2, 10))
-    summary = words.agg(
-        F.expr(f"approx_top_k(`{word}`, {k}, {slots})").alias("_top"),
-        F.count(F.col(word)).alias("_total"),
-    )
+    # Tasks merge their sketches in groups, so no single task receives one from each of them.
+    grouped = words.withColumn("_group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("_group").agg(
+        F.expr(f"approx_top_k_accumulate(`{word}`, {slots})").alias("_sketch"), F.count(F.col(word)).alias("_n"))
+    summary = grouped.agg(
+        F.expr(f"approx_top_k_combine(_sketch, {slots})").alias("_sketch"), F.sum("_n").alias("_total"),
+    ).select(F.expr(f"approx_top_k_estimate(_sketch, {k})").alias("_top"), "_total")
     items = summary.select("_total", F.explode("_top").alias("_it"))
     threshold = (min_share - slack / 2.0) * F.col("_total")
     return items.select(

@@ -13,7 +13,7 @@ from moodscope.operators.ranking import global_row_number
 from moodscope.operators.split import keyed_split
 from moodscope.operators.validate import VALID_LABELS
 from moodscope.plans.rejects import keep_rejects, rejected_posts, rejected_sentences
-from moodscope.sources.labelled import labelled_posts, labelled_sentences
+from moodscope.sources.labelled import labelled_posts, labelled_sentences, read_header_csv, read_review_corpora
 from moodscope.sources.tables import load_table
 from moodscope.sources.vocab import stop_word_list
 
@@ -49,21 +49,27 @@ def valid_sentences(spark: SparkSession, root: str) -> DataFrame:
     return good.select("corpus", "line_no", "text", "label")
 
 
-def load_labelled_sentences(spark: SparkSession, root: str, rejected: str | None = None) -> DataFrame:
+def load_labelled_sentences(spark: SparkSession, root: str, rejected: str | None = None,
+                            files: str | None = None) -> DataFrame:
     """The review corpora as typed training rows.
 
+    Reads the table ``review_sentences``, or the tab-separated files below ``files``.
     Rows with a bad label or null text are kept in the folder ``rejected``.
     """
-    keep_rejects(rejected_sentences(load_table(spark, root, "review_sentences")), rejected)
-    return valid_sentences(spark, root)
+    sentences = read_review_corpora(spark, files) if files else load_table(spark, root, "review_sentences")
+    keep_rejects(rejected_sentences(sentences), rejected)
+    good, _ = labelled_sentences(sentences)
+    return good.select("corpus", "line_no", "text", "label")
 
 
-def load_tweet_training_csv(spark: SparkSession, root: str, rejected: str | None = None) -> DataFrame:
+def load_tweet_training_csv(spark: SparkSession, root: str, rejected: str | None = None,
+                            files: str | None = None) -> DataFrame:
     """The labelled posts normalised to ``item_id, text, label`` and validated.
 
+    Reads the table ``tweet_labels``, or the header CSV at ``files``.
     Rows with a bad label or null text are kept in the folder ``rejected``.
     """
-    posts = load_table(spark, root, "tweet_labels")
+    posts = read_header_csv(spark, files) if files else load_table(spark, root, "tweet_labels")
     keep_rejects(rejected_posts(posts), rejected)
     good, _ = labelled_posts(posts)
     return good

@@ -16,7 +16,7 @@ from moodscope.functions.timeutil import floor_minutes, millis_between, utc_hour
 from moodscope.operators.reviews import attach_answers, latest_answers, valid_answers
 from moodscope.operators.words import count_words, top_k, with_shares
 from moodscope.plans.rejects import keep_rejects, rejected_lines
-from moodscope.sources.scored_log import LOG_COLUMNS, parse_scored_lines
+from moodscope.sources.scored_log import LOG_COLUMNS, parse_scored_lines, read_log_lines
 from moodscope.sources.tables import load_table, scratch_path
 from moodscope.sources.vocab import stop_word_list
 from moodscope.sources.word_count_files import read_word_count_lines, write_word_count_lines
@@ -39,13 +39,16 @@ def attached_log(spark: SparkSession, root: str) -> DataFrame:
     return attach_answers(parsed_log(spark, root), latest_answers(answers))
 
 
-def parse_scored_log(spark: SparkSession, root: str, rejected: str | None = None) -> DataFrame:
+def parse_scored_log(spark: SparkSession, root: str, rejected: str | None = None, files: str | None = None) -> DataFrame:
     """Typed rows of every well-formed log line, keyed by (part_file, line_no).
 
-    Malformed and empty lines are kept in the folder ``rejected``.
+    Reads the table ``scored_lines``, or all part files below ``files``. Malformed and
+    empty lines are kept in the folder ``rejected``.
     """
-    keep_rejects(rejected_lines(load_table(spark, root, "scored_lines")), rejected)
-    return parsed_log(spark, root)
+    lines = read_log_lines(spark, files) if files else load_table(spark, root, "scored_lines")
+    keep_rejects(rejected_lines(lines), rejected)
+    good, _ = parse_scored_lines(lines)
+    return good
 
 
 def log_rows_per_model(spark: SparkSession, root: str) -> DataFrame:
@@ -94,10 +97,18 @@ def hourly_positive_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview_first_predictions(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
-    """The first ``n`` logged predictions of each sink in time order."""
+    """The first ``n`` logged predictions of each sink in time order.
+
+    Batches are counted first, so only the rows of the batches that hold a sink's
+    first ``n`` meet in one task.
+    """
+    log = parsed_log(spark, root)
+    before = Window.partitionBy("sink").orderBy("scored_at").rowsBetween(Window.unboundedPreceding, -1)
+    early = log.groupBy("sink", "scored_at").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).where(F.col("_before") < n)
     w = Window.partitionBy("sink").orderBy("scored_at", "part_file", "line_no")
     return (
-        parsed_log(spark, root)
+        log.join(early.select("sink", "scored_at"), ["sink", "scored_at"], "left_semi")
         .withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") <= n)
         .select(*LOG_COLUMNS)

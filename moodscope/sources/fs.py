@@ -24,6 +24,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
+def url_path(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, without scheme and host, encoded as in file addresses."""
+    fs, jpath = _fs_and_path(spark, path)
+    return fs.makeQualified(jpath).toUri().getRawPath().rstrip("/")
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the sub-folders of ``path`` (empty when it is missing)."""
     fs, jpath = _fs_and_path(spark, path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodscope.operators.validate import is_valid_label, quarantine
+from moodscope.sources.scored_log import read_numbered_lines
 
 TSV_SCHEMA = T.StructType([T.StructField("text", T.StringType()), T.StructField("sentiment", T.StringType())])
 
@@ -26,6 +27,17 @@ def read_labelled_tsv(spark: SparkSession, paths: Sequence[str] | str) -> DataFr
     return spark.read.schema(TSV_SCHEMA).options(**TSV_OPTIONS).csv(paths)
 
 
+def read_review_corpora(spark: SparkSession, root: str) -> DataFrame:
+    """Every ``<corpus>.tsv`` below ``root`` as ``corpus, line_no, text, sentiment``.
+
+    Quotes have no meaning. A line without a tab has a null sentiment.
+    """
+    parts = F.split("line", "\t")
+    return read_numbered_lines(spark, root, "*.tsv").select(
+        F.regexp_extract("file", r"([^/]*)\.tsv$", 1).alias("corpus"), "line_no", F.get(parts, F.lit(0)).alias("text"),
+        F.get(parts, F.lit(1)).alias("sentiment"))
+
+
 def union_corpora(*corpora: DataFrame) -> DataFrame:
     """UNION ALL of corpora by column name; duplicates stay."""
     out = corpora[0]

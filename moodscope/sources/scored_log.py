@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from moodscope.functions.csvline import LOG_TIME_FORMAT, parse_log_line
 from moodscope.operators.validate import first_failure, quarantine
+from moodscope.sources.fs import url_path
 from moodscope.sources.tables import scratch_path
 
 # One option set for the log writer and reader, so what one writes the
@@ -80,52 +81,37 @@ def tag_lines(lines: DataFrame) -> DataFrame:
     return lines.select("part_file", "line_no", first_failure(checks).alias("reason"))
 
 
+def read_numbered_lines(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """``file, line_no, line`` of every file below ``root`` whose name matches ``pattern``.
+
+    ``file`` is the path below ``root``. Line numbers are exact however large a
+    file is. The lines are written once, in the order of the scan, beside a running
+    number; a line's place in its split is the distance to the split's smallest
+    number, and each split adds the line count of the file's earlier splits. The
+    text itself is never shuffled to be numbered.
+    """
+    out_path = scratch_path(spark, "lines")
+    spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).text(root).select(
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("line"),
+    ).write.parquet(out_path)
+    lines = spark.read.schema("_path string, _block long, _seq long, line string").parquet(out_path)
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("_path", "_block").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")).select(
+        "_path", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    below = F.substring(F.regexp_replace("_path", r"^\w+:(//[^/]*)?", ""), len(url_path(spark, root)) + 2, 1 << 30)
+    return lines.join(splits, ["_path", "_block"]).select(
+        F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file"),
+        (F.col("_seq") + F.col("_shift")).alias("line_no"), "line")
+
+
 def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every ``*.csv`` part file below ``root``, with its id.
-
-    Line numbers are exact however large a file is: lines are numbered in
-    file order inside each file split (splits are bounded by
-    ``spark.sql.files.maxPartitionBytes``), and each split adds the line
-    count of the file's earlier splits (a prefix sum over one row per
-    split). ``sink`` is the first folder below ``root`` and ``part_file``
-    the path below ``root``.
+    """Every line of every ``*.csv`` part file below ``root``: sink, part_file, line_no, line.
+
+    ``sink`` is the first folder below ``root`` and ``part_file`` the path below ``root``.
     """
-    root = root.rstrip("/")
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .text(root)
-        .select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.col("value").alias("line"),
-            F.monotonically_increasing_id().alias("_seq"),
-        )
-    )
-    in_split = Window.partitionBy("_path", "_block").orderBy("_seq")
-    numbered = lines.withColumn("_local", F.row_number().over(in_split)).persist()
-    try:
-        per_split = numbered.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
-        earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = per_split.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-        # Materialised before the cache is released: ids come from the scan order.
-        out_path = scratch_path(spark, "log_lines")
-        last = root.split("/")[-1]
-        marker = f"/{last}/"
-        rel = F.substring("_path", F.instr("_path", marker) + len(marker), 1 << 30)
-        (
-            numbered.join(offsets, ["_path", "_block"])
-            .select(
-                F.split(rel, "/").getItem(0).alias("sink"),
-                rel.alias("part_file"),
-                (F.col("_offset") + F.col("_local")).cast("long").alias("line_no"),
-                "line",
-            )
-            .write.parquet(out_path)
-        )
-    finally:
-        numbered.unpersist()
-    return spark.read.parquet(out_path)
+    return read_numbered_lines(spark, root, "*.csv").select(
+        F.split("file", "/")[0].alias("sink"), F.col("file").alias("part_file"), "line_no", "line")
 
 
 def export_csv(df: DataFrame, path: str, n_files: int = 1, mode: str = "errorifexists",

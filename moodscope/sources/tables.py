@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodscope.sources.fs import is_dir
 
+BATCH_BYTES = 64 << 30
+
 # Columns each input table is read with. Selecting them up front keeps the
 # parquet scan pruned to what the jobs use, whatever else the files hold.
 TABLE_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -43,12 +45,15 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     The table may be a folder of part files (new files are picked up as
     they arrive) or a single file; a single file is read through a glob
     filter on its folder because a file stream source needs a directory.
+    A micro-batch takes in ``max_files`` files, or about ``BATCH_BYTES`` by default.
     """
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if is_dir(spark, path):
         df = reader.parquet(path)
     else:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodscope.operators.validate import quarantine
+from moodscope.sources.fs import list_dirs
 
 # A saved line: "(", decimal digits, ",", the word (any text), ")".
 WORD_COUNT_LINE = r"^\((\d+),(.*)\)$"
@@ -33,11 +34,10 @@ def write_word_count_lines(top: DataFrame, base: str) -> None:
 
 def read_word_count_lines(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """Parse every part file below ``base``: (``sink, word, n``, rejected lines)."""
-    raw = (
-        spark.read.option("recursiveFileLookup", "false")
-        .text(base)
-        .select(F.col("sink").cast("string").alias("sink"), F.col("value").alias("line"))
-    )
+    if list_dirs(spark, base):
+        raw = spark.read.schema("value string, sink string").text(base).select("sink", F.col("value").alias("line"))
+    else:
+        raw = spark.createDataFrame([], "sink string, line string")
     ok = F.col("line").rlike(WORD_COUNT_LINE)
     good, bad = quarantine(raw, [("not_a_count_line", ok)])
     good = good.select(

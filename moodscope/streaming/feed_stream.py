@@ -19,16 +19,18 @@ Output contracts:
 
 from __future__ import annotations
 
+import threading
+import uuid
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from moodscope.functions.text import word_tokens
-from moodscope.functions.timeutil import utc_date
+from moodscope.functions.timeutil import millis_between, utc_date
 from moodscope.models.pipelines import fixed_weight_pipeline, load_model, save_model
 from moodscope.operators.linear import load_linear_models
 from moodscope.operators.words import top_k
@@ -134,6 +136,7 @@ def start_feed_scoring(
     trigger: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
     echo: int | None = None,
+    name: str | None = None,
 ) -> StreamingQuery:
     """Start scoring ``feed`` with a loaded ``model``; returns the running query.
 
@@ -151,6 +154,8 @@ def start_feed_scoring(
         scored.writeStream.foreachBatch(_batch_writer(log_dir, result_dir, echo))
         .option("checkpointLocation", checkpoint)
     )
+    if name:
+        writer = writer.queryName(name)
     return _trigger(writer, trigger, available_now).start()
 
 
@@ -190,6 +195,57 @@ def echo_scored_stream(spark: SparkSession, root: str, base: str | None = None,
     )
 
 
+class BatchFigures(StreamingQueryListener):
+    """Collects the progress records of the stream named ``name``: one short row per micro-batch."""
+
+    def __init__(self, name: str):
+        self.name, self.rows, self.ended = name, [], threading.Event()
+        self.run_id = None
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.name:
+            self.run_id = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        taken = p.observedMetrics.get("taken_in")
+        if p.name == self.name and taken is not None and taken["n_rows"]:
+            self.rows.append((p.batchId, p.timestamp, taken["n_rows"], p.durationMs["triggerExecution"], taken["newest"]))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self.run_id:
+            self.ended.set()
+
+
+def stream_batch_latency(spark: SparkSession, root: str, base: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Per micro-batch of the scoring stream: its rows, processing time and delay behind the newest arrival.
+
+    The figures come from the stream's progress records, caught as they are
+    published, because a query remembers only its latest ones.
+    """
+    base = base or scratch_path(spark, "feed_latency")
+    model = load_model(save_fixed_model(spark, root, "svc", f"{base}/model"))
+    feed = stream_table(spark, root, "tweet_feed", max_files=max_files).observe(
+        "taken_in", F.count(F.lit(1)).alias("n_rows"), F.max(F.unix_micros("received_at")).alias("newest"))
+    figures = BatchFigures(f"latency-{uuid.uuid4().hex}")
+    spark.streams.addListener(figures)
+    try:
+        start_feed_scoring(spark, feed, model, f"{base}/log", f"{base}/result", f"{base}/checkpoint",
+                           available_now=True, name=figures.name).awaitTermination()
+        if not figures.ended.wait(600):
+            raise TimeoutError("the stream's progress records did not arrive")
+    finally:
+        spark.streams.removeListener(figures)
+    rows = spark.createDataFrame(figures.rows, "batch_id long, started string, n_rows long, duration_ms long, newest long")
+    started = F.to_timestamp("started")
+    return rows.select(
+        "batch_id", started.alias("started_at"), "n_rows", "duration_ms", F.timestamp_micros("newest").alias("newest_received_at"),
+        (millis_between(started, F.timestamp_micros("newest")) + F.col("duration_ms")).alias("delay_ms"))
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows written by ``foreachBatch`` below ``path`` (empty if none yet)."""
     from moodscope.sources.fs import exists
@@ -331,6 +387,7 @@ def daily_top_feed_words_stream(spark: SparkSession, root: str, base: str | None
 JOBS = (
     "score_feed_stream",
     "echo_scored_stream",
+    "stream_batch_latency",
     "dedupe_feed_stream",
     "feed_sentiment_per_window",
     "daily_top_feed_words_stream",

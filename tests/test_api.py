@@ -84,7 +84,7 @@ def test_job_registry_is_complete():
     from moodscope.jobs import all_jobs
 
     jobs = all_jobs()
-    assert len(jobs) == 70 and all(callable(f) for f in jobs.values())
+    assert len(jobs) == 71 and all(callable(f) for f in jobs.values())
 
 
 def test_time_buckets_ignore_the_session_time_zone(spark):
@@ -151,7 +151,7 @@ def test_term_frequencies_match_a_brute_force_count(spark):
 def test_log_lines_are_numbered_exactly_across_file_splits(spark, tmp_path):
     from moodscope.sources.scored_log import read_log_lines
 
-    root = tmp_path / "log"
+    root = tmp_path / "log" / "a b+c" / "log"  # the root's own name occurs above it
     (root / "output_a").mkdir(parents=True)
     # Lines made up for the test, including empty ones.
     lines = [f"2026-03-05T14:20:00.161Z,line {i} {'x' * (i % 37)},1.0" if i % 11 else "" for i in range(1, 400)]

@@ -55,3 +55,29 @@ def test_every_load_keeps_its_rejects(spark, tmp_path):
         load(spark, root, rejected=path)
         got |= {(r["source"], r["reason"]): r["count"] for r in spark.read.parquet(path).groupBy("source", "reason").count().collect()}
     assert got == want
+
+
+def test_loads_read_raw_files(spark, tmp_path):
+    from moodscope.plans import log_jobs
+
+    # Reviews, posts and log lines made up for the test.
+    (tmp_path / "shop.tsv").write_text('"never closed\t1\nfine\t 1\nbad \t0\n')
+    got = corpus_jobs.load_labelled_sentences(spark, "", files=str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in got) == [("shop", 1, '"never closed', 1), ("shop", 3, "bad ", 0)]
+    (tmp_path / "posts.csv").write_text('sentiment,item_id,sentiment_text\n1,7,"so, good"\nx,8,no\n')
+    got = corpus_jobs.load_tweet_training_csv(spark, "", files=str(tmp_path / "posts.csv")).collect()
+    assert [tuple(r) for r in got] == [("7", "so, good", 1)]
+    (tmp_path / "log" / "01").mkdir(parents=True)
+    (tmp_path / "log" / "01" / "part-0.csv").write_text("cut\n2026-03-05T14:20:00.161Z,two,1.0\n")
+    got = log_jobs.parse_scored_log(spark, "", files=str(tmp_path / "log")).collect()
+    assert [(r["sink"], r["part_file"], r["line_no"], r["text"]) for r in got] == [("01", "01/part-0.csv", 2, "two")]
+
+
+def test_an_empty_log_gives_no_rows(spark, tmp_path):
+    from moodscope.plans import log_jobs
+
+    for name in ("scored_lines", "stop_words"):
+        table = spark.read.parquet(f"{data_root('sf0.001')}/{name}.parquet")
+        table.limit(0 if name == "scored_lines" else 200).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (log_jobs.top_words_from_log, log_jobs.top_word_shares, log_jobs.incremental_log_compaction):
+        assert job(spark, str(tmp_path)).count() == 0

@@ -134,3 +134,16 @@ def test_rows_that_arrive_late_still_count(spark, tmp_path):
         feed.where(half).coalesce(1).write.mode("append").parquet(str(table))
         got = feed_stream.dedupe_feed_stream(spark, str(tmp_path / "tables"), base=str(tmp_path / "run"))
     assert got.count() == feed.select("msg_id").distinct().count()
+
+
+def test_every_micro_batch_reports_its_latency(spark, tmp_path):
+    src = data_root("sf0.001")
+    staged = str(tmp_path / "tables")
+    _stage_feed(spark, src, staged, 3)
+    for name in ("term_weights", "stop_words"):
+        spark.read.parquet(os.path.join(src, f"{name}.parquet")).write.parquet(f"{staged}/{name}.parquet")
+    got = feed_stream.stream_batch_latency(spark, staged, max_files=1).collect()
+    feed = spark.read.parquet(os.path.join(src, "tweet_feed.parquet")).agg(F.count("*"), F.max("received_at")).first()
+    assert len(got) == 3
+    assert (sum(r["n_rows"] for r in got), max(r["newest_received_at"] for r in got)) == tuple(feed)
+    assert all(r["duration_ms"] >= 0 for r in got)
