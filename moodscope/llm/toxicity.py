@@ -11,6 +11,7 @@ labels.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -127,17 +128,26 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | Non
     measured = known.select(
         array_to_vector(features("text", "part")).alias("features"), F.col("toxic").cast("double").alias("label"), "part"
     ).checkpoint()
-    curve = measured.where(F.col("part") == PARTS - 1)
-    trees = measured.where(F.col("part") < PARTS - 1)
-    if min(trees.select("label").distinct().count(), curve.select("label").distinct().count()) < 2:
-        trees = curve = measured  # too few labels to keep the parts apart
-    if measured.select("label").distinct().count() < 2:
+    classes = {(r["part"], r["label"]) for r in measured.select("part", "label").distinct().collect()}
+    if len({label for _, label in classes}) < 2:
         base = known.agg(F.avg("toxic")).first()[0] or 0.0
         return documents.select("doc_id", F.lit(float(base)).alias("score"))
-    model = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, minInstancesPerNode=10, seed=11).fit(trees)
-    raw = lambda df: model.transform(df).withColumn("raw", vector_to_array("probability")[1])
-    calibration = IsotonicRegression(featuresCol="raw").fit(raw(curve).select("raw", "label"))
-    scored = raw(documents.select("doc_id", array_to_vector(features(F.coalesce("text", F.lit("")), F.lit(-1))).alias("features")))
+    trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, minInstancesPerNode=10, seed=11)
+    # Each part is judged by trees grown on the others, so that few labels still make a
+    # curve; documents without labels get the mean of all judges.
+    judges = {}
+    for part in sorted({part for part, _ in classes}):
+        others = measured.where(F.col("part") != part)
+        judges[part] = trees.fit(others if len({label for other, label in classes if other != part}) == 2 else measured)
+    probability = lambda model, df: model.transform(df).withColumn("p", vector_to_array("probability")[1]).drop(
+        "rawPrediction", "probability", "prediction")
+    unseen = [probability(judge, measured.where(F.col("part") == part)).select(F.col("p").alias("raw"), "label")
+              for part, judge in judges.items()]
+    calibration = IsotonicRegression(featuresCol="raw").fit(reduce(DataFrame.union, unseen))
+    scored = documents.select(
+        "doc_id", array_to_vector(features(F.coalesce("text", F.lit("")), F.lit(-1))).alias("features"), F.lit(0.0).alias("raw"))
+    for judge in judges.values():
+        scored = probability(judge, scored).withColumn("raw", F.col("raw") + F.col("p") / len(judges)).drop("p")
     # The curve has flat steps; a trace of the trees' own output keeps the order within them.
     score = 0.99 * F.col("prediction") + 0.01 * F.col("raw")
     return calibration.transform(scored.select("doc_id", "raw")).select("doc_id", score.alias("score"))
