@@ -81,3 +81,11 @@ def test_an_empty_log_gives_no_rows(spark, tmp_path):
         table.limit(0 if name == "scored_lines" else 200).write.parquet(str(tmp_path / f"{name}.parquet"))
     for job in (log_jobs.top_words_from_log, log_jobs.top_word_shares, log_jobs.incremental_log_compaction):
         assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_models_without_labelled_posts_keep_their_auc_row(spark, tmp_path):
+    for name in ("tweet_labels", "stop_words", "term_weights"):
+        table = spark.read.parquet(f"{data_root('sf0.001')}/{name}.parquet")
+        (table.where("false") if name == "tweet_labels" else table).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = sorted(tuple(r) for r in feed_jobs.margin_auc_on_training_csv(spark, str(tmp_path)).collect())
+    assert got == [("logreg", 0, 0, None), ("svc", 0, 0, None)]
