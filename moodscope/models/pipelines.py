@@ -49,22 +49,31 @@ def fit_vocabulary(train_tokens: DataFrame, col: str, size: int = VOCAB_SIZE) ->
     return [r["term"] for r in collect_bounded(top.select("term"), size)]
 
 
-def fit_tfidf_classifier(
+def _classifier(kind: str, max_iter: int, reg_param: float):
+    shared = dict(maxIter=max_iter, regParam=reg_param, featuresCol="features", labelCol="label")
+    if kind == "svm":
+        return LinearSVC(**shared)
+    if kind == "logistic":
+        return LogisticRegression(threshold=0.5, **shared)
+    raise ValueError(f"unknown classifier {kind!r}")
+
+
+def fit_tfidf_classifiers(
     train: DataFrame,
     stop_words: Sequence[str],
-    classifier: str = "logistic",
+    classifiers: Sequence[tuple[str, float]],
     max_iter: int = 100,
-    reg_param: float = 0.0,
     vocab_size: int = VOCAB_SIZE,
     min_doc_freq: int = MIN_DOC_FREQ,
-) -> PipelineModel:
-    """Fit tokenizer, stop words, counts, IDF and a linear classifier.
+) -> list[PipelineModel]:
+    """Fit tokenizer, stop words, counts and IDF once, then each linear classifier on them.
 
-    ``train`` has ``text`` and an integer ``label`` (0/1). ``classifier``
-    is ``logistic`` (probability threshold 0.5) or ``svm`` (hinge loss,
-    margin threshold 0). Returns the fitted pipeline, which ends with
-    ``predicted_label`` decoded back to the label string.
+    ``train`` has ``text`` and an integer ``label`` (0/1). ``classifiers`` lists
+    kinds with their L2 penalty; a kind is ``logistic`` (probability threshold
+    0.5) or ``svm`` (hinge loss, margin threshold 0). Returns one fitted pipeline
+    for each, which ends with ``predicted_label`` decoded back to the label string.
     """
+    estimators = [_classifier(kind, max_iter, reg_param) for kind, reg_param in classifiers]
     tok = tokenizer_stage(EMPHASIS_TOKEN)
     remover = StopWordsRemover(inputCol="words", outputCol="filtered", stopWords=list(stop_words), caseSensitive=True)
     tokens = remover.transform(tok.transform(train.select("text", F.col("label").cast("double").alias("label"))))
@@ -76,20 +85,31 @@ def fit_tfidf_classifier(
         idf = IDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq).fit(counted)
         features = idf.transform(counted).select("features", "label").persist()
         try:
-            if classifier == "svm":
-                est = LinearSVC(maxIter=max_iter, regParam=reg_param, featuresCol="features", labelCol="label")
-            elif classifier == "logistic":
-                est = LogisticRegression(maxIter=max_iter, regParam=reg_param, featuresCol="features",
-                                         labelCol="label", threshold=0.5)
-            else:
-                raise ValueError(f"unknown classifier {classifier!r}")
-            clf = est.fit(features)
+            fitted = [estimator.fit(features) for estimator in estimators]
         finally:
             features.unpersist()
     finally:
         tokens.unpersist()
     decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=CLASS_LABELS)
-    return PipelineModel(stages=[tok, remover, cv, idf, clf, decode])
+    return [PipelineModel(stages=[tok, remover, cv, idf, clf, decode]) for clf in fitted]
+
+
+def fit_tfidf_classifier(
+    train: DataFrame, stop_words: Sequence[str], classifier: str = "logistic", reg_param: float = 0.0, **options
+) -> PipelineModel:
+    """One model of ``fit_tfidf_classifiers``, which takes the same ``options``."""
+    return fit_tfidf_classifiers(train, stop_words, [(classifier, reg_param)], **options)[0]
+
+
+def linear_terms(model: PipelineModel) -> list[tuple[str | None, float]]:
+    """``(term, weight)`` of every vocabulary term of a TF-IDF classifier, and its bias under ``None``.
+
+    A weight is what one occurrence of the term adds to the margin for label
+    ``1``, its inverse document frequency included. The vocabulary bounds the list.
+    """
+    _, _, counts, idf, classifier, _ = model.stages
+    weights = classifier.coefficients.toArray() * idf.idf.toArray()
+    return [(None, float(classifier.intercept)), *zip(counts.vocabulary, weights.tolist())]
 
 
 def save_model(model: PipelineModel, path: str) -> None:
