@@ -4,8 +4,10 @@ Lines are compared by hash. A telling line (``TELLING_WORDS`` words or more) is
 enough to link a document to the first document that has it, so a line shared by
 many documents gives each of them one link, never all pairs. Linked documents are
 aligned with patience diff: lines that occur once in both are matched in order,
-and the matches grow over equal neighbours. Common blocks with a telling line are
-deleted from the later document, and the first copy always stays.
+and the matches grow over equal neighbours. Telling lines that this leaves out, because
+they are repeated or stand in another order, are matched with any early copy. Common
+blocks with a telling line are deleted from the later document, and the first copy
+always stays.
 """
 
 from __future__ import annotations
@@ -63,14 +65,31 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 
 
 def repeated_lines(early: list[int], late: list[int], telling: list[bool]) -> list[int]:
-    """Positions in ``late`` of the aligned common blocks that hold a telling line."""
-    found, block = [], []
+    """Positions in ``late`` of common blocks that hold a telling line.
+
+    No telling line of ``late`` that ``early`` has is left out, however often and in
+    whatever order the two have it.
+    """
+    found, block = set(), []
     for i, j in [*align(early, late), (-1, -1)]:
         if block and (i, j) != (block[-1][0] + 1, block[-1][1] + 1):
-            found += [at for _, at in block] if any(telling[at] for _, at in block) else []
+            if any(telling[at] for _, at in block):
+                found.update(at for _, at in block)
             block = []
         block.append((i, j))
-    return found
+    places: dict[int, list[int]] = {}
+    for i, line in enumerate(early):
+        places.setdefault(line, []).append(i)
+    for j, line in enumerate(late):
+        if not telling[j] or j in found:
+            continue
+        for step in (1, -1):  # grow over the neighbours that any of the early copies has too
+            at, copies = j, places.get(line, [])
+            while copies:
+                found.add(at)
+                at += step
+                copies = [i + step for i in copies if 0 <= i + step < len(early) and 0 <= at < len(late) and early[i + step] == late[at]]
+    return sorted(found)
 
 
 def drop_repeated_lines(documents: DataFrame, telling_words: int = TELLING_WORDS) -> DataFrame:

@@ -140,6 +140,14 @@ def test_repeated_passages_go_from_the_later_document(spark, docs, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_repeated_and_moved_lines_go_too():
+    long = [True] * 9
+    assert line_dedup.repeated_lines([1, 2, 3], [7, 2, 8, 2, 9], long) == [1, 3]
+    assert line_dedup.repeated_lines([7, 2, 8, 2, 9], [1, 2, 3], long) == [1]
+    assert line_dedup.repeated_lines([1, 2, 3, 4, 5, 6], [4, 5, 6, 0, 1, 2, 3], long) == [0, 1, 2, 4, 5, 6]
+    assert line_dedup.repeated_lines([1, 2, 0, 1, 3], [8, 1, 3, 9, 3], [False, True, False, False, False]) == [1, 2]
+
+
 def test_languages_use_all_evidence(spark, docs, empty):
     said = {"en": "the house and the garden are there with them", "de": "das haus und der garten sind dort mit ihnen"}
     model = language_id.TrigramModel(list(said.items()) * 5)
