@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from moodscope.llm import decontamination, language_id, sharding, simhash_dedup, source_mixing
 from moodscope.llm.lookups import small_or_shuffled
+from moodscope.operators.ranking import global_row_number
 from moodscope.sources.tables import scratch_path, table_path
 
 
@@ -72,9 +73,20 @@ def order_by_source_mix(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Add each document's ``shard`` and its place in it, ``slot``."""
-    placed = with_decision(docs.drop("shard", "slot"), sharding.balanced_shards(keyed(docs)))
-    return placed.select("row.*", "decision.shard", "decision.slot")
+    """Add each document's ``shard`` and its place in it, ``slot``.
+
+    Slots follow the order in which ``docs`` was written, so ``docs`` must be a Parquet
+    table as Spark reads it. Its part files are numbered in the order of their rows.
+    """
+    file = F.col("_metadata.file_name")
+    part = F.regexp_extract(file, r"part-(\d+)", 1).try_cast("long")
+    written = docs.select(row_key(docs).alias("doc_id"), F.struct(
+        part.alias("part"), file.alias("file"), F.col("_metadata.row_index").alias("row")).alias("at")).groupBy("doc_id").agg(F.min("at").alias("at"))
+    shards = sharding.balanced_shards(keyed(docs)).select("doc_id", "shard").dropDuplicates(["doc_id"])
+    numbered = global_row_number(shards.join(written, "doc_id"), [F.col("shard"), F.col("at")], "place")
+    starts = numbered.groupBy("shard").agg(F.min("place").alias("start"))  # one row per shard
+    decisions = numbered.join(F.broadcast(starts), "shard").select("doc_id", "shard", (F.col("place") - F.col("start")).alias("slot"))
+    return with_decision(docs.drop("shard", "slot"), decisions).select("row.*", "decision.shard", "decision.slot")
 
 
 STAGES = [

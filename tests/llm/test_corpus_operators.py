@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+import corpus_pipeline
 from moodscope.llm import (
     decontamination, language_id, line_dedup, order_minhash, secret_scan, sharding, simhash_dedup, source_mixing,
     token_counts, toxicity,
@@ -119,6 +120,15 @@ def test_shards_are_even_and_keep_copies_together(spark, empty):
     assert sharding.balanced_shards(empty).count() == 0
 
 
+def test_slots_follow_the_written_order(spark, tmp_path):
+    rows = spark.range(600).selectExpr("id AS doc_id", "concat('text ', id) AS text", "'s' AS source", "hash(id) AS rank")
+    rows.repartitionByRange(7, "rank").sortWithinPartitions("rank").write.parquet(f"{tmp_path}/mixed")
+    got = corpus_pipeline.deal_into_shards(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").toPandas()
+    assert len(got) == 600 and got.shard.nunique() == 16
+    for _, shard in got.sort_values("slot").groupby("shard"):
+        assert shard["slot"].tolist() == list(range(len(shard))) and shard["rank"].is_monotonic_increasing
+
+
 def test_mix_stays_within_a_block_of_its_weights(spark, docs, empty):
     parts = spark.createDataFrame([("a", 61), ("b", 30), ("c", 8), ("d", 1)], "source string, parts int")
     placed = dict.fromkeys("abcd", 0)
