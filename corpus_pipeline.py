@@ -62,7 +62,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that repeat a passage of the benchmark."""
-    found = decontamination.contamination(docs, spark.read.parquet(table_path(root, "benchmark")))
+    found = decontamination.contamination(docs, spark.read.parquet(table_path(root, "benchmark")), near=0)
     return without(docs, found.where("n_hit > 0").select(F.col("text_id").alias("key")))
 
 

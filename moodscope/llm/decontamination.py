@@ -17,6 +17,7 @@ from moodscope.llm.lookups import small_or_shuffled
 from moodscope.sources.tables import load_table, shared_dir, table_path
 
 WINDOW = 10
+NEAR = 1  # words by which the distance of two rare terms may differ from the benchmark's
 # ASCII characters other than letters and digits separate words; all non-ASCII ones belong to words.
 SEPARATORS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -44,20 +45,20 @@ def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
 def rarest_terms(texts: DataFrame, windows: DataFrame) -> DataFrame:
     """``window_id, terms, term_1, offset_1, term_2, offset_2`` for each distinct window.
 
-    The terms are the two that occur least often in ``texts(words)``; the last
-    term of a tie wins. A window of one word has the same term twice.
+    The terms are the two that occur least often in ``texts(words)``, but do occur;
+    the last term of a tie wins. A window of one word has the same term twice. Longer
+    windows with fewer than two such words are left out, as nothing can be near them.
     """
     distinct = windows.select("window_id", "terms").dropDuplicates(["window_id"])
     vocabulary = small_or_shuffled(distinct.select(F.explode("terms").alias("word")).select(F.xxhash64("word").alias("term")).distinct())
     # The outer form keeps Spark from testing, and so computing, the words twice.
     found = texts.select(F.explode_outer("words").alias("word")).select(F.xxhash64("word").alias("term")).join(
         vocabulary, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n"))
-    ranked = distinct.select("window_id", F.posexplode("terms").alias("offset", "word")).withColumn("term", F.xxhash64("word")).join(
-        found, "term", "left").groupBy("window_id").agg(
-        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), (-F.col("offset")).alias("back"), "term"))).alias("by_count"))
+    ranked = distinct.select("window_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "word")).withColumn(
+        "term", F.xxhash64("word")).join(found, "term").groupBy("window_id", "length").agg(
+        F.sort_array(F.collect_list(F.struct("n", (-F.col("offset")).alias("back"), "term"))).alias("by_count"))
     first, second = F.col("by_count")[0], F.coalesce(F.get("by_count", F.lit(1)), F.col("by_count")[0])
-    # A window with a term that the texts lack cannot occur in them.
-    return ranked.where(first["n"] > 0).select(
+    return ranked.where("length = 1 OR size(by_count) > 1").select(
         "window_id", first["term"].alias("term_1"), (-first["back"]).alias("offset_1"),
         second["term"].alias("term_2"), (-second["back"]).alias("offset_2"),
     ).join(distinct, "window_id")
@@ -78,31 +79,42 @@ def positional_index(texts: DataFrame, terms: DataFrame, window: int = WINDOW) -
 
 
 def find_windows(index: DataFrame, queries: DataFrame, window: int = WINDOW, near: int = 0) -> DataFrame:
-    """``text_id, window_id, start, length, exact`` for the places where windows occur.
+    """``text_id, window_id, start, length, exact, share`` for the places where windows occur.
 
     Exact phrases always count. With ``near`` above 0, so do places where the two
     rarest terms stand up to ``near`` words closer or farther apart than in the
-    window; ``exact`` is false for these.
+    window; ``exact`` is false for these. ``share`` tells how many of the window's
+    different words stand at the place, or up to ``near`` words beside it. The index
+    must be made for windows of ``window + near`` words.
     """
     queries = small_or_shuffled(queries)
-    first = index.join(queries.withColumnRenamed("term_1", "term"), "term").select(
+    # Both terms of a match stand in the words around either, so postings without the other term can go before the shuffle.
+    beside = lambda offset: F.array_contains("around", F.get("terms", F.col(offset)))
+    first = index.join(queries.withColumnRenamed("term_1", "term"), "term").where(beside("offset_2")).select(
         "text_id", "window_id", (F.col("at") - F.col("offset_1")).alias("start"), "at", "offset_1", "around", "terms")
-    second = index.join(queries.select("window_id", F.col("term_2").alias("term"), "offset_2"), "term").select(
+    second = index.join(queries.select("window_id", F.col("term_2").alias("term"), "offset_1", "offset_2", "terms"), "term").where(beside("offset_1")).select(
         "text_id", "window_id", (F.col("at") - F.col("offset_2")).alias("start"))
     if near:
-        second = second.select("text_id", "window_id", F.explode(F.sequence(F.col("start") - near, F.col("start") + near)).alias("start")).distinct()
-    begin = F.least("at", F.lit(window - 1)) - F.col("offset_1")  # of the window within around
+        second = second.select("text_id", "window_id", F.explode(F.sequence(F.col("start") - near, F.col("start") + near)).alias("start"))
+    begin = F.least("at", F.lit(window + near - 1)) - F.col("offset_1")  # of the window within around
     exact = (begin >= 0) & (F.slice("around", F.greatest(begin, F.lit(0)) + 1, F.size("terms")) == F.col("terms"))
+    from_word = F.greatest(begin - near, F.lit(0))
+    there = F.slice("around", from_word + 1, F.greatest(begin + F.size("terms") + near - from_word, F.lit(0)))
+    share = F.size(F.array_intersect("terms", there)) / F.size(F.array_distinct("terms"))
     both = first.join(second, ["text_id", "window_id", "start"], "left_semi").select(
-        "text_id", "window_id", "start", F.size("terms").alias("length"), exact.alias("exact"))
+        "text_id", "window_id", "start", F.size("terms").alias("length"), exact.alias("exact"), share.alias("share"))
     return both if near else both.where("exact")
 
 
-def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id, text_id, n_words, n_hit, items`` of every row of ``documents``.
+def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW, near: int = NEAR) -> DataFrame:
+    """``doc_id, text_id, n_words, n_hit, items, n_near, near_items, near_share`` of every row of ``documents``.
 
     ``n_hit`` counts the words that lie inside an occurrence of any window of
-    ``items(item_id, text)``, and ``items`` lists the ids of the items whose windows occur. Null
+    ``items(item_id, text)``, and ``items`` lists the ids of the items whose windows occur.
+    ``n_near`` counts the places where a window's two rarest terms stand about as far apart as
+    in the window, but the words differ; ``near_items`` lists their items, and ``near_share`` is the
+    largest share of a window's words at such a place (0 without one), near 1 for a copy with a
+    word added, removed or replaced. Null
     and empty texts have no words, items without words match nothing, and a null
     ``item_id`` is not listed. Repeated rows each get the same result. ``text_id`` is a
     hash of the row's id and text.
@@ -113,23 +125,28 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW)
     windows = item_windows(items, window).checkpoint()
     queries = rarest_terms(texts, windows).checkpoint()
     terms = queries.select(F.col("term_1").alias("term")).union(queries.select("term_2")).distinct()
-    places = find_windows(positional_index(texts, terms, window), queries, window).distinct().checkpoint()
+    places = find_windows(positional_index(texts, terms, window + near), queries, window, near).distinct().checkpoint()
     inside = F.array_distinct(F.flatten(F.transform(
-        F.collect_set(F.struct("start", "length")), lambda p: F.sequence(p["start"], p["start"] + p["length"] - 1))))
-    hits = places.groupBy("text_id").agg(F.size(inside).cast("long").alias("n_hit"))
+        F.collect_set(F.when(F.col("exact"), F.struct("start", "length"))), lambda p: F.sequence(p["start"], p["start"] + p["length"] - 1))))
+    hits = places.groupBy("text_id").agg(
+        F.size(inside).cast("long").alias("n_hit"), F.count_if(~F.col("exact")).alias("n_near"),
+        F.max(F.when(~F.col("exact"), F.col("share"))).alias("near_share"))
     # Few windows are in many documents and few documents have many windows, so this join stays small.
-    named = places.select("text_id", "window_id").distinct().join(small_or_shuffled(windows.select("window_id", "item_id")), "window_id").groupBy(
-        "text_id").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
+    ids = lambda which: F.sort_array(F.collect_set(F.when(which, F.col("item_id").cast("string"))))
+    named = places.select("text_id", "window_id", "exact").distinct().join(small_or_shuffled(windows.select("window_id", "item_id")), "window_id").groupBy(
+        "text_id").agg(ids(F.col("exact")).alias("items"), ids(~F.col("exact")).alias("near_items"))
     counted = documents.select("doc_id", text_id, F.coalesce(F.size(words_of("text")), F.lit(0)).cast("long").alias("n_words"))
     return counted.join(hits.join(named, "text_id", "left"), "text_id", "left").select(
         "doc_id", "text_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.coalesce("n_near", F.lit(0)).alias("n_near"),
+        F.coalesce("near_items", F.array().cast("array<string>")).alias("near_items"), F.coalesce("near_share", F.lit(0.0)).alias("near_share"))
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of every document repeat benchmark passages, and of which items."""
+    """How many words of every document repeat benchmark passages, of which items, and what comes near them."""
     items = spark.read.parquet(table_path(root, "benchmark"))
     found = contamination(load_table(spark, root, "documents"), items)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        "n_near", F.size("near_items").cast("long").alias("n_near_items"), "near_share")

@@ -92,6 +92,18 @@ def test_contamination_matches_brute_force(spark, docs, empty, texts):
     assert decontamination.contamination(empty, items).count() == 0
 
 
+def test_changed_benchmark_passages_are_near(spark):
+    words = "one two three four five six seven eight nine ten".split()
+    texts = [words, [*words[:5], "extra", *words[5:]], [*words[:4], *words[5:]], [*words[:9], "other"], ["one", "other", "text"]]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words)), (2, " ".join([*words[:6], "unseen", *words[7:]]))], "item_id long, text string")
+    got = {r.doc_id: r for r in decontamination.contamination(rows, items).collect()}
+    assert [got[i].n_hit for i in range(5)] == [10, 0, 0, 0, 0] and got[0]["items"] == ["1"]
+    assert got[0].near_items == ["2"] and got[0].near_share == 0.9
+    assert got[1].near_items == ["1", "2"] and got[1].near_share == 1.0
+    assert got[4].n_near == 0 and got[4].near_share == 0.0
+
+
 def test_order_minhash_sees_order(spark, docs, empty):
     half = [f"word{i}" for i in range(400)]
     pair = spark.createDataFrame([(" ".join(half), " ".join(half[200:] + half[:200]))], "a string, b string")
