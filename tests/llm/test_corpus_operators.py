@@ -132,6 +132,13 @@ def test_shards_are_even_and_keep_copies_together(spark, empty):
     assert sharding.balanced_shards(empty).count() == 0
 
 
+def test_large_groups_that_fit_a_shard_stay_whole(spark):
+    rows = spark.range(2000).selectExpr("id AS doc_id", "concat('t', CASE WHEN id < 300 THEN id div 100 WHEN id < 500 THEN 9 ELSE id END) AS text")
+    got = sharding.balanced_shards(rows, 16).join(rows, "doc_id").toPandas()
+    assert (got.groupby("shard").slot.agg(lambda s: sorted(s) == list(range(125)))).all()
+    assert got[got.doc_id < 500].groupby("text").shard.nunique().to_dict() == {"t0": 1, "t1": 1, "t2": 1, "t9": 2}
+
+
 def test_slots_follow_the_written_order(spark, tmp_path):
     rows = spark.range(600).selectExpr("id AS doc_id", "concat('text ', id) AS text", "'s' AS source", "hash(id) AS rank")
     rows.repartitionByRange(7, "rank").sortWithinPartitions("rank").write.parquet(f"{tmp_path}/mixed")
