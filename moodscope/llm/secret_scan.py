@@ -28,11 +28,16 @@ SHORTEST_VALUE = 6
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# name, an optional closing quote or bracket, an assignment sign, and the first part of its value
+# name, an optional closing quote or bracket, an optional type, and an assignment sign
 PAIR = re.compile(
-    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*)["'\])]{0,2}[ \t]*(?::=|=>|=(?!=)|:(?!:))[ \t]*"""
+    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*)["'\])]{0,2}[ \t]*"""
+    r"""(?::[ \t]*[&*]?(?P<type>[A-Za-z_][\w.]*)(?:[ \t]*[|&][ \t]*[A-Za-z_][\w.]*|\[[^\]=\n"']*\]+|<[^=\n"']*>|\?)*+[ \t]*=(?![=>])|:=|=>|=(?!=)|:(?!:))[ \t]*"""
+)
+# A literal may have a prefix (b"...") and escapes; its value is taken as written.
+PART = re.compile(
+    r"""(?:[A-Za-z@$]{1,2}8?(?=["']))?(?:"(?P<double>(?:[^"\n\\]|\\.)*)"|'(?P<single>(?:[^'\n\\]|\\.)*)')"""
+    r"""|`(?P<back>[^`\n]*)`|(?P<bare>[^\s,;"'`(){}\[\]]+)"""
 )
-PART = re.compile(r""""(?P<double>[^"\n\\]*)"|'(?P<single>[^'\n\\]*)'|`(?P<back>[^`\n]*)`|(?P<bare>[^\s,;"'`(){}\[\]]+)""")
 PLUS = re.compile(r"[ \t]*\+[ \t]*")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # How sensitive a target is, by the last word or two of its name.
@@ -57,9 +62,13 @@ class Span(NamedTuple):
 
 
 class Literal(NamedTuple):
-    """A value and where in the text its parts were written."""
+    """A value and where in the text its parts were written.
+
+    ``value`` has each part once, ``size`` counts repeated ones too.
+    """
 
     value: str
+    size: int
     places: tuple[tuple[int, int], ...]
     quoted: bool
 
@@ -73,7 +82,7 @@ def name_weight(name: str) -> float:
 def value_weight(literal: Literal) -> float:
     """How much a literal looks like a secret: 0 for short texts, placeholders and plain words."""
     value = literal.value
-    if len(value) < SHORTEST_VALUE or " " in value.strip() or PLACEHOLDER.fullmatch(value):
+    if literal.size < SHORTEST_VALUE or " " in value.strip() or PLACEHOLDER.fullmatch(value):
         return 0.0
     classes = sum(bool(re.search(c, value)) for c in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     if classes >= 2 and re.search("[0-9]", value):
@@ -83,22 +92,25 @@ def value_weight(literal: Literal) -> float:
 
 def read_value(text: str, at: int, known: dict[str, Literal]) -> Literal | None:
     """The literal written at ``at``, with known names replaced and ``+`` joined."""
-    value, places, quoted = "", (), False
+    places: dict[tuple[int, int], None] = {}  # in order, each once: names that are joined to themselves double at every step
+    size, quoted = 0, False
     while part := PART.match(text, at):
         kind = part.lastgroup
-        if kind != "bare":
-            value, places, quoted = value + part[kind], (*places, part.span(kind)), True
-        elif part["bare"] in known:
+        if kind == "bare" and part["bare"] in known:
             found = known[part["bare"]]
-            value, places, quoted = value + found.value, (*places, *found.places), quoted or found.quoted
+            places |= dict.fromkeys(found.places)
+            size, quoted = size + found.size, quoted or found.quoted
         else:
-            word = part["bare"].rstrip(".")
-            value, places = value + word, (*places, (part.start(), part.start() + len(word)))
+            start, end = part.span(kind)
+            if kind == "bare":
+                end = start + len(part["bare"].rstrip("."))
+            places[start, end] = None
+            size, quoted = size + end - start, quoted or kind != "bare"
         plus = PLUS.match(text, part.end())
-        if not plus or len(places) >= 16:
+        if not plus:
             break
         at = plus.end()
-    return Literal(value, places, quoted) if places else None
+    return Literal("".join(text[start:end] for start, end in places), size, tuple(places), quoted) if places else None
 
 
 def assigned_secrets(text: str) -> list[Span]:
@@ -109,9 +121,11 @@ def assigned_secrets(text: str) -> list[Span]:
         literal = read_value(text, pair.end(), known)
         if literal is None:
             continue
-        name = pair["name"]
+        # In "settings: password = ..." the second word is a name, not a type.
+        names = [name for name in pair.group("name", "type") if name]
         if literal.quoted:
-            known[name] = literal
+            known |= dict.fromkeys(names, literal)
+        name = max(names, key=name_weight)
         score = name_weight(name) * value_weight(literal)
         if score >= LEAST_SCORE:
             for start, end in literal.places:

@@ -123,6 +123,24 @@ def test_secrets_follow_constants():
     assert secret_scan.find_secrets(None) == secret_scan.find_secrets("") == []
 
 
+@pytest.mark.parametrize("text, secret", [  # Invented credentials.
+    (r'password = "ab\"c1234567"', r'ab\"c1234567'), ('token = b"abcdef123456"', "abcdef123456"), ("secret = rb'abcdef123456'", "abcdef123456"),
+    ('password: str = "hunter2x9"', "hunter2x9"), ('password: Optional[str] = "hunter2x9"', "hunter2x9"),
+    ('let token: &str = "hunter2x9"', "hunter2x9"), ('password: str | None = "hunter2x9"', "hunter2x9")])
+def test_secrets_in_other_spellings(text, secret):
+    assert secret in [text[s.start:s.end] for s in secret_scan.find_secrets(text) if s.kind == "literal"]
+
+
+def test_names_joined_to_themselves_stay_small():
+    text = 'key = "a1"\n' + "key = key + key\n" * 200 + 'settings: password = key'  # Invented credential.
+    assert ("constant", 7, 9, "password") in [s[:4] for s in secret_scan.find_secrets(text)]
+
+
+def test_secrets_of_many_parts():
+    text = "password = " + " + ".join(f'"a{i}"' for i in range(20))  # Invented credential.
+    assert sum(s.kind == "literal" for s in secret_scan.find_secrets(text)) == 20
+
+
 def test_shards_are_even_and_keep_copies_together(spark, empty):
     rows = spark.range(1000).selectExpr("id AS doc_id", "concat('t', IF(id < 300, -1, id div 2)) AS text")
     got = sharding.balanced_shards(rows, 8, rounds=10).join(rows, "doc_id").toPandas()
