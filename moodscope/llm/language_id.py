@@ -19,7 +19,8 @@ from moodscope.llm.workers import import_path_for_workers
 from moodscope.sources.tables import load_table, shared_dir, table_path
 
 UNDETERMINED = "und"
-TRAINING_ROWS = 2_000  # labelled texts the trigram model is fitted on at most
+TRAINING_ROWS = 2_000  # labelled texts the trigram model is fitted on, shared evenly by the languages
+LEAST_ROWS = 50  # of each language, if it has so many
 TABLE_BITS = 16  # trigrams share 2**16 counters
 EVIDENCE_TRIGRAMS = 40  # neighbouring trigrams repeat each other, so a text counts as at most this many
 DECLARED_RIGHT = 0.9  # share of declarations and language suffixes taken to be right
@@ -60,10 +61,12 @@ class TrigramModel:
 
 
 def train_trigrams(labelled: DataFrame, rows: int = TRAINING_ROWS) -> TrigramModel:
-    """Fit on about ``rows`` rows of ``labelled(lang, text)`` that have both."""
-    usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    share = min(1.0, rows / max(1, usable.count()))
-    return TrigramModel([(r["lang"], r["text"]) for r in usable.sample(share, seed=5).select("lang", "text").toLocalIterator()])
+    """Fit on about ``rows`` rows of ``labelled(lang, text)`` that have both, with every language among them."""
+    usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    each = max(LEAST_ROWS, rows / max(1, len(counts)))
+    drawn = usable.sampleBy("lang", {lang: min(1.0, each / n) for lang, n in counts.items()}, seed=5) if counts else usable
+    return TrigramModel([(r["lang"], r["text"]) for r in drawn.toLocalIterator()])
 
 
 def _total(values: str) -> Column:

@@ -205,6 +205,11 @@ def test_languages_use_all_evidence(spark, docs, empty):
     assert language_id.identify_languages(rows.where("false"), model).count() == 0
 
 
+def test_rare_languages_are_known(spark):
+    rows = spark.range(20_000).selectExpr("IF(id < 8, concat('x', id), 'en') AS lang", "concat('text ', id) AS text")
+    assert language_id.train_trigrams(rows).languages == ["en", *(f"x{i}" for i in range(8)), "und"]
+
+
 def test_toxicity_without_labels_and_held_out_accuracy(spark, docs):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r.score for r in toxicity.score_toxicity(docs, none).collect()} == {0.0}
