@@ -166,14 +166,45 @@ def test_slots_follow_the_written_order(spark, tmp_path):
         assert shard["slot"].tolist() == list(range(len(shard))) and shard["rank"].is_monotonic_increasing
 
 
-def test_mix_stays_within_a_block_of_its_weights(spark, docs, empty):
-    parts = spark.createDataFrame([("a", 61), ("b", 30), ("c", 8), ("d", 1)], "source string, parts int")
-    placed = dict.fromkeys("abcd", 0)
-    for slot, row in enumerate(source_mixing.cycle_slots(parts, 100).orderBy("slot").collect(), 1):
-        placed[row.source] += 1
-        assert all(abs(placed[r.source] - slot * r.parts / 100) < 1 for r in parts.collect())
-    got = source_mixing.mix_sources(docs, {"s0": 3.0}, block_bytes=100).collect()
-    assert sorted(r.position for r in got) == list(range(docs.count()))
+def _slots(spark, weights: list[float], blocks: list[int]) -> list:
+    rows = [(f"s{i:04}", w / sum(weights), n) for i, (w, n) in enumerate(zip(weights, blocks))]
+    return source_mixing.block_slots(spark.createDataFrame(rows, "source string, weight double, blocks long")).orderBy("slot").collect()
+
+
+def _furthest_off(slots: list, weights: list[float]) -> float:
+    import numpy as np
+
+    at = np.array([int(r.source[1:]) for r in slots if r.on_target])
+    after = np.arange(1, len(at) + 1)
+    return max(abs(np.cumsum(at == i) - after * w / sum(weights)).max() for i, w in enumerate(weights))
+
+
+def test_mix_stays_within_a_block_of_its_weights_over_a_long_run(spark):
+    slots = _slots(spark, [0.9, 0.1], [90_000, 10_000])
+    assert [r.slot for r in slots] == list(range(100_000)) and all(r.on_target for r in slots)
+    assert _furthest_off(slots, [0.9, 0.1]) < 1
+
+
+def test_mix_of_many_uneven_sources(spark):
+    weights = [1 / (i + 1) ** 1.5 for i in range(150)]
+    blocks = [int(12_000 * w / sum(weights)) + 1 + i % 3 for i, w in enumerate(weights)]
+    slots = _slots(spark, weights, blocks)
+    assert _furthest_off(slots, weights) < 1 and sum(r.on_target for r in slots) > 5_000
+    assert [r.slot for r in slots] == list(range(sum(blocks)))
+    assert sorted((r.source, r.block) for r in slots) == [(f"s{i:04}", j) for i, n in enumerate(blocks) for j in range(n)]
+
+
+def test_mix_of_more_than_a_thousand_sources(spark):
+    slots = _slots(spark, [1.0 + i % 7 for i in range(1500)], [1 + i % 7 for i in range(1500)])
+    assert len({r.source for r in slots}) == 1500 and _furthest_off(slots, [1.0 + i % 7 for i in range(1500)]) < 1
+
+
+def test_mixed_order_has_every_document_once(docs, empty):
+    got = sorted(source_mixing.mix_sources(docs, {"s0": 3.0}, block_bytes=100).collect(), key=lambda r: r.position)
+    assert [r.position for r in got] == list(range(docs.count()))
+    first = [r.source for r in got if r.on_target]
+    assert first and set(first) == {"s0"} and got[-1].source != "s0"  # sources without a weight come last
+    assert source_mixing.mix_sources(docs, {}).count() == docs.count()
     assert source_mixing.mix_sources(empty).count() == 0
 
 
