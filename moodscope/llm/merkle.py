@@ -104,13 +104,14 @@ def manifest(rows: DataFrame, leaf: Column, seen: Column, group: str, order: str
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("-"))
     leaves = rows.select(F.col(order).alias("id"), tree.alias("tree"), leaf.alias("digest"), seen.alias("seen"))
     placed = written(place_in_group(leaves, ["tree"], ["id", "digest", "seen"]), "leaves")
-    sizes = placed.groupBy("tree").agg(F.max("place").alias("last")).select("tree", (F.col("last") + 1).alias("size"))
+    # Written tables have a known size, so a few trees go to the leaves instead of the leaves to them.
+    sizes = written(placed.groupBy("tree").agg((F.max("place") + 1).alias("size")), "tree-sizes")
     proofs, subroots = hash_trees(written(placed.join(sizes, "tree"), "leaves"), arity)
     tops = place_in_group(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), F.col("root").alias("digest")), ["tree"], ["name"])
     tops = written(tops, "subroots")
     upper, root = hash_trees(tops.withColumn("size", F.lit(tops.count())), arity)
     top = root.first()
-    upper = upper.select(F.col("name").alias("tree"), F.col("digest").alias("subroot"), F.col("path").alias("_upper"))
+    upper = written(upper.select(F.col("name").alias("tree"), F.col("digest").alias("subroot"), F.col("path").alias("_upper")), "subroots")
     found = proofs.join(upper, "tree").withColumn("path", F.concat("path", "_upper"))
     return found.select(
         F.col("id").alias(order), F.col("digest").alias("leaf"), "subroot", F.lit(top and top["root"]).cast("string").alias("root"), "path",
