@@ -29,6 +29,23 @@ QUOTED_FIELD = r'(?s)^"[^"\\]*+(?:\\.[^"\\]*+)*+"$'
 UNQUOTED_FIELD = r'^(?:[^,"][^,]*+)?$'
 # One escape sequence inside a quoted field.
 ESCAPE = r"(?s)\\(.)"
+# Any field of a record, quoted or not.
+FIELD = r'(?s)(?:^|,)("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,]*+)'
+
+
+def open_quotes(line: Column | str) -> Column:
+    """Number of quotes in a line that begin or end a field; escaped ones do not count."""
+    bare = F.regexp_replace(as_col(line), ESCAPE, "")
+    return F.length(bare) - F.length(F.replace(bare, F.lit('"'), F.lit("")))
+
+
+def csv_fields(record: Column | str) -> Column:
+    """The fields of a record as strings: an empty one is null, a quoted one has its escapes undone."""
+    def value(field: Column) -> Column:
+        inner = F.substring(field, F.lit(2), F.length(field) - F.lit(2))
+        return F.when(field.startswith('"'), F.regexp_replace(inner, ESCAPE, "$1")).when(field != "", field)
+
+    return F.transform(F.regexp_extract_all(as_col(record), F.lit(FIELD), F.lit(1)), value)
 
 
 def parse_log_line(line: Column | str) -> Column:

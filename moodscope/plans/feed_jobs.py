@@ -15,7 +15,7 @@ from moodscope.operators.words import count_words, top_k, with_shares
 from moodscope.operators.reviews import valid_answers
 from moodscope.plans.corpus_jobs import valid_sentences
 from moodscope.sources.labelled import labelled_posts, labelled_sentences
-from moodscope.sources.scored_log import LOG_CSV_OPTIONS, tag_lines
+from moodscope.sources.scored_log import LOG_CSV_OPTIONS, read_log_csv, tag_lines
 from moodscope.sources.tables import load_table, scratch_path
 from moodscope.sources.vocab import stop_word_list
 
@@ -54,33 +54,51 @@ def with_score_tokens(spark: SparkSession, root: str, df: DataFrame, text: str)
     return df.withColumn("_tokens", drop_words(emphasis_tokens(text, null_as_empty=True), stop))
 
 
-def score_feed_rows(spark: SparkSession, root: str) -> DataFrame:
+def load_weights(spark: SparkSession, root: str, weights: str | None = None) -> DataFrame:
+    """The fixed models' weights: those published at ``weights``, or the table ``term_weights``."""
+    return spark.read.parquet(weights).select("model", "term", "weight") if weights else load_table(spark, root, "term_weights")
+
+
+def score_feed_rows(spark: SparkSession, root: str, weights: str | None = None) -> DataFrame:
     """Every feed row scored by every fixed model: model, msg_id, text, margin, prediction."""
     feed = with_score_tokens(spark, root, load_table(spark, root, "tweet_feed"), "text")
-    return score_with_term_weights(feed, "_tokens", load_table(spark, root, "term_weights"), keep=["msg_id", "text"])
+    return score_with_term_weights(feed, "_tokens", load_weights(spark, root, weights), keep=["msg_id", "text"])
+
+
+def append_to_logs(scored: DataFrame, log_root: str) -> None:
+    """Append ``text, prediction`` to the CSV log of each row's ``model``, below ``<log_root>/model=<name>/``.
+
+    All rows are stamped with one processing time.
+    """
+    scored.select(F.current_timestamp().alias("scored_at"), "text", "prediction", "model").write.mode("append").partitionBy(
+        "model").options(**LOG_CSV_OPTIONS).csv(log_root)
 
 
-def score_feed_batch(spark: SparkSession, root: str, log_root: str | None = None) -> DataFrame:
+def score_feed_batch(spark: SparkSession, root: str, log_root: str | None = None, weights: str | None = None) -> DataFrame:
     """Score the whole feed with each fixed model and append to its CSV log.
 
-    Each model's rows go to ``<log_root>/model=<name>/`` as headerless
-    ``timestamp,text,prediction`` CSV, all stamped with one processing time
-    for the run. The scored rows are returned.
+    ``weights`` is the path of a published weight table, such as ``publish_model_weights``
+    returns, to use in place of ``term_weights``. The scored rows are returned.
     """
-    log_root = log_root or scratch_path(spark, "scored_log")
-    scored = score_feed_rows(spark, root)
-    (
-        scored.select(F.current_timestamp().alias("scored_at"), "text", "prediction", "model")
-        .write.mode("append")
-        .partitionBy("model")
-        .options(**LOG_CSV_OPTIONS)
-        .csv(log_root)
-    )
+    scored = score_feed_rows(spark, root, weights)
+    append_to_logs(scored, log_root or scratch_path(spark, "scored_log"))
     # Scoring is deterministic and narrow, so the returned rows are the
     # logged ones without keeping a copy.
     return scored
 
 
+def document_log_roundtrip(spark: SparkSession, root: str, log_root: str | None = None) -> DataFrame:
+    """Log every document as each fixed model scores it, and return the logs' records as read back.
+
+    Documents hold line breaks, so a record may span many lines of its file.
+    """
+    log_root = log_root or scratch_path(spark, "document_log")
+    documents = with_score_tokens(spark, root, load_table(spark, root, "documents"), "text")
+    append_to_logs(score_with_term_weights(documents, "_tokens", load_table(spark, root, "term_weights"), keep=["text"]), log_root)
+    model = F.url_decode(F.replace(F.regexp_extract("file", "^model=([^/]*)/", 1), F.lit("+"), F.lit("%2B")))
+    return read_log_csv(spark, log_root, file="file").select(model.alias("model"), "scored_at", "text", "prediction")
+
+
 def author_positive_share(spark: SparkSession, root: str) -> DataFrame:
     """Per author, distinct posts and how many the fixed svc model scores positive."""
     # Copies are exact, so scoring before deduplicating gives the same
@@ -213,6 +231,7 @@ JOBS = (
     "top_feed_words",
     "top_english_document_words",
     "score_feed_batch",
+    "document_log_roundtrip",
     "author_positive_share",
     "fixed_model_accuracy_by_corpus",
     "margin_auc_on_training_csv",

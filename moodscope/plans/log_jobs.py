@@ -16,7 +16,7 @@ from moodscope.functions.timeutil import floor_minutes, millis_between, utc_hour
 from moodscope.operators.reviews import attach_answers, latest_answers, valid_answers
 from moodscope.operators.words import count_words, top_k, with_shares
 from moodscope.plans.rejects import keep_rejects, rejected_lines
-from moodscope.sources.scored_log import LOG_COLUMNS, parse_scored_lines, read_log_lines
+from moodscope.sources.scored_log import LOG_COLUMNS, parse_scored_lines, read_lines, read_log_lines
 from moodscope.sources.tables import load_table, scratch_path
 from moodscope.sources.vocab import stop_word_list
 from moodscope.sources.word_count_files import read_word_count_lines, write_word_count_lines
@@ -169,22 +169,17 @@ def merge_log_parts(spark: SparkSession, root: str, n_files: int = 1, rejected:
     return read_log_csv(spark, path, MERGED_LOG_SCHEMA)
 
 
-def incremental_log_compaction(spark: SparkSession, root: str, table: str | None = None,
-                               rejected: str | None = None) -> DataFrame:
+def incremental_log_compaction(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Fold the log's part files into one typed table, each line exactly once.
 
     Only part files not yet recorded in the table's manifest are parsed and
-    added, so running again with no new files changes nothing (the job runs
-    a second time to show it). ``table`` defaults to a fresh folder below
-    the shared checkpoint folder; pass a fixed path to keep folding into the
-    same table as new files arrive. Malformed and empty lines are kept in the
-    folder ``rejected``.
+    added, so running again with no new files changes nothing. ``table`` defaults to a
+    fresh folder below the shared checkpoint folder; pass a fixed path to keep folding into the
+    same table as new files arrive. Malformed and empty lines stay in the table too,
+    where ``operators.compaction.read_rejected`` finds them.
     """
     table = table or scratch_path(spark, "compacted_log")
-    lines = load_table(spark, root, "scored_lines")
-    keep_rejects(rejected_lines(lines), rejected)
-    compact_new_parts(spark, lines, table)
-    compact_new_parts(spark, lines, table)
+    compact_new_parts(spark, load_table(spark, root, "scored_lines"), table)
     return read_compacted(spark, table)
 
 
@@ -195,16 +190,19 @@ def log_tokens_compat(spark: SparkSession, root: str) -> DataFrame:
     return lines.select("part_file", "line_no", compat_log_tokens("line", stop).alias("tokens"))
 
 
-def _compat_counts(spark: SparkSession, root: str) -> DataFrame:
+def _compat_counts(spark: SparkSession, root: str, files: str | None = None) -> DataFrame:
     stop = stop_word_list(load_table(spark, root, "stop_words"))
-    lines = load_table(spark, root, "scored_lines")
+    lines = read_lines(spark, files) if files else load_table(spark, root, "scored_lines")
     words = lines.select("sink", F.explode(compat_log_tokens("line", stop)).alias("word"))
     return count_words(words, by=["sink"])
 
 
-def log_word_counts_compat(spark: SparkSession, root: str) -> DataFrame:
-    """Occurrences of every raw-line word per sink, case-sensitive."""
-    return _compat_counts(spark, root)
+def log_word_counts_compat(spark: SparkSession, root: str, files: str | None = None) -> DataFrame:
+    """Occurrences of every raw-line word per sink, case-sensitive.
+
+    Reads the table ``scored_lines``, or all part files below ``files``.
+    """
+    return _compat_counts(spark, root, files)
 
 
 def top_words_from_log_rows(spark: SparkSession, root: str) -> DataFrame:

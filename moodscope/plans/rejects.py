@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodscope.operators.reviews import LINE_ID, valid_answers
+from moodscope.sources.fs import exists
 from moodscope.sources.labelled import labelled_posts, labelled_sentences
 from moodscope.sources.scored_log import parse_scored_lines
 from moodscope.sources.tables import load_table, scratch_path
@@ -59,9 +60,16 @@ def rejected_answers(reviews: DataFrame, log: DataFrame | None = None) -> DataFr
 
 
 def keep_rejects(rejects: DataFrame, path: str | None = None) -> str:
-    """Write rejected rows to ``path`` (by default a new folder in shared storage); returns the path."""
-    path = path or scratch_path(rejects.sparkSession, "rejected")
-    rejects.write.parquet(path)
+    """Write rejected rows to ``path`` (by default a new folder in shared storage); returns the path.
+
+    A folder that holds rejects from earlier loads gets only those that it lacks, so a
+    load can be repeated with the same folder.
+    """
+    spark = rejects.sparkSession
+    path = path or scratch_path(spark, "rejected")
+    if exists(spark, f"{path}/_SUCCESS"):
+        rejects = rejects.exceptAll(spark.read.schema(rejects.schema).parquet(path))
+    rejects.write.mode("append").parquet(path)
     return path
 
 

@@ -14,7 +14,7 @@ from moodscope.operators.linear import load_linear_models, score_with_term_weigh
 from moodscope.operators.metrics import confusion_cells, confusion_counts, f1, with_rates
 from moodscope.operators.reviews import agreement, valid_answers
 from moodscope.operators.ranking import sums_before
-from moodscope.operators.upsert import upsert_answers
+from moodscope.operators.upsert import add_lines, merge_answers, read_annotated_lines
 from moodscope.plans.feed_jobs import with_score_tokens
 from moodscope.plans.log_jobs import attached_log, parsed_log
 from moodscope.plans.rejects import keep_rejects, rejected_answers
@@ -99,19 +99,20 @@ def agreement_with_reviewers(spark: SparkSession, root: str) -> DataFrame:
     return agreement(attached_log(spark, root)).select("sink", "n", "n_reviewed", "n_agree", "rate")
 
 
-def upsert_review_answers(spark: SparkSession, root: str, rejected: str | None = None) -> DataFrame:
-    """Merge answers into the annotated table; replaying them changes nothing.
+def upsert_review_answers(spark: SparkSession, root: str, table: str | None = None, rejected: str | None = None) -> DataFrame:
+    """Merge answers into the annotated log table; replaying them changes nothing.
 
-    The answers are merged twice (the second time as a replay) into a fresh
-    table below the shared checkpoint folder; the final state is returned. Invalid
+    ``table`` defaults to a fresh folder below the shared checkpoint folder; pass a fixed path to
+    keep merging into the same table as new lines and answers arrive. Invalid
     answers and answers for unknown lines are kept in the folder ``rejected``.
     """
-    table = scratch_path(spark, "annotated_table")
+    table = table or scratch_path(spark, "annotated_table")
     log = parsed_log(spark, root)
     reviews = load_table(spark, root, "reviews")
     keep_rejects(rejected_answers(reviews, log), rejected)
-    upsert_answers(spark, log, reviews, table)
-    return upsert_answers(spark, log, reviews, table)
+    add_lines(spark, log, table)
+    merge_answers(spark, reviews, table)
+    return read_annotated_lines(spark, table)
 
 
 def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodscope.operators.validate import quarantine
-from moodscope.sources.scored_log import EMPTY_MARKER
 
+# Spark's reader would turn a quoted "" into null, as it does an empty field; it reads as this instead.
+EMPTY_MARKER = "\u0001"
 ANNOTATED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Shared by writer and reader: header, doubled quotes, no trimming, null as

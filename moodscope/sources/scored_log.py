@@ -7,11 +7,11 @@ downstream join (human reviews, compaction) uses instead of the text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodscope.functions.csvline import LOG_TIME_FORMAT, parse_log_line
+from moodscope.functions.csvline import LOG_TIME_FORMAT, csv_fields, open_quotes, parse_log_line
 from moodscope.operators.validate import first_failure, quarantine
 from moodscope.sources.fs import url_path
 from moodscope.sources.tables import scratch_path
@@ -31,13 +31,6 @@ LOG_CSV_OPTIONS = {
     "emptyValue": '""',
     "mode": "PERMISSIVE",
 }
-# Spark's reader turns a field equal to nullValue into null *after*
-# unquoting, so a quoted "" read as "" would become null too. Reading maps
-# "" to a control-character marker instead, and read_log_csv maps the marker
-# back to the empty string.
-EMPTY_MARKER = "\u0001"
-LOG_CSV_READ_OPTIONS = {**LOG_CSV_OPTIONS, "emptyValue": EMPTY_MARKER}
-
 LOG_COLUMNS = ("sink", "part_file", "line_no", "scored_at", "text", "prediction")
 
 LOG_FILE_SCHEMA = T.StructType(
@@ -81,6 +74,12 @@ def tag_lines(lines: DataFrame) -> DataFrame:
     return lines.select("part_file", "line_no", first_failure(checks).alias("reason"))
 
 
+def _below(spark: SparkSession, root: str) -> Column:
+    """The column ``_path`` of file addresses as plain paths below ``root``."""
+    below = F.substring(F.regexp_replace("_path", r"^\w+:(//[^/]*)?", ""), len(url_path(spark, root)) + 2, 1 << 30)
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+
+
 def read_numbered_lines(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """``file, line_no, line`` of every file below ``root`` whose name matches ``pattern``.
 
@@ -99,10 +98,48 @@ def read_numbered_lines(spark: SparkSession, root: str, pattern: str) -> DataFra
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = lines.groupBy("_path", "_block").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")).select(
         "_path", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
-    below = F.substring(F.regexp_replace("_path", r"^\w+:(//[^/]*)?", ""), len(url_path(spark, root)) + 2, 1 << 30)
     return lines.join(splits, ["_path", "_block"]).select(
-        F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file"),
-        (F.col("_seq") + F.col("_shift")).alias("line_no"), "line")
+        _below(spark, root).alias("file"), (F.col("_seq") + F.col("_shift")).alias("line_no"), "line")
+
+
+def read_records(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
+    """``file, record`` of every CSV file below ``root``: its lines, joined where a quoted field holds line breaks.
+
+    A line goes on with the record before it if the quotes up to there are odd in number. They are
+    counted within each split of a file, and every split is told whether the earlier
+    ones leave a quote open and where that record began. So a large file is read by many tasks.
+    Files are taken as they are, except that a file with an unclosed quote ends in one long record.
+    """
+    lines = (
+        spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).option("lineSep", "\n").text(root)
+        .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
+                F.col("value").alias("line"), (open_quotes("value") % 2).alias("_odd")))
+    if lines.where("_odd = 1").isEmpty():
+        return lines.select(_below(spark, root).alias("file"), F.col("line").alias("record"))
+
+    in_split = Window.partitionBy("_path", "_block").orderBy("_seq")
+    before = F.coalesce(F.sum("_odd").over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
+    place = F.struct("_block", "_seq")
+    counted_path = scratch_path(spark, "records")
+    # Where the latest record began depends on the quote that the earlier splits leave open (1) or not (0).
+    lines.withColumn("_seq", F.monotonically_increasing_id()).withColumn("_before", before).select(
+        "*", *(F.max(F.when(F.col("_before") == left_open, place)).over(in_split).alias(f"_start_{left_open}") for left_open in (0, 1)),
+    ).write.parquet(counted_path)
+    counted = spark.read.parquet(counted_path)
+
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)  # one row per split
+    start = F.when(F.col("_left") == 0, F.col("_start_0")).otherwise(F.col("_start_1"))
+    splits = counted.groupBy("_path", "_block").agg(
+        F.sum("_odd").alias("_odd"), F.max("_start_0").alias("_start_0"), F.max("_start_1").alias("_start_1"),
+    ).withColumn("_left", F.coalesce(F.sum("_odd").over(earlier), F.lit(0)) % 2).withColumn(
+        "_carried", F.max(start).over(earlier)).select("_path", "_block", "_left", "_carried")
+    started = counted.join(splits, ["_path", "_block"]).withColumn("_start", F.coalesce(start, "_carried"))
+    alone = (F.col("_start") == place) & (F.col("_odd") == 0)
+    spread = started.where(~alone).groupBy("_path", "_start").agg(
+        F.sort_array(F.collect_list(F.struct("_block", "_seq", "line"))).alias("_lines")).select(
+        "_path", F.array_join("_lines.line", "\n").alias("record"))
+    return started.where(alone).select("_path", F.col("line").alias("record")).union(spread).select(
+        _below(spark, root).alias("file"), "record")
 
 
 def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -133,26 +170,26 @@ def write_log_csv(df: DataFrame, path: str, mode: str = "append", n_files: int |
     out.write.mode(mode).options(**LOG_CSV_OPTIONS).csv(path)
 
 
-def read_log_csv(spark: SparkSession, root: str, schema: T.StructType = LOG_FILE_SCHEMA) -> DataFrame:
-    """Read every ``*.csv`` file below ``root`` with the log's options.
+def read_log_csv(spark: SparkSession, root: str, schema: T.StructType = LOG_FILE_SCHEMA, file: str | None = None) -> DataFrame:
+    """Read every ``*.csv`` file below ``root`` as ``write_log_csv`` leaves it.
 
-    Null text (an empty field) and the empty string (``""``) stay apart.
+    Texts come back unchanged, with all their line breaks and control characters. Null text (an
+    empty field) and the empty string (``""``) stay apart. Fields that do not fit their
+    type are null. ``file`` names a column for the file's path below ``root``.
     """
-    df = (
-        spark.read.schema(schema)
-        .options(**LOG_CSV_READ_OPTIONS)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .csv(root)
-    )
-    fixed = [
-        F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f.name)
-        for f in schema.fields
-    ]
-    return df.select(*fixed)
+    rows = read_records(spark, root).select("file", csv_fields("record").alias("_fields"))
+
+    def typed(at: int, field: T.StructField) -> Column:
+        value = F.get("_fields", F.lit(at))
+        if isinstance(field.dataType, T.TimestampType):
+            return F.try_to_timestamp(value, F.lit(LOG_TIME_FORMAT)).alias(field.name)
+        return value.try_cast(field.dataType).alias(field.name)
+
+    return rows.select(*([F.col("file").alias(file)] if file else []), *(typed(at, f) for at, f in enumerate(schema.fields)))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line of each file below ``path`` as ``line`` (no line numbers)."""
-    return spark.read.option("recursiveFileLookup", "true").text(path).withColumnRenamed("value", "line")
+def read_lines(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
+    """``sink, line`` of every file below ``root``, for jobs that count words in raw lines."""
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).text(root)
+    return lines.select(F.col("_metadata.file_path").alias("_path"), F.col("value").alias("line")).select(
+        F.split(_below(spark, root), "/")[0].alias("sink"), "line")

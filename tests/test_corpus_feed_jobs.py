@@ -71,6 +71,8 @@ def test_loads_read_raw_files(spark, tmp_path):
     (tmp_path / "log" / "01" / "part-0.csv").write_text("cut\n2026-03-05T14:20:00.161Z,two,1.0\n")
     got = log_jobs.parse_scored_log(spark, "", files=str(tmp_path / "log")).collect()
     assert [(r["sink"], r["part_file"], r["line_no"], r["text"]) for r in got] == [("01", "01/part-0.csv", 2, "two")]
+    words = log_jobs.log_word_counts_compat(spark, data_root("sf0.001"), files=str(tmp_path / "log")).collect()
+    assert {(r["sink"], r["word"]) for r in words} == {("01", "cut"), ("01", "two")}
 
 
 def test_an_empty_log_gives_no_rows(spark, tmp_path):

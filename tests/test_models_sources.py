@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from moodscope.models.pipelines import fit_tfidf_classifier, load_model, save_model, tokenizer_stage
@@ -95,6 +96,37 @@ def test_log_csv_round_trip(spark, tmp_path):
     assert {r["sink"] for r in lines.collect()} == {"output_svc"}
 
 
+@pytest.mark.parametrize("split_bytes", [150, 128 << 20])
+def test_log_texts_with_line_breaks_come_back_unchanged(spark, tmp_path, split_bytes):
+    # Texts made up for the test: line breaks of every kind, control characters, and what looks like log lines.
+    texts = [None, "", "a\nb", "a\rb", "a\r\nb", "\n", "\r", "\r\n", "\u0001", "\u0001x", " x ", "x,y", 'q"q', '"', "\\", 'a\\\nb"c\n"', "a\\",
+             "2026-01-01T00:00:00.000Z,x,1.0\n2026-01-01T00:00:00.000Z,y,0.0", "line\n" * 200, '""', '",\n,"', "a\n\n\nb", "é😀\u2028\u0085\n"]
+    stamped = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        F.to_timestamp(F.lit("2026-03-05 11:20:00.161")).alias("scored_at"), "text", F.lit(1.0).alias("prediction"))
+    write_log_csv(stamped, str(tmp_path / "log" / "one model"), n_files=2)
+    with_splits = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1}
+    before = {name: spark.conf.get(name) for name in with_splits}
+    try:
+        for name, value in with_splits.items():
+            spark.conf.set(name, value)
+        back = read_log_csv(spark, str(tmp_path / "log"), file="file").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    key = lambda t: (t is None, t or "")
+    assert sorted((r.text for r in back), key=key) == sorted(texts, key=key)
+    assert all(r.file.startswith("one model/part-") and r.prediction == 1.0 and r.scored_at is not None for r in back)
+
+
+def test_documents_come_back_from_their_logs(spark):
+    root = data_root("odd")
+    texts = spark.read.parquet(f"{root}/documents.parquet").groupBy("text").count().collect()
+    logged = feed_jobs.document_log_roundtrip(spark, root)
+    for model in ("logreg", "svc"):
+        assert {(r.text, r["count"]) for r in logged.where(F.col("model") == model).groupBy("text").count().collect()} == {tuple(r) for r in texts}
+    assert logged.select("scored_at").distinct().count() == 1
+
+
 def test_tsv_keeps_label_after_unclosed_quote(spark, tmp_path):
     p = tmp_path / "shop.txt"
     # Sentences made up for the test.

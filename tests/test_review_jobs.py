@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from moodscope.operators.upsert import upsert_answers
-from moodscope.plans import log_sql, review_jobs, review_sql
+from moodscope.operators.upsert import add_lines, merge_answers, read_annotated_lines
+from moodscope.operators.compaction import read_rejected
+from moodscope.plans import feed_jobs, log_jobs, log_sql, review_jobs, review_sql
 
 from conftest import assert_same_rows, data_root, duckdb_rows, spark_rows
 
@@ -42,10 +44,7 @@ def _ts(minute: int) -> dt.datetime:
 
 
 def test_upsert_is_order_and_batch_free(spark, tmp_path):
-    log = spark.createDataFrame(
-        [("a", "a/p1.csv", 1), ("a", "a/p1.csv", 2), ("a", "a/p1.csv", 3)],
-        "sink string, part_file string, line_no long",
-    )
+    log = spark.createDataFrame([("a/p1.csv", 1), ("a/p1.csv", 2), ("a/p1.csv", 3), ("a/p2.csv", 1)], "part_file string, line_no long")
     rows = [
         ("a/p1.csv", 1, "rv01", "1", _ts(1)),
         ("a/p1.csv", 1, "rv02", "0", _ts(2)),
@@ -57,13 +56,37 @@ def test_upsert_is_order_and_batch_free(spark, tmp_path):
     ]
     schema = "part_file string, line_no long, reviewer string, answer string, answered_at timestamp"
     everything = spark.createDataFrame(rows, schema)
-    one_go = spark_rows(upsert_answers(spark, log, everything, str(tmp_path / "t1")))
-    t2 = str(tmp_path / "t2")
-    upsert_answers(spark, log, spark.createDataFrame(rows[3:], schema), t2)
-    upsert_answers(spark, log, spark.createDataFrame(rows[:3], schema), t2)
-    replayed = spark_rows(upsert_answers(spark, log, everything, t2))
-    assert one_go == replayed
+    t1, t2 = str(tmp_path / "t1"), str(tmp_path / "t2")
+    assert merge_answers(spark, everything, t1) == 0  # there are no lines yet
+    assert add_lines(spark, log, t1) == 2 and merge_answers(spark, everything, t1) == 1  # of the two buckets, one changes
+    one_go = spark_rows(read_annotated_lines(spark, t1))
+    add_lines(spark, log.where("part_file = 'a/p1.csv'"), t2, buckets=3)
+    merge_answers(spark, spark.createDataFrame(rows[3:], schema), t2)
+    add_lines(spark, log, t2)
+    merge_answers(spark, spark.createDataFrame(rows[:3], schema), t2)
+    written = sorted(os.listdir(t2))
+    assert add_lines(spark, log, t2) == merge_answers(spark, everything, t2) == 0
+    assert sorted(os.listdir(t2)) == written and spark_rows(read_annotated_lines(spark, t2)) == one_go
     by_line = {(r[0], r[1]): r for r in one_go}
     assert by_line[("a/p1.csv", 1)][2] == 0 and by_line[("a/p1.csv", 1)][5] == 2
     assert by_line[("a/p1.csv", 2)][2] == 1 and by_line[("a/p1.csv", 2)][5] == 2
     assert by_line[("a/p1.csv", 3)][2] is None and by_line[("a/p1.csv", 3)][5] == 0
+
+
+def test_loads_run_again_with_the_same_folders(spark, tmp_path):
+    root = data_root("odd")
+    log, reviews = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("scored_lines", "reviews"))
+    files = [r[0] for r in log.select("part_file").distinct().orderBy("part_file").collect()]
+    table, merged, rejected = (str(tmp_path / name) for name in ("compacted", "annotated", "rejected"))
+    for step, seen in enumerate((files[:-1], files, files)):
+        now = str(tmp_path / f"tables-{step}")
+        log.where(F.col("part_file").isin(seen)).write.parquet(f"{now}/scored_lines.parquet")
+        reviews.where(F.col("part_file").isin(seen)).write.parquet(f"{now}/reviews.parquet")
+        rows = log_jobs.incremental_log_compaction(spark, now, table)
+        state = review_jobs.upsert_review_answers(spark, now, merged, rejected)
+    assert_same_rows(spark_rows(rows), duckdb_rows(log_sql.PARSE_SCORED_LOG_SQL, root))
+    assert_same_rows(spark_rows(state), duckdb_rows(review_sql.UPSERT_REVIEW_ANSWERS_SQL, root))
+    report = {(r.source, r.reason): r.n for r in feed_jobs.quarantine_report(spark, root).collect() if r.source in ("scored_lines", "reviews")}
+    kept = {("scored_lines", r.reason): r["count"] for r in read_rejected(spark, table).groupBy("reason").count().collect()}
+    kept |= {("reviews", r.reason): r["count"] for r in spark.read.parquet(rejected).groupBy("reason").count().collect()}
+    assert kept == report
