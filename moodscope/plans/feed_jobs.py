@@ -9,6 +9,7 @@ from moodscope.functions.text import drop_words, emphasis_tokens, word_tokens
 from moodscope.functions.timeutil import utc_date
 from moodscope.operators.linear import score_with_term_weights
 from moodscope.operators.metrics import exact_auc
+from moodscope.operators.phrases import score_pairs, word_pairs
 from moodscope.operators.sketches import approx_distinct, heavy_hitters
 from moodscope.operators.validate import count_rejects
 from moodscope.operators.words import count_words, top_k, with_shares
@@ -140,6 +141,14 @@ def margin_auc_on_training_csv(spark: SparkSession, root: str) -> DataFrame:
         "model", F.coalesce("n_pos", none).alias("n_pos"), F.coalesce("n_neg", none).alias("n_neg"), "auc")
 
 
+def feed_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of neighbouring non-stop words in the feed, with how far its count exceeds chance."""
+    stop = stop_word_list(load_table(spark, root, "stop_words"))
+    posts = load_table(spark, root, "tweet_feed").select("msg_id", "text").dropDuplicates(["msg_id"])
+    pairs = posts.select(F.inline(word_pairs("text")))
+    return score_pairs(pairs.where(~F.col("first_word").isin(stop) & ~F.col("second_word").isin(stop)))
+
+
 def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
     """Heavy-hitter feed words (share >= 1%) with sketch-estimated counts."""
     return heavy_hitters(_feed_words(spark, root), "word", min_share=0.01, slack=0.001)
@@ -235,6 +244,7 @@ JOBS = (
     "author_positive_share",
     "fixed_model_accuracy_by_corpus",
     "margin_auc_on_training_csv",
+    "feed_phrases",
     "approx_top_words",
     "approx_distinct_terms",
     "quarantine_report",

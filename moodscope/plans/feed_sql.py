@@ -187,3 +187,25 @@ REJECTED_ROWS_SQL = PARSED_LOG_CTE + """
 )
 SELECT * FROM r WHERE reason IS NOT NULL
 """
+
+# A pair is cut out at each place where a word, some spaces and another word begin.
+FEED_PHRASES_SQL = """
+WITH stretch AS (
+  SELECT unnest(regexp_split_to_array(lower(text), '[^a-z0-9_ ]+')) AS s FROM (SELECT DISTINCT ON (msg_id) * FROM tweet_feed)
+), words AS (SELECT regexp_extract_all(s, '[a-z0-9_]+') AS w FROM stretch
+), pair AS (
+  SELECT w[i] AS first_word, w[i + 1] AS second_word FROM (SELECT w, unnest(range(1, len(w))) AS i FROM words)
+), kept AS (
+  SELECT * FROM pair WHERE first_word NOT IN (SELECT word FROM stop_words) AND second_word NOT IN (SELECT word FROM stop_words)
+), c AS (
+  SELECT first_word, second_word, count(*)::DOUBLE AS n,
+         sum(count(*)) OVER (PARTITION BY first_word)::DOUBLE AS a, sum(count(*)) OVER (PARTITION BY second_word)::DOUBLE AS b,
+         sum(count(*)) OVER ()::DOUBLE AS t
+  FROM kept GROUP BY first_word, second_word
+)
+SELECT first_word, second_word, n::BIGINT AS n, a * b / t AS expected,
+       round(2 * (n * ln(n / (a * b / t)) + CASE WHEN a > n THEN (a - n) * ln((a - n) / (a * (t - b) / t)) ELSE 0 END
+             + CASE WHEN b > n THEN (b - n) * ln((b - n) / ((t - a) * b / t)) ELSE 0 END
+             + CASE WHEN t - a - b + n > 0 THEN (t - a - b + n) * ln((t - a - b + n) / ((t - a) * (t - b) / t)) ELSE 0 END), 3) AS score
+FROM c
+"""

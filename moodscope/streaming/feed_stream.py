@@ -10,11 +10,10 @@ Output contracts:
   the parquet/CSV file sink, or ``foreachBatch`` writing each micro-batch
   to a folder named by its batch id in overwrite mode (a replayed batch
   rewrites the same folder instead of adding rows twice).
-- Aggregations run in update mode, with a watermark only where a delay is given,
-  so state for closed windows is dropped; each batch's changed rows go to
-  a changelog folder and the current result is the latest version of
-  every key, which is also what is left once the stream has read
-  everything.
+- Counts and deduplication keep what they need in the tables of ``stores``, so that
+  rows count however late they come and a micro-batch's work does not grow with
+  the age of the stream. ``start_window_counts`` uses Spark's own state and a
+  watermark instead, for results that must be final when they are written.
 """
 
 from __future__ import annotations
@@ -37,17 +36,12 @@ from moodscope.operators.words import top_k
 from moodscope.sources.scored_log import LOG_CSV_OPTIONS
 from moodscope.sources.tables import load_table, scratch_path, stream_table
 from moodscope.sources.vocab import stop_word_list
+from moodscope.streaming.stores import add_part, admit_new, read_admitted, read_merged, run_stream
 
 # Trigger interval of the scoring stream.
 DEFAULT_TRIGGER = "1200 seconds"
 
 
-def late_until(stream: DataFrame, delay: str | None) -> DataFrame:
-    """Set how late rows may arrive. Without ``delay`` every row counts, whenever it
-    comes, and the stream's state keeps growing; with it, later rows are dropped."""
-    return stream.withWatermark("received_at", delay) if delay else stream
-
-
 def _trigger(writer, interval: str | None, available_now: bool):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -256,64 +250,20 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path).select(*empty.columns)
 
 
-def dedupe_feed_stream(spark: SparkSession, root: str, base: str | None = None,
-                       delay: str | None = None, max_files: int | None = None) -> DataFrame:
+def dedupe_feed_stream(spark: SparkSession, root: str, base: str | None = None, max_files: int | None = None) -> DataFrame:
     """Pass each streamed message on once (re-sent copies dropped).
 
-    Files may arrive in any order. Copies share msg_id and arrival time, so a
-    ``delay`` can bound the state where later rows may be dropped.
-    The parquet file sink is exactly-once across restarts.
+    Files may arrive in any order and at any time. A micro-batch compares its messages with those
+    passed on earlier from the same days of arrival.
     """
     base = base or scratch_path(spark, "feed_dedupe")
     feed = stream_table(spark, root, "tweet_feed", max_files=max_files)
-    deduped = late_until(feed, delay).dropDuplicates(["msg_id", "received_at"])
-    q = (
-        deduped.writeStream.format("parquet")
-        .option("path", f"{base}/out")
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.parquet(f"{base}/out").select("msg_id", "received_at", "posted_at", "author", "text")
-
-
-def _changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{path}/batch_id={batch_id:010d}"
-        )
-
-    return write
-
-
-def run_update_stream(agg: DataFrame, base: str) -> None:
-    """Run an aggregating stream in update mode into a changelog until caught up."""
-    q = (
-        agg.writeStream.foreachBatch(_changelog_writer(f"{base}/changelog"))
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .outputMode("update")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-
+    run_stream(feed, lambda batch, batch_id: admit_new(batch, batch_id, f"{base}/out", ["msg_id"]), f"{base}/checkpoint")
+    return read_admitted(spark, f"{base}/out", feed)
 
-def latest_versions(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Current value of every key in a changelog: the row of its latest batch."""
-    log = spark.read.parquet(path)
-    latest = F.max_by(F.struct(*values), F.col("_batch")).alias("_v")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
-
-def window_counts(scored: DataFrame, delay: str | None, minutes: int = 20) -> DataFrame:
-    """Positive/negative counts per arrival window of deduplicated scored posts.
-
-    ``scored`` has ``msg_id, received_at, prediction``. Copies are dropped on
-    (msg_id, received_at). A ``delay`` bounds the state and drops later rows.
-    """
-    unique = late_until(scored, delay).dropDuplicates(["msg_id", "received_at"])
+def count_windows(unique: DataFrame, minutes: int = 20) -> DataFrame:
+    """Positive and negative counts per arrival window of scored posts without copies."""
     return unique.groupBy(F.window("received_at", f"{minutes} minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("prediction") == 1.0).alias("n_positive"),
@@ -339,7 +289,7 @@ def start_window_counts(
     check_text_column(feed)
     scored = model.transform(feed).select("msg_id", "received_at", "prediction")
     writer = (
-        window_counts(scored, delay).writeStream.format("parquet")
+        count_windows(scored.withWatermark("received_at", delay).dropDuplicates(["msg_id", "received_at"])).writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -347,39 +297,42 @@ def start_window_counts(
     return _trigger(writer, trigger, available_now).start()
 
 
-def feed_sentiment_per_window(spark: SparkSession, root: str, base: str | None = None,
-                              delay: str | None = None, max_files: int | None = None) -> DataFrame:
+def _summed(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Adds up parts of counts: all columns but ``keys``."""
+    return lambda parts: parts.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in parts.columns if c not in keys))
+
+
+def feed_sentiment_per_window(spark: SparkSession, root: str, base: str | None = None, max_files: int | None = None) -> DataFrame:
     """Streaming positive/negative counts per 20-minute arrival window (svc model)."""
     base = base or scratch_path(spark, "feed_windows")
     model = load_model(save_fixed_model(spark, root, "svc", f"{base}/model"))
     feed = stream_table(spark, root, "tweet_feed", max_files=max_files)
     check_text_column(feed)
     # Score first (narrow), then deduplicate only the columns the counts
-    # need: copies are exact, and the shuffle and state stay small.
+    # need: copies are exact, and the shuffle and the stored rows stay small.
     scored = model.transform(feed).select("msg_id", "received_at", "prediction")
-    agg = window_counts(scored, delay)
-    run_update_stream(agg, base)
-    return latest_versions(spark, f"{base}/changelog", ["window_start"], ["n", "n_positive", "n_negative"])
+    summed = _summed("window_start")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = admit_new(batch, batch_id, f"{base}/posts", ["msg_id"])
+        add_part(count_windows(new), batch_id, f"{base}/counts", summed)
+
+    run_stream(scored, write, f"{base}/checkpoint")
+    return read_merged(spark, f"{base}/counts", "window_start timestamp, n long, n_positive long, n_negative long", summed)
 
 
-def daily_top_feed_words_stream(spark: SparkSession, root: str, base: str | None = None,
-                                delay: str | None = None, max_files: int | None = None) -> DataFrame:
+def daily_top_feed_words_stream(spark: SparkSession, root: str, base: str | None = None, max_files: int | None = None) -> DataFrame:
     """Streaming word counts per UTC arrival day; the ten commonest per day, ranked."""
     base = base or scratch_path(spark, "feed_daily_words")
     stop = stop_word_list(load_table(spark, root, "stop_words"))
     feed = stream_table(spark, root, "tweet_feed", max_files=max_files)
     check_text_column(feed)
-    words = (
-        late_until(feed, delay)
-        .select("received_at", F.explode(word_tokens("text")).alias("word"))
-        .where(~F.col("word").isin(stop))
-    )
-    agg = words.groupBy(F.window("received_at", "1 day").alias("w"), "word").agg(
-        F.count(F.lit(1)).alias("n")
-    ).select(utc_date(F.col("w.start")).alias("day"), "word", "n")
-    run_update_stream(agg, base)
-    counts = latest_versions(spark, f"{base}/changelog", ["day", "word"], ["n"])
-    ranked = top_k(counts, 10, by=["day"], rank_col="rank")
+    words = feed.select(utc_date("received_at").alias("day"), F.explode(word_tokens("text")).alias("word")).where(~F.col("word").isin(stop))
+    summed = _summed("day", "word")
+    count = lambda batch, batch_id: add_part(
+        batch.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n")), batch_id, f"{base}/counts", summed)
+    run_stream(words, count, f"{base}/checkpoint")
+    ranked = top_k(read_merged(spark, f"{base}/counts", "day date, word string, n long", summed), 10, by=["day"], rank_col="rank")
     return ranked.select("day", F.col("rank").cast("int").alias("rank"), "word", "n")
 
 

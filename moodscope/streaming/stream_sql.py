@@ -34,3 +34,21 @@ SELECT day, rank, word, n FROM (
   SELECT day, row_number() OVER (PARTITION BY day ORDER BY n DESC, word COLLATE "C")::INTEGER AS rank, word, n
   FROM c) WHERE rank <= 10
 """
+
+AUTHOR_SESSIONS_STREAM_SQL = """
+WITH scored_input AS (
+  SELECT row_number() OVER () AS rid, author, coalesce(posted_at, received_at) AS posted, text AS txt
+  FROM (SELECT DISTINCT ON (msg_id) * FROM tweet_feed) WHERE author IS NOT NULL
+)
+""" + MARGINS_CTE + """
+, post AS (
+  SELECT i.author, i.posted, m.prediction, i.rid,
+         coalesce(i.posted - lag(i.posted) OVER (PARTITION BY i.author ORDER BY i.posted, i.rid) > INTERVAL 20 MINUTE, true) AS opens
+  FROM margins m JOIN scored_input i USING (rid) WHERE m.model = 'svc'
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY author ORDER BY posted, rid) AS session FROM post
+)
+SELECT author, min(posted) AS started_at, max(posted) AS ended_at, count(*)::BIGINT AS n_posts,
+       count(*) FILTER (WHERE prediction = 1.0)::BIGINT AS n_positive
+FROM numbered GROUP BY author, session
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from moodscope.plans import feed_jobs
-from moodscope.streaming import feed_stream, stream_sql
+from moodscope.streaming import feed_stream, sessions, stores, stream_sql, versions
 
 from conftest import assert_same_rows, data_root, duckdb_rows, spark_rows
 
@@ -147,3 +147,58 @@ def test_every_micro_batch_reports_its_latency(spark, tmp_path):
     assert len(got) == 3
     assert (sum(r["n_rows"] for r in got), max(r["newest_received_at"] for r in got)) == tuple(feed)
     assert all(r["duration_ms"] >= 0 for r in got)
+
+
+def test_author_sessions_match_a_batch_calculation(spark, tmp_path):
+    """Files come newest first, with a restart between them; some posts thus join sessions that were apart."""
+    src = data_root("odd")
+    staged = tmp_path / "tables"
+    for name in ("term_weights", "stop_words"):
+        spark.read.parquet(os.path.join(src, f"{name}.parquet")).write.parquet(f"{staged}/{name}.parquet")
+    feed = spark.read.parquet(os.path.join(src, "tweet_feed.parquet")).withColumn("_part", F.ntile(3).over(Window.orderBy(F.desc("received_at"), "msg_id")))
+    for part in (1, 2, 3):
+        feed.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(f"{staged}/tweet_feed.parquet")
+        got = sessions.author_sessions_stream(spark, str(staged), base=str(tmp_path / "run"))
+    again = sessions.author_sessions_stream(spark, str(staged), base=str(tmp_path / "run"))
+    want = duckdb_rows(stream_sql.AUTHOR_SESSIONS_STREAM_SQL, src)
+    assert_same_rows(spark_rows(got), want)
+    assert_same_rows(spark_rows(again), want)
+
+
+def test_parts_are_folded_and_a_repeated_batch_changes_nothing(spark, tmp_path):
+    path, summed = str(tmp_path / "counts"), lambda parts: parts.groupBy("k").agg(F.sum("n").alias("n"))
+    part = lambda i: spark.createDataFrame([(i % 2, 1), (7, i)], "k int, n long")
+    for i in (0, 1, 2, 2, 3, 4, 5, 5, 6):
+        stores.add_part(part(i), i, path, summed, fold_every=3)
+    assert sorted(os.listdir(f"{path}/folds")) == ["000000000002", "000000000005"]
+    got = stores.read_merged(spark, path, "k int, n long", summed)
+    assert sorted(map(tuple, got.collect())) == [(0, 4), (1, 3), (7, 21)]
+
+
+def test_a_batch_reads_only_the_days_of_its_rows(spark, tmp_path):
+    store = str(tmp_path / "seen")
+    batch = lambda *rows: spark.createDataFrame(rows, "msg_id long, day_of string").select("msg_id", F.to_timestamp("day_of").alias("received_at"))
+    first, second = batch((1, "2026-03-01 10:00:00"), (1, "2026-03-01 10:00:00"), (2, "2026-03-02 10:00:00")), batch((2, "2026-03-02 10:00:00"), (3, "2026-03-02 11:00:00"))
+    ids = lambda df: sorted(r.msg_id for r in df.collect())
+    assert ids(stores.admit_new(first, 0, store, ["msg_id"])) == [1, 2]
+    for part in (tmp_path / "seen" / "day=2026-03-01").rglob("*.parquet"):
+        part.write_bytes(b"not a table")  # reading this day would fail
+    assert ids(stores.admit_new(second, 1, store, ["msg_id"])) == [3]
+    assert ids(stores.admit_new(second, 1, store, ["msg_id"])) == [3]  # repeated after a stop
+
+
+def test_new_weights_apply_from_the_next_batch_on(spark, tmp_path):
+    weights = lambda w: spark.createDataFrame([("good", w), (None, 0.0)], "term string, weight double")
+    table, base, arrived = (str(tmp_path / name) for name in ("weights", "run", "arrived"))
+    posts = spark.createDataFrame([(1, "good"), (2, None)], "msg_id long, text string").coalesce(1)
+    score = lambda: versions.start_versioned_scoring(
+        spark, spark.readStream.schema(posts.schema).parquet(arrived), table, [], base, available_now=True).awaitTermination()
+    for version, weight in ((1, 1.0), (2, -1.0)):
+        assert versions.publish_weights(weights(weight), table) == version
+        posts.write.mode("append").parquet(arrived)
+        score()
+    got = sorted((r.version, r.msg_id, r.prediction) for r in spark.read.parquet(f"{base}/result").collect())
+    assert got == [(1, 1, 1.0), (1, 2, 0.0), (2, 1, 0.0), (2, 2, 0.0)]
+    # A batch that did not finish is scored again with the version it had first.
+    versions.publish_weights(weights(1.0), table)
+    assert [versions.version_of_batch(spark, table, f"{base}/versions", i) for i in range(3)] == [1, 2, 3]
