@@ -1,6 +1,7 @@
 """Expected-result SQL (DuckDB dialect) for the final results of the feed streams."""
 
 from moodscope.plans.feed_sql import MARGINS_CTE
+from moodscope.plans.log_sql import PARSED_LOG_CTE
 
 DEDUPE_FEED_STREAM_SQL = """
 SELECT DISTINCT msg_id, received_at, posted_at, author, text FROM tweet_feed
@@ -52,3 +53,14 @@ SELECT author, min(posted) AS started_at, max(posted) AS ended_at, count(*)::BIG
        count(*) FILTER (WHERE prediction = 1.0)::BIGINT AS n_positive
 FROM numbered GROUP BY author, session
 """
+
+AWAIT_REVIEWS_STREAM_SQL = PARSED_LOG_CTE + """
+, timely AS (
+  SELECT p.part_file, p.line_no, CAST(r.answer AS INTEGER) AS ours, r.answered_at,
+         row_number() OVER (PARTITION BY p.part_file, p.line_no ORDER BY r.answered_at, r.answer DESC) AS place
+  FROM parsed p JOIN reviews r USING (part_file, line_no)
+  WHERE r.answer IN ('0', '1') AND r.answered_at BETWEEN p.scored_at AND p.scored_at + INTERVAL 336 HOUR
+)
+SELECT p.part_file, p.line_no, p.sink, p.scored_at, p.prediction, t.ours, t.answered_at
+FROM parsed p LEFT JOIN timely t ON t.part_file = p.part_file AND t.line_no = p.line_no AND t.place = 1
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from moodscope.plans import feed_jobs
-from moodscope.streaming import feed_stream, sessions, stores, stream_sql, versions
+from moodscope.streaming import awaited, feed_stream, sessions, stores, stream_sql, versions
 
 from conftest import assert_same_rows, data_root, duckdb_rows, spark_rows
 
@@ -202,3 +203,44 @@ def test_new_weights_apply_from_the_next_batch_on(spark, tmp_path):
     # A batch that did not finish is scored again with the version it had first.
     versions.publish_weights(weights(1.0), table)
     assert [versions.version_of_batch(spark, table, f"{base}/versions", i) for i in range(3)] == [1, 2, 3]
+
+
+@pytest.mark.parametrize("late_days", [None, 3])
+def test_awaited_reviews_match_sql_across_restarts(spark, tmp_path, late_days):
+    """Answers arrive before or after their lines; with a stated lateness, both come in order of time."""
+    src, staged = data_root("odd"), tmp_path / "tables"
+    log, reviews = (spark.read.parquet(os.path.join(src, f"{name}.parquet")) for name in ("scored_lines", "reviews"))
+    log = log.withColumn("_at", F.coalesce(F.try_to_timestamp(F.substring_index("line", ",", 1)), F.lit("2026-03-01").cast("timestamp")))
+    tables = {"scored_lines": (log, "_at"), "reviews": (reviews, "answered_at")}
+    for part in range(3):
+        for name, (table, time) in tables.items():
+            by = F.hash("part_file", "line_no") if late_days is None else time
+            table.withColumn("_part", F.ntile(3).over(Window.orderBy(by))).where(F.col("_part") == part + 1).drop("_part", "_at").coalesce(1).write.mode(
+                "append").parquet(f"{staged}/{name}.parquet")
+    got = awaited.await_reviews_stream(spark, str(staged), base=str(tmp_path / "run"), max_files=1, late_days=late_days)
+    want = duckdb_rows(stream_sql.AWAIT_REVIEWS_STREAM_SQL, src)
+    assert_same_rows(spark_rows(got), want)
+    again = awaited.await_reviews_stream(spark, str(staged), base=str(tmp_path / "run"), max_files=1, late_days=late_days)
+    assert_same_rows(spark_rows(again), want)
+
+
+def test_lines_leave_day_by_day_and_late_ones_with_the_next_closing(spark, tmp_path):
+    base, day = str(tmp_path / "run"), lambda n: f"2026-03-{n:02} 12:00:00"
+    line, answer = (lambda n, no: ("p", no, day(n), None, None)), (lambda n, no, ours: ("p", no, None, ours, day(n)))
+
+    def arrive(batch: int, *rows: tuple) -> None:
+        df = spark.createDataFrame(rows, "part_file string, line_no long, s string, ours int, a string").selectExpr(
+            "part_file", "line_no", "'x' AS sink", "timestamp(s) AS scored_at", "1.0D AS prediction", "ours", "timestamp(a) AS answered_at",
+            "IF(s IS NULL, 'answer', 'line') AS kind", "date(coalesce(s, a)) AS day", f"{batch}L AS batch")
+        df.write.partitionBy("kind", "day", "batch").mode("append").parquet(f"{base}/arrived")
+
+    left = lambda: sorted((r.line_no, r.ours) for r in spark.read.option("recursiveFileLookup", "true").parquet(f"{base}/out").collect())
+    arrive(0, line(1, 1), line(5, 2), answer(3, 1, 0), answer(4, 1, 1), answer(20, 2, 1))
+    awaited.close_days(spark, base, 0, dt.date(2026, 3, 2))
+    assert left() == [(1, 0)]
+    arrive(1, line(1, 3), answer(2, 3, 1))
+    for _ in range(2):  # a repeated micro-batch closes the same days again
+        awaited.close_days(spark, base, 1, dt.date(2026, 3, 3))
+        assert left() == [(1, 0), (3, 1)]
+    awaited.close_days(spark, base, 1, dt.date.max)
+    assert left() == [(1, 0), (2, None), (3, 1)]
