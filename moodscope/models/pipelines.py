@@ -31,6 +31,7 @@ from moodscope.sources.vocab import collect_bounded
 
 # The class names in label order: prediction 0.0 is "0", 1.0 is "1".
 CLASS_LABELS = ["0", "1"]
+WORD_VECTOR_TASKS = 8
 
 
 def tokenizer_stage(pattern: str, input_col: str = "text", output_col: str = "words") -> SQLTransformer:
@@ -129,22 +130,20 @@ def positive_score(col: str) -> Column:
 
 def fit_word_vectors(tokens: DataFrame, col: str = "tokens", size: int = 100, min_count: int = 0,
                      window: int = 5, step: float = 0.025, max_iter: int = 1, seed: int = 42,
-                     num_partitions: int | None = None):
+                     num_partitions: int = WORD_VECTOR_TASKS):
     """Skip-gram word vectors for every token (``min_count=0`` keeps all).
 
-    Training is spread over ``num_partitions`` tasks (default: the
-    session's parallelism) so no single task holds the whole corpus; the
-    vocabulary itself lives on the driver, as ``pyspark.ml`` keeps it.
+    Training is spread over ``num_partitions`` tasks, each of which learns from its own part of the
+    rows. More tasks are faster but give weaker vectors in one pass, so their number does not follow
+    the cluster. The vocabulary itself lives on the driver, as ``pyspark.ml`` keeps it.
     """
-    if num_partitions is None:
-        num_partitions = max(1, tokens.sparkSession.sparkContext.defaultParallelism)
     w2v = Word2Vec(vectorSize=size, minCount=min_count, windowSize=window, stepSize=step, maxIter=max_iter,
                    seed=seed, numPartitions=num_partitions, inputCol=col, outputCol="features")
     return w2v.fit(tokens)
 
 
 def fit_embedding_network(train: DataFrame, hidden: Sequence[int] = (75, 10), max_iter: int = 100,
-                          seed: int = 1234, w2v_seed: int = 42, num_partitions: int | None = None) -> PipelineModel:
+                          seed: int = 1234, w2v_seed: int = 42, num_partitions: int = WORD_VECTOR_TASKS) -> PipelineModel:
     """Word tokens -> averaged word vectors -> multilayer perceptron.
 
     ``train`` has ``text`` and integer ``label``. Layers are 100 (vector

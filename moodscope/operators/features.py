@@ -26,6 +26,11 @@ def term_counts(df: DataFrame, tokens: Column | str) -> DataFrame:
     )
 
 
+def term_totals(df: DataFrame, tokens: Column | str) -> DataFrame:
+    """Occurrences and rows of each term, from one reading of the rows: ``term, n, df``."""
+    return df.select(F.inline(term_frequencies(tokens))).groupBy("term").agg(F.sum("tf").alias("n"), F.count(F.lit(1)).alias("df"))
+
+
 def count_threshold(counts: DataFrame, size: int) -> int:
     """The largest count ``t`` with at least ``size`` terms at or above it (else 0).
 
@@ -66,11 +71,10 @@ def document_frequency(df: DataFrame, tokens: Column | str) -> DataFrame:
 def idf_table(vocabulary: DataFrame, doc_freq: DataFrame, n_docs: Column | int, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
     """``term, df, idf`` for every vocabulary term.
 
-    idf = ln((N + 1) / (df + 1)) when df >= ``min_doc_freq``, else 0. The
-    vocabulary is bounded by its size parameter, so it is the broadcast side.
+    idf = ln((N + 1) / (df + 1)) when df >= ``min_doc_freq``, else 0.
     """
     n = F.lit(n_docs) if isinstance(n_docs, int) else n_docs
-    joined = F.broadcast(vocabulary.select("term")).join(doc_freq, "term", "left")
+    joined = vocabulary.select("term").join(doc_freq, "term", "left")
     dfc = F.coalesce(F.col("df"), F.lit(0)).cast("long")
     idf = F.when(dfc >= min_doc_freq, F.log((n + 1.0) / (dfc + 1.0))).otherwise(F.lit(0.0))
     return joined.select("term", dfc.alias("df"), idf.cast("double").alias("idf"))

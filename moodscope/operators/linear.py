@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodscope.functions.columns import as_col
-from moodscope.sources.vocab import collect_bounded
+from moodscope.sources.vocab import MAX_LOOKUP_ROWS
 
 TERMS_PER_MAP = 4
 
@@ -64,13 +64,17 @@ def prediction_from_margin(margin: Column | str) -> Column:
 def load_linear_models(term_weights: DataFrame, names: Sequence[str] | None = None) -> list[LinearModel]:
     """Read ``model, term, weight`` rows into models (bias = the null-term row).
 
-    Exact repeated rows are dropped first; the number of rows is checked
-    before they are collected.
+    Exact repeated rows are dropped first. Each model's number of rows is checked
+    before they are collected, so any number of models may share a table.
     """
     tw = term_weights.select("model", "term", "weight").dropDuplicates()
     if names is not None:
         tw = tw.where(F.col("model").isin(list(names)))
-    rows = collect_bounded(tw)
+    sizes = {r["model"]: r["count"] for r in tw.groupBy("model").count().collect()}
+    too_large = sorted(str(name) for name, n in sizes.items() if n > MAX_LOOKUP_ROWS)
+    if too_large:
+        raise ValueError(f"models {too_large} have more than {MAX_LOOKUP_ROWS} weights; refusing to collect them")
+    rows = tw.collect()
     models: dict[str, dict] = {}
     for r in rows:
         m = models.setdefault(r["model"], {"bias": 0.0, "weights": {}})

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from moodscope.functions.text import drop_words, emphasis_tokens, word_tokens
 from moodscope.operators.features import (
-    VOCAB_SIZE, document_frequency, idf_table, term_counts, tfidf_long as tfidf_rows, top_terms,
+    VOCAB_SIZE, idf_table, term_counts, term_totals, tfidf_long as tfidf_rows, top_terms,
 )
 from moodscope.operators.ranking import global_row_number
 from moodscope.operators.split import keyed_split
 from moodscope.operators.validate import VALID_LABELS
 from moodscope.plans.rejects import keep_rejects, rejected_posts, rejected_sentences
 from moodscope.sources.labelled import labelled_posts, labelled_sentences, read_header_csv, read_review_corpora
-from moodscope.sources.tables import load_table
+from moodscope.sources.tables import load_table, scratch_path
 from moodscope.sources.vocab import stop_word_list
 
 # The three review corpora of the sentence training set.
@@ -119,20 +119,23 @@ def training_vocabulary(spark: SparkSession, root: str, size: int = VOCAB_SIZE)
     return top_terms(term_counts(train, "filtered"), size)
 
 
+def _training_idf(spark: SparkSession, split: DataFrame) -> DataFrame:
+    """IDF of the training split's vocabulary; its sentences are tokenised once."""
+    train, path = split.where(F.col("split") == "train"), scratch_path(spark, "term_totals")
+    term_totals(train, "filtered").write.parquet(path)
+    totals = spark.read.parquet(path)
+    return idf_table(top_terms(totals), totals.select("term", "df"), train.count())
+
+
 def idf_weights(spark: SparkSession, root: str) -> DataFrame:
     """IDF of each vocabulary term over the training split (0 below df 5)."""
-    train = _filtered_split(spark, root).where(F.col("split") == "train")
-    vocab = top_terms(term_counts(train, "filtered"))
-    return idf_table(vocab, document_frequency(train, "filtered"), train.count())
+    return _training_idf(spark, _filtered_split(spark, root))
 
 
 def tfidf_long(spark: SparkSession, root: str) -> DataFrame:
     """TF-IDF of every sentence and vocabulary term it contains, in long form."""
     split = _filtered_split(spark, root)
-    train = split.where(F.col("split") == "train")
-    vocab = top_terms(term_counts(train, "filtered"))
-    idf = idf_table(vocab, document_frequency(train, "filtered"), train.count())
-    return tfidf_rows(split, "filtered", idf, ["corpus", "line_no", "split"])
+    return tfidf_rows(split, "filtered", _training_idf(spark, split), ["corpus", "line_no", "split"])
 
 
 def corpus_overlap(spark: SparkSession, root: str) -> DataFrame:

@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 from moodscope.models.pipelines import (
     fit_embedding_network, fit_tfidf_classifier, fit_tfidf_classifiers, linear_terms, positive_score, save_model,
 )
+from moodscope.operators.linear import load_linear_models
 from moodscope.operators.metrics import exact_auc
 from moodscope.operators.split import keyed_split, split_bucket
 from moodscope.plans.corpus_jobs import split_sentences, valid_sentences
+from moodscope.plans.feed_jobs import with_score_tokens
 from moodscope.plans.log_jobs import attached_log
 from moodscope.plans.training_jobs import valid_posts
 from moodscope.sources.tables import load_table, scratch_path, shared_dir
 from moodscope.sources.vocab import stop_word_list
+from moodscope.streaming.versions import publish_weights, published_versions, read_version
 
+RELEASED = ("svc", "logreg")
 FOLDS = 4
 STRENGTHS = (0.0, 0.01, 0.1)
 
@@ -41,6 +45,36 @@ def publish_model_weights(spark: SparkSession, root: str, path: str | None = Non
     return spark.read.parquet(path)
 
 
+def release_trained_model(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Release newly trained weights where they agree better with reviewers, and score the feed with the outcome.
+
+    Below ``table``, each model has its weights in numbered versions. The newest is in force, and earlier
+    ones stay, so a release can be undone by publishing the former version again.
+    """
+    table = table or scratch_path(spark, "released_weights")
+    weights = {"present": load_table(spark, root, "term_weights"), "trained": publish_model_weights(spark, root)}
+    models = {origin: {m.name: m for m in load_linear_models(rows, RELEASED)} for origin, rows in weights.items()}
+    reviewed = with_score_tokens(spark, root, attached_log(spark, root).where("ours IS NOT NULL"), "text")
+    right = lambda m: F.count_if((m.margin("_tokens") > 0) == (F.col("ours") == 1))
+    judged = reviewed.agg(F.count("*").alias("n"), *(right(m).alias(f"{origin}_{name}") for origin, of in models.items() for name, m in of.items())).first()
+    in_force = {}
+    for name in RELEASED:
+        path = f"{table}/{name}"
+        if not published_versions(spark, path):
+            publish_weights(weights["present"].where(F.col("model") == name), path)
+        if judged[f"trained_{name}"] > judged[f"present_{name}"]:
+            publish_weights(weights["trained"].where(F.col("model") == name), path)
+        in_force[name] = read_version(spark, path, published_versions(spark, path)[-1])
+    feed = with_score_tokens(spark, root, load_table(spark, root, "tweet_feed"), "text")
+    verdicts = [F.struct(F.lit(name).alias("model"), (in_force[name].margin("_tokens") > 0).alias("now"),
+                         (models["present"][name].margin("_tokens") > 0).alias("before")) for name in RELEASED]
+    scored = feed.select("msg_id", F.inline(F.array(*verdicts))).dropDuplicates(["msg_id", "model"]).groupBy("model").agg(
+        F.count("*").alias("n_posts"), F.count_if("now").alias("n_positive"), F.count_if(F.col("now") != F.col("before")).alias("n_changed"))
+    rows = [(name, judged["n"], judged[f"present_{name}"], judged[f"trained_{name}"], judged[f"trained_{name}"] > judged[f"present_{name}"]) for name in RELEASED]
+    schema = "model string, n_reviewed long, n_right_present long, n_right_trained long, released boolean"
+    return spark.createDataFrame(rows, schema).join(scored, "model", "left").fillna(0)
+
+
 def _scored(model: PipelineModel, name: str, rows: DataFrame, score: str, *keep: str) -> DataFrame:
     return model.transform(rows).select(
         F.lit(name).alias("model"), *keep, "label", "prediction", positive_score(score).alias("score"))
@@ -134,4 +168,4 @@ def tune_regularisation(spark: SparkSession, root: str) -> DataFrame:
 
 
 # The named jobs of this module, each (spark, root) -> DataFrame.
-JOBS = ("publish_model_weights", "retrain_with_reviews", "select_sentiment_model", "tune_regularisation")
+JOBS = ("publish_model_weights", "release_trained_model", "retrain_with_reviews", "select_sentiment_model", "tune_regularisation")

@@ -9,6 +9,7 @@ from moodscope.models.pipelines import fit_tfidf_classifiers, linear_terms, posi
 from moodscope.operators.linear import score_with_term_weights
 from moodscope.plans import corpus_jobs, model_jobs, training_jobs
 from moodscope.operators.split import keyed_split
+from moodscope.streaming.versions import published_versions
 
 from conftest import data_root
 
@@ -64,3 +65,12 @@ def test_cross_validation_predicts_every_training_row_once(spark):
     assert list(got.strength) == [0.0, 0.01, 0.1] and (got.n_valid == n_train).all()
     assert got.chosen.sum() == 1 and got.n_correct[got.chosen].iloc[0] == got.n_correct.max()
     assert got.test_accuracy[got.chosen].iloc[0] == pytest.approx(0.5, abs=0.5) and got.test_accuracy[~got.chosen].isna().all()
+
+
+def test_release_keeps_the_better_weights(spark, tmp_path):
+    got = {r["model"]: r for r in model_jobs.release_trained_model(spark, data_root("sf0.001"), str(tmp_path / "weights")).collect()}
+    assert set(got) == {"svc", "logreg"}
+    for name, r in got.items():
+        assert r["released"] == (r["n_right_trained"] > r["n_right_present"]) and (r["released"] or r["n_changed"] == 0)
+        versions = published_versions(spark, str(tmp_path / "weights" / name))
+        assert versions == ([1, 2] if r["released"] else [1]) and r["n_positive"] <= r["n_posts"] > 0
