@@ -1,9 +1,9 @@
 """Language identification that weighs text, markup, address and host together.
 
 Each kind of evidence gives a likelihood for every language, and Bayes' rule
-multiplies them. The text's comes from a naive Bayes model over byte trigrams,
-a declared markup language and an address suffix from how often sources declare
-it rightly, and the host's from the other pages of the same host. A host with
+multiplies them. The text's comes from a naive Bayes model over byte trigrams, a
+declared markup language's from how often sources declare it rightly, and those of an address
+suffix and a host from the other pages that share them. A host with
 few pages leans on its domain, a domain on the whole table. Besides the known
 languages there is ``und`` for text that looks like none of them.
 """
@@ -23,7 +23,7 @@ TRAINING_ROWS = 2_000  # labelled texts the trigram model is fitted on, shared e
 LEAST_ROWS = 50  # of each language, if it has so many
 TABLE_BITS = 16  # trigrams share 2**16 counters
 EVIDENCE_TRIGRAMS = 40  # neighbouring trigrams repeat each other, so a text counts as at most this many
-DECLARED_RIGHT = 0.9  # share of declarations and language suffixes taken to be right
+DECLARED_RIGHT = 0.9  # share of declarations taken to be right
 UNDETERMINED_PRIOR = 1e-8  # most text is in some language
 PRIOR_PAGES = 10.0  # weight of the wider level in a host's or domain's prior
 
@@ -84,7 +84,7 @@ def identify_languages(rows: DataFrame, model: TrigramModel) -> DataFrame:
     """``id, lang, probability, identified`` of every row of ``rows``.
 
     ``rows`` has ``id`` (any type), ``text``, ``declared`` (markup language),
-    ``suffix`` (language part of the address) and ``host``; all but ``id`` may be
+    ``suffix`` (last part of the address's domain, or a language folder) and ``host``; all but ``id`` may be
     null, which means no such evidence. ``identified`` is false if ``und`` wins or
     if there is no text to identify: null, empty, or without letters.
     Repeated rows each get a result.
@@ -100,21 +100,21 @@ def identify_languages(rows: DataFrame, model: TrigramModel) -> DataFrame:
 
     def says(code: str) -> Column:
         """Log-likelihood of a declaration under each language; a code we don't know says nothing."""
-        code = F.lower(F.substring(F.coalesce(F.col(code), F.lit("")), 1, 2))
+        code = F.lower(F.regexp_extract(F.coalesce(F.col(code), F.lit("")), "^[A-Za-z]+", 0))  # "pt-BR" is "pt"
         wrong = (1 - DECLARED_RIGHT) / max(1, len(languages) - 1)
         return F.array(*(
             F.when(~code.isin(languages), 0.0).when(code == lang, float(np.log(DECLARED_RIGHT))).otherwise(float(np.log(wrong)))
             for lang in languages))
 
     domain = F.regexp_extract("host", r"([^.]+(?:\.[^.]+)?)$", 1)
-    fused_logs = F.transform("from_text", lambda x, i: x + F.col("from_markup")[i] + F.col("from_suffix")[i] + F.when(
+    fused_logs = F.transform("from_text", lambda x, i: x + F.col("from_markup")[i] + F.when(
         i == len(languages) - 1, float(np.log(UNDETERMINED_PRIOR))).otherwise(0.0))
     judged = rows.select(
         "id", F.coalesce("host", F.lit("")).alias("host"), F.coalesce(domain, F.lit("")).alias("domain"),
         F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letters"),
         text_evidence(F.coalesce("text", F.lit(""))).alias("from_text"), says("declared").alias("from_markup"),
-        says("suffix").alias("from_suffix"),
-    ).select("id", "host", "domain", "has_letters", fused_logs.alias("logs"))
+        F.coalesce(F.lower("suffix"), F.lit("")).alias("suffix"),
+    ).select("id", "host", "domain", "suffix", "has_letters", fused_logs.alias("logs"))
     judged = _with_probabilities(judged, "logs", "own").checkpoint()
     # Expected pages per language, summed per host, domain and table.
     sums = [F.sum(F.col("own")[i]).alias(f"n{i}") for i in range(len(languages))]
@@ -127,8 +127,15 @@ def identify_languages(rows: DataFrame, model: TrigramModel) -> DataFrame:
     smooth = lambda n, wider: F.transform(n, lambda x, i: (x + PRIOR_PAGES * wider[i]) / (F.col("all") + PRIOR_PAGES))
     domains = level("domain").withColumn("all", _total("n")).select("domain", smooth(F.col("n"), everywhere).alias("wider"))
     hosts = level("domain", "host").join(domains, "domain").select("host", F.col("n").alias("pages"), "wider")
-    # A page is no evidence about itself, so its own share leaves its host's count.
-    others = F.transform("pages", lambda x, i: F.greatest(x - F.col("own")[i], F.lit(0.0)))
+    # A page is no evidence about itself, so its own share leaves the counts of its host and suffix.
+    without_own = lambda pages: F.transform(pages, lambda x, i: F.greatest(x - F.col("own")[i], F.lit(0.0)))
+    others = without_own("pages")
+    # A suffix speaks for the languages that are commoner below it than elsewhere, whatever its letters mean.
+    suffixes = judged.where("suffix <> ''").groupBy("suffix").agg(F.array(*sums).alias("pages"))
+    told = judged.join(suffixes, "suffix", "left").withColumn("n", without_own("pages")).withColumn("all", _total("n")).withColumn(
+        "from_suffix", F.zip_with(smooth(F.col("n"), everywhere), everywhere, lambda x, usual: F.log(x / usual)))
+    judged = told.withColumn("logs", F.when(F.col("pages").isNull(), F.col("logs")).otherwise(
+        F.zip_with("logs", "from_suffix", lambda x, y: x + y))).drop("pages", "n", "all", "from_suffix")
     fused = judged.join(hosts, "host").withColumn("others", others).withColumn("all", _total("others")).withColumn(
         "prior", smooth(F.col("others"), F.col("wider"))
     ).withColumn("fused", F.zip_with("logs", "prior", lambda x, p: x + F.log(p))).select("id", "has_letters", "fused")
@@ -142,11 +149,11 @@ def identify_languages(rows: DataFrame, model: TrigramModel) -> DataFrame:
 def page_evidence(pages: DataFrame) -> DataFrame:
     """``id, text, declared, suffix, host`` of ``pages(id, url, html)``: visible text and declarations."""
     visible = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>|&\w+;", " ")
-    country = F.regexp_extract("url", r"^\w+://[^/?#]*\.([a-z]{2})(?::\d+)?(?:[/?#]|$)", 1)
-    folder = F.regexp_extract("url", r"^\w+://[^/?#]+/([a-z]{2})(?:[/?#-]|$)", 1)
+    domain = F.regexp_extract("url", r"(?i)^\w+://[^/?#]*(\.[a-z]+)(?::\d+)?(?:[/?#]|$)", 1)
+    folder = F.regexp_extract("url", r"(?i)^\w+://[^/?#]+(/[a-z]{2})(?:[/?#-]|$)", 1)
     return pages.select(
-        "id", visible.alias("text"), F.regexp_extract("html", r"""(?i)<html[^>]*\blang\s*=\s*["']?([a-z]{2})""", 1).alias("declared"),
-        F.when(folder != "", folder).otherwise(country).alias("suffix"),
+        "id", visible.alias("text"), F.regexp_extract("html", r"""(?i)<html[^>]*\blang\s*=\s*["']?([a-z-]+)""", 1).alias("declared"),
+        F.when(folder != "", folder).otherwise(domain).alias("suffix"),
         F.lower(F.regexp_extract("url", r"^\w+://(?:[^/?#@]*@)?([^/?#:]+)", 1)).alias("host"))
 
 

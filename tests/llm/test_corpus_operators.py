@@ -236,6 +236,29 @@ def test_languages_use_all_evidence(spark, docs, empty):
     assert language_id.identify_languages(rows.where("false"), model).count() == 0
 
 
+def test_declarations_and_suffixes_mean_what_they_say(spark):
+    """Short texts that fit two languages equally; a code for a third language, and a suffix whose letters mislead."""
+    model = language_id.TrigramModel([("fi", "talo ja puutarha ovat siellä"), ("ca", "la casa i el jardí hi són"), ("en", "the house and the garden are there")] * 5)
+    pages = [(i, f"https://h{i}.example.ca/x", "<html><p>the house and the garden are there</p></html>") for i in range(12)]
+    pages += [(100, "https://a.example.ca/", "<html><p>77 x</p></html>"), (101, "https://b.example.org/", '<html lang="fil"><p>77 x</p></html>'),
+              (102, "https://b.example.org/", '<html lang="FI-fi"><p>77 x</p></html>')]
+    evidence = language_id.page_evidence(spark.createDataFrame(pages, "id long, url string, html string"))
+    assert {r.id: (r.declared, r.suffix) for r in evidence.where("id > 99").collect()} == {100: ("", ".ca"), 101: ("fil", ".org"), 102: ("FI-fi", ".org")}
+    got = {r.id: r.lang for r in language_id.identify_languages(evidence, model).collect()}
+    assert got[100] == "en" and got[101] != "fi" and got[102] == "fi"
+
+
+def test_held_out_documents_are_identified(spark):
+    """The declared language of the documents stays hidden; the model learns from other documents."""
+    from conftest import data_root
+
+    documents = spark.read.parquet(f"{data_root('sf0.01')}/documents.parquet").where("length(text) > 200")
+    model = language_id.train_trigrams(documents.where("doc_id % 2 = 0"))
+    hidden = documents.where("doc_id % 2 = 1").selectExpr("doc_id AS id", "text", "lang AS true_lang", "string(null) AS lang", "string(null) AS source")
+    found = language_id.identify_languages(language_id.document_evidence(hidden), model).join(hidden.select("id", "true_lang"), "id")
+    assert found.where("lang = true_lang").count() >= 0.95 * found.count() > 0
+
+
 def test_rare_languages_are_known(spark):
     rows = spark.range(20_000).selectExpr("IF(id < 8, concat('x', id), 'en') AS lang", "concat('text ', id) AS text")
     assert language_id.train_trigrams(rows).languages == ["en", *(f"x{i}" for i in range(8)), "und"]
