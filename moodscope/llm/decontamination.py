@@ -1,11 +1,11 @@
 """Finding benchmark passages in training text with a positional inverted index.
 
-For each window of benchmark words, the two terms that are rarest in the training
-text decide where to look. The index stores the postings of those terms alone:
-document, position, and the words around it. A window's two posting lists, each
-moved back by its term's offset in the window, name the places where the window
-could start; they are intersected, and the words around each surviving posting
-tell an exact phrase from one whose rare terms merely stand near each other.
+For each window of benchmark words, the terms that are rarest in the training text
+decide where to look. The index stores the postings of those terms alone: document,
+position, and the words around it. A window's posting lists, each moved back by its
+term's offset in the window, name the places where the window could start, and the
+places that two of the lists agree on are matches. An exact phrase needs two terms.
+A changed one may lack any of its words, so it is sought by the pairs of three.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodscope.llm.lookups import small_or_shuffled
+from moodscope.llm.tables import written
 from moodscope.sources.tables import load_table, shared_dir, table_path
 
 WINDOW = 10
 NEAR = 1  # words by which the distance of two rare terms may differ from the benchmark's
+LEAST_SHARE = 0.8  # of a window's different words, for a passage with changed words
 # ASCII characters other than letters and digits separate words; all non-ASCII ones belong to words.
 SEPARATORS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -42,26 +44,25 @@ def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
     ).distinct().withColumn("window_id", F.xxhash64("terms"))
 
 
-def rarest_terms(texts: DataFrame, windows: DataFrame) -> DataFrame:
-    """``window_id, terms, term_1, offset_1, term_2, offset_2`` for each distinct window.
+def rarest_terms(texts: DataFrame, windows: DataFrame, n_terms: int = 2) -> DataFrame:
+    """``window_id, terms, term, offset, others``: the ``n_terms`` rarest terms of each distinct window.
 
-    The terms are the two that occur least often in ``texts(words)``, but do occur;
-    the last term of a tie wins. A window of one word has the same term twice. Longer
-    windows with fewer than two such words are left out, as nothing can be near them.
+    They are those that occur least often in ``texts(words)``, but do occur; the last
+    term of a tie wins. ``others`` has the words of the window's other rare terms. Windows
+    of several words with fewer than two that occur are left out, as nothing can be near them.
     """
     distinct = windows.select("window_id", "terms").dropDuplicates(["window_id"])
     vocabulary = small_or_shuffled(distinct.select(F.explode("terms").alias("word")).select(F.xxhash64("word").alias("term")).distinct())
     # The outer form keeps Spark from testing, and so computing, the words twice.
     found = texts.select(F.explode_outer("words").alias("word")).select(F.xxhash64("word").alias("term")).join(
         vocabulary, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n"))
-    ranked = distinct.select("window_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "word")).withColumn(
-        "term", F.xxhash64("word")).join(found, "term").groupBy("window_id", "length").agg(
-        F.sort_array(F.collect_list(F.struct("n", (-F.col("offset")).alias("back"), "term"))).alias("by_count"))
-    first, second = F.col("by_count")[0], F.coalesce(F.get("by_count", F.lit(1)), F.col("by_count")[0])
-    return ranked.where("length = 1 OR size(by_count) > 1").select(
-        "window_id", first["term"].alias("term_1"), (-first["back"]).alias("offset_1"),
-        second["term"].alias("term_2"), (-second["back"]).alias("offset_2"),
-    ).join(distinct, "window_id")
+    by_count = F.sort_array(F.collect_list(F.struct("n", (-F.col("offset")).alias("back"), "term", "word")))
+    rarest = distinct.select("window_id", F.posexplode("terms").alias("offset", "word")).withColumn(
+        "term", F.xxhash64("word")).join(found, "term").groupBy("window_id").agg(F.slice(by_count, 1, n_terms).alias("rarest"))
+    others = F.transform(F.filter("rarest", lambda r: r["back"] != F.col("one.back")), lambda r: r["word"])
+    return rarest.join(distinct, "window_id").where("size(terms) = 1 OR size(rarest) > 1").select(
+        "window_id", "terms", "rarest", F.explode("rarest").alias("one")).select(
+        "window_id", "terms", F.col("one.term").alias("term"), (-F.col("one.back")).alias("offset"), others.alias("others"))
 
 
 def positional_index(texts: DataFrame, terms: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -75,35 +76,34 @@ def positional_index(texts: DataFrame, terms: DataFrame, window: int = WINDOW) -
     postings = texts.select("text_id", "words", F.posexplode_outer("words").alias("at", "word")).withColumn(
         "term", F.xxhash64("word")).join(small_or_shuffled(terms), "term")
     around = F.slice("words", begin + 1, F.col("at") + window - begin)
-    return postings.select("term", "text_id", "at", around.alias("around")).checkpoint()
+    return written(postings.select("term", "text_id", "at", around.alias("around")), "postings")
 
 
-def find_windows(index: DataFrame, queries: DataFrame, window: int = WINDOW, near: int = 0) -> DataFrame:
+def find_windows(index: DataFrame, queries: DataFrame, window: int = WINDOW, near: int = 0, least_share: float = LEAST_SHARE) -> DataFrame:
     """``text_id, window_id, start, length, exact, share`` for the places where windows occur.
 
-    Exact phrases always count. With ``near`` above 0, so do places where the two
-    rarest terms stand up to ``near`` words closer or farther apart than in the
-    window; ``exact`` is false for these. ``share`` tells how many of the window's
-    different words stand at the place, or up to ``near`` words beside it. The index
-    must be made for windows of ``window + near`` words.
+    Exact phrases always count. With ``near`` above 0, so do places where two of the
+    rare terms stand up to ``near`` words closer or farther apart than in the
+    window, if at least ``least_share`` of the window's different words stand at the
+    place, or up to ``near`` words beside it; ``exact`` is false for these, and ``share``
+    tells how many do. The index must be made for windows of ``window + near`` words.
     """
-    queries = small_or_shuffled(queries)
-    # Both terms of a match stand in the words around either, so postings without the other term can go before the shuffle.
-    beside = lambda offset: F.array_contains("around", F.get("terms", F.col(offset)))
-    first = index.join(queries.withColumnRenamed("term_1", "term"), "term").where(beside("offset_2")).select(
-        "text_id", "window_id", (F.col("at") - F.col("offset_1")).alias("start"), "at", "offset_1", "around", "terms")
-    second = index.join(queries.select("window_id", F.col("term_2").alias("term"), "offset_1", "offset_2", "terms"), "term").where(beside("offset_1")).select(
-        "text_id", "window_id", (F.col("at") - F.col("offset_2")).alias("start"))
-    if near:
-        second = second.select("text_id", "window_id", F.explode(F.sequence(F.col("start") - near, F.col("start") + near)).alias("start"))
-    begin = F.least("at", F.lit(window + near - 1)) - F.col("offset_1")  # of the window within around
+    beside = [F.coalesce(F.array_contains("around", F.get("others", F.lit(i))), F.lit(False)) for i in (0, 1)]
+    begin = F.least("at", F.lit(window + near - 1)) - F.col("offset")  # of the window within around
     exact = (begin >= 0) & (F.slice("around", F.greatest(begin, F.lit(0)) + 1, F.size("terms")) == F.col("terms"))
     from_word = F.greatest(begin - near, F.lit(0))
     there = F.slice("around", from_word + 1, F.greatest(begin + F.size("terms") + near - from_word, F.lit(0)))
     share = F.size(F.array_intersect("terms", there)) / F.size(F.array_distinct("terms"))
-    both = first.join(second, ["text_id", "window_id", "start"], "left_semi").select(
-        "text_id", "window_id", "start", F.size("terms").alias("length"), exact.alias("exact"), share.alias("share"))
-    return both if near else both.where("exact")
+    # The words around a posting already tell most chance meetings from matches, before anything is shuffled.
+    likely = index.join(small_or_shuffled(queries), "term").where((F.size("terms") == 1) | beside[0] | beside[1]).where(
+        share >= least_share if near else exact)
+    starts = written(likely.select("text_id", "window_id", (F.col("at") - F.col("offset")).alias("start"), "offset",
+                                   F.size("terms").alias("length"), exact.alias("exact"), share.alias("share")), "starts")
+    other = starts.select(F.col("text_id").alias("_text"), F.col("window_id").alias("_window"), F.col("offset").alias("_offset"),
+                          F.explode(F.sequence(F.col("start") - near, F.col("start") + near)).alias("_start"))
+    agreed = (F.col("text_id") == F.col("_text")) & (F.col("window_id") == F.col("_window")) & (F.col("start") == F.col("_start"))
+    return starts.join(other, agreed & ((F.col("offset") != F.col("_offset")) | (F.col("length") == 1)), "left_semi").drop(
+        "offset").dropDuplicates(["text_id", "window_id", "start"])
 
 
 def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW, near: int = NEAR) -> DataFrame:
@@ -111,11 +111,10 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW,
 
     ``n_hit`` counts the words that lie inside an occurrence of any window of
     ``items(item_id, text)``, and ``items`` lists the ids of the items whose windows occur.
-    ``n_near`` counts the places where a window's two rarest terms stand about as far apart as
-    in the window, but the words differ; ``near_items`` lists their items, and ``near_share`` is the
-    largest share of a window's words at such a place (0 without one), near 1 for a copy with a
-    word added, removed or replaced. Null
-    and empty texts have no words, items without words match nothing, and a null
+    ``n_near`` counts the places that have most of a window's words, its rare ones about as far apart
+    as there, but not the exact phrase (see ``find_windows``); ``near_items`` lists their items, and
+    ``near_share`` is the largest share of a window's words at such a place (0 without one), near 1
+    for a copy with a word added, removed or replaced. Null and empty texts have no words, items without words match nothing, and a null
     ``item_id`` is not listed. Repeated rows each get the same result. ``text_id`` is a
     hash of the row's id and text.
     """
@@ -123,9 +122,9 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW,
     text_id = F.xxhash64("doc_id", "text").alias("text_id")
     texts = documents.select(text_id, words_of("text").alias("words"))
     windows = item_windows(items, window).checkpoint()
-    queries = rarest_terms(texts, windows).checkpoint()
-    terms = queries.select(F.col("term_1").alias("term")).union(queries.select("term_2")).distinct()
-    places = find_windows(positional_index(texts, terms, window + near), queries, window, near).distinct().checkpoint()
+    queries = rarest_terms(texts, windows, 3 if near else 2).checkpoint()
+    index = positional_index(texts, queries.select("term").distinct(), window + near)
+    places = find_windows(index, queries, window, near).checkpoint()
     inside = F.array_distinct(F.flatten(F.transform(
         F.collect_set(F.when(F.col("exact"), F.struct("start", "length"))), lambda p: F.sequence(p["start"], p["start"] + p["length"] - 1))))
     hits = places.groupBy("text_id").agg(

@@ -101,9 +101,21 @@ def test_changed_benchmark_passages_are_near(spark):
     assert [got[i].n_hit for i in range(5)] == [10, 0, 0, 0, 0] and got[0]["items"] == ["1"]
     assert got[0].near_items == ["2"] and got[0].near_share == 0.9
     assert got[1].near_items == ["1", "2"] and got[1].near_share == 1.0
+    assert got[2].near_items == got[3].near_items == ["1", "2"] and got[2].near_share == got[3].near_share == 0.9
     assert got[4].n_near == 0 and got[4].near_share == 0.0
 
 
+def test_one_changed_word_never_hides_a_passage(spark):
+    """Every word of a ten-word item replaced, removed or preceded by another one in turn, among texts that use the words too."""
+    words = "amber birch cedar delta ember fjord grove heron inlet jetty".split()
+    changed = [[*words[:i], *new, *words[i + cut:]] for i in range(10) for new, cut in ((["knoll"], 1), ([], 1), (["knoll"], 0))]
+    noise = [[w, "maple"] * (i + 1) for i, w in enumerate(words)] + [words[::-1]]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(changed + noise)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    near = {r.doc_id for r in decontamination.contamination(rows, items).where("n_hit > 0 OR near_share >= 0.9").collect()}
+    assert near == set(range(len(changed)))
+
+
 def test_order_minhash_sees_order(spark, docs, empty):
     half = [f"word{i}" for i in range(400)]
     pair = spark.createDataFrame([(" ".join(half), " ".join(half[200:] + half[:200]))], "a string, b string")
