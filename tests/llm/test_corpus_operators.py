@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from itertools import combinations
 
@@ -231,11 +232,36 @@ def test_repeated_passages_go_from_the_later_document(spark, docs, empty):
 
 
 def test_repeated_and_moved_lines_go_too():
-    long = [True] * 9
-    assert line_dedup.repeated_lines([1, 2, 3], [7, 2, 8, 2, 9], long) == [1, 3]
-    assert line_dedup.repeated_lines([7, 2, 8, 2, 9], [1, 2, 3], long) == [1]
-    assert line_dedup.repeated_lines([1, 2, 3, 4, 5, 6], [4, 5, 6, 0, 1, 2, 3], long) == [0, 1, 2, 4, 5, 6]
-    assert line_dedup.repeated_lines([1, 2, 0, 1, 3], [8, 1, 3, 9, 3], [False, True, False, False, False]) == [1, 2]
+    long = [8] * 9
+    assert line_dedup.repeated_lines([1, 2, 3], [7, 2, 8, 2, 9], long[:5]) == [1, 3]
+    assert line_dedup.repeated_lines([7, 2, 8, 2, 9], [1, 2, 3], long[:3]) == [1]
+    assert line_dedup.repeated_lines([1, 2, 3, 4, 5, 6], [4, 5, 6, 0, 1, 2, 3], long[:7]) == [0, 1, 2, 4, 5, 6]
+    assert line_dedup.repeated_lines([1, 2, 0, 1, 3], [8, 1, 3, 9, 3], [1, 8, 1, 1, 1]) == [1, 2]
+
+
+def test_passages_of_short_lines_and_without_spaces_go(spark):
+    code = "\n".join(f"call_{i}(x);" for i in range(10))
+    chinese = "这个段落没有空格但是它很长所以可以识别"  # a long line without spaces
+    rows = spark.createDataFrame([(1, f"{code}\none"), (2, f"two\n{code}"), (3, f"three\n{chinese}"), (4, f"{chinese}\nfour\ncall_1(x);\ncall_2(x);")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(rows).collect()}
+    assert got == {1: f"{code}\none", 2: "two", 3: f"three\n{chinese}", 4: "four\ncall_1(x);\ncall_2(x);"}
+
+
+def test_no_shared_run_of_lines_is_left_and_nothing_else_goes(spark):
+    """Against all pairs of documents, made of few different lines of one to nine words, some of them empty."""
+    rng = random.Random(5)
+    lines = ["", *(" ".join([f"w{i}"] * (1 + i % 9)) for i in range(60))]
+    docs = [[rng.choice(lines) for _ in range(rng.randrange(1, 14))] for _ in range(60)]
+    size = lambda part: sum(len(line.split()) for line in part)
+    shared = lambda part, earlier: any(part == doc[i:i + len(part)] for doc in earlier for i in range(len(doc)))
+    rows = spark.createDataFrame([(i, "\n".join(doc)) for i, doc in enumerate(docs)], "doc_id long, text string")
+    for r in line_dedup.drop_repeated_lines(rows).collect():
+        doc, removed = docs[r.doc_id], set(r.removed)
+        blocks = [range(i, j) for i in range(len(doc)) for j in range(i + 1, len(doc) + 1)
+                  if size(doc[i:j]) >= 8 and shared(doc[i:j], docs[:r.doc_id])]
+        shortest = [b for b in blocks if doc[b[0]] and size(doc[b[0]:b[-1]]) < 8]
+        assert {at for b in shortest for at in b} <= removed <= {at for b in blocks for at in b}
 
 
 def test_languages_use_all_evidence(spark, docs, empty):
