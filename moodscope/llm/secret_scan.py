@@ -3,8 +3,8 @@
 Two searches run over each whole text. Fixed patterns find ``password=...``
 pairs, access key ids and long hex strings. An assignment-aware lexer then reads
 ``name = value`` in its usual spellings, follows names to the literals they were
-given earlier (joined with ``+`` too), and scores each literal by how sensitive
-the name is that receives it and by how much the literal looks like a real value.
+given earlier (joined with ``+`` or named inside a string too), and scores each literal by
+how sensitive the name is that receives it and by how much the literal looks like a real value.
 """
 
 from __future__ import annotations
@@ -31,14 +31,21 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # name, an optional closing quote or bracket, an optional type, and an assignment sign
 PAIR = re.compile(
     r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*)["'\])]{0,2}[ \t]*"""
-    r"""(?::[ \t]*[&*]?(?P<type>[A-Za-z_][\w.]*)(?:[ \t]*[|&][ \t]*[A-Za-z_][\w.]*|\[[^\]=\n"']*\]+|<[^=\n"']*>|\?)*+[ \t]*=(?![=>])|:=|=>|=(?!=)|:(?!:))[ \t]*"""
+    r"""(?::[ \t]*[&*]?(?P<type>[A-Za-z_][\w.]*)(?:[ \t]*[|&][ \t]*[A-Za-z_][\w.]*|\[[^\]=\n"']*\]+|<[^=\n"']*>|\?)*+[ \t]*=(?![=>])|(?P<more>\+=)|[:?]=|=>|=(?!=)|:(?!:))[ \t]*"""
 )
+# What may stand before a value: the lookup whose default it is, an opening bracket, or the sign of a YAML block.
+LOOKUP = re.compile(r"""[\w.]*(?i:env|environ|get)\w*\([ \t]*(?:"[^"\n]*"|'[^'\n]*')[ \t]*,[ \t]*""")
+BRACKET = re.compile(r"[(\[]\s*(?=[A-Za-z]{0,2}[\"'])")
+BLOCK = re.compile(r"[|>][+-]?[ \t]*\r?\n[ \t]+")
 # A literal may have a prefix (b"...") and escapes; its value is taken as written.
 PART = re.compile(
-    r"""(?:[A-Za-z@$]{1,2}8?(?=["']))?(?:"(?P<double>(?:[^"\n\\]|\\.)*)"|'(?P<single>(?:[^'\n\\]|\\.)*)')"""
-    r"""|`(?P<back>[^`\n]*)`|(?P<bare>[^\s,;"'`(){}\[\]]+)"""
+    r"""(?:[A-Za-z@$]{1,2}8?(?=["']))?(?:"{3}(?P<doubles>(?:[^"\\]++|\\.|"(?!""))*+)"{3}|'{3}(?P<singles>(?:[^'\\]++|\\.|'(?!''))*+)'{3}"""
+    r"""|"(?P<double>(?:[^"\n\\]|\\.)*)"|'(?P<single>(?:[^'\n\\]|\\.)*)')"""
+    r"""|`(?P<back>[^`\n]*)`|(?P<bare>(?:[^\s,;"'`(){}\[\]$]++|\$\{\w+\}|\$)++)""", re.S
 )
 PLUS = re.compile(r"[ \t]*\+[ \t]*")
+IN_BRACKETS = re.compile(r"\s*\+\s*|\s*(?=[A-Za-z]{0,2}[\"'])")  # strings side by side are joined
+REFERENCE = re.compile(r"\$?\{(?P<braced>[A-Za-z_]\w*)\}|\$(?P<plain>[A-Za-z_]\w*)")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # How sensitive a target is, by the last word or two of its name.
 SENSITIVE = {
@@ -90,32 +97,50 @@ def value_weight(literal: Literal) -> float:
     return 0.6 if literal.quoted else 0.0
 
 
-def read_value(text: str, at: int, known: dict[str, Literal]) -> Literal | None:
-    """The literal written at ``at``, with known names replaced and ``+`` joined."""
+def read_value(text: str, at: int, known: dict[str, list[Literal]]) -> Literal | None:
+    """The literal written at ``at``, with known names replaced and its parts joined.
+
+    A bare word stands for a quoted literal only, but ``$NAME`` and ``{NAME}`` for any.
+    """
     places: dict[tuple[int, int], None] = {}  # in order, each once: names that are joined to themselves double at every step
-    size, quoted = 0, False
+    size, quoted, joint = 0, False, PLUS
+    if lookup := LOOKUP.match(text, at):
+        at = lookup.end()
+    elif bracket := BRACKET.match(text, at):
+        at, joint = bracket.end(), IN_BRACKETS
+    elif block := BLOCK.match(text, at):
+        at = block.end()
     while part := PART.match(text, at):
         kind = part.lastgroup
-        if kind == "bare" and part["bare"] in known:
-            found = known[part["bare"]]
-            places |= dict.fromkeys(found.places)
-            size, quoted = size + found.size, quoted or found.quoted
+        start, end = part.span(kind)
+        if kind == "bare" and any(l.quoted for l in known.get(part["bare"], ())):
+            named, start = [(start, end, known[part["bare"]])], end
         else:
-            start, end = part.span(kind)
+            named = [(*r.span(), known[r[r.lastgroup]]) for r in REFERENCE.finditer(text, start, end) if r[r.lastgroup] in known]
+            quoted = quoted or kind != "bare"
             if kind == "bare":
                 end = start + len(part["bare"].rstrip("."))
+        for name_start, name_end, found in named:
+            if name_start > start:
+                places[start, name_start] = None
+                size += name_start - start
+            for literal in found:
+                places |= dict.fromkeys(literal.places)
+                size, quoted = size + literal.size, quoted or literal.quoted
+            start = name_end
+        if end > start or not named:
             places[start, end] = None
-            size, quoted = size + end - start, quoted or kind != "bare"
-        plus = PLUS.match(text, part.end())
-        if not plus:
+            size += end - start
+        join = joint.match(text, part.end())
+        if not join:
             break
-        at = plus.end()
+        at = join.end()
     return Literal("".join(text[start:end] for start, end in places), size, tuple(places), quoted) if places else None
 
 
 def assigned_secrets(text: str) -> list[Span]:
     """Literals that reach a sensitive name, directly or through constants."""
-    known: dict[str, Literal] = {}
+    known: dict[str, list[Literal]] = {}  # all that was assigned and appended to a name, in order
     found = []
     for pair in PAIR.finditer(text):
         literal = read_value(text, pair.end(), known)
@@ -123,10 +148,12 @@ def assigned_secrets(text: str) -> list[Span]:
             continue
         # In "settings: password = ..." the second word is a name, not a type.
         names = [name for name in pair.group("name", "type") if name]
-        if literal.quoted:
-            known |= dict.fromkeys(names, literal)
+        for name in names:
+            known[name] = known.get(name, []) if pair["more"] else []
+            known[name].append(literal)
         name = max(names, key=name_weight)
-        score = name_weight(name) * value_weight(literal)
+        weight = name_weight(name)
+        score = weight and weight * value_weight(literal)
         if score >= LEAST_SCORE:
             for start, end in literal.places:
                 found.append(Span("literal" if start >= pair.end() else "constant", start, end, name, score))
@@ -165,7 +192,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 
 def _listed(findings: Column) -> Column:
     written = F.transform(findings, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-    return F.concat_ws(",", written)
+    return F.concat_ws(",", F.array_distinct(written))  # a constant may reach several names
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -139,11 +140,44 @@ def test_secrets_follow_constants():
 @pytest.mark.parametrize("text, secret", [  # Invented credentials.
     (r'password = "ab\"c1234567"', r'ab\"c1234567'), ('token = b"abcdef123456"', "abcdef123456"), ("secret = rb'abcdef123456'", "abcdef123456"),
     ('password: str = "hunter2x9"', "hunter2x9"), ('password: Optional[str] = "hunter2x9"', "hunter2x9"),
-    ('let token: &str = "hunter2x9"', "hunter2x9"), ('password: str | None = "hunter2x9"', "hunter2x9")])
+    ('let token: &str = "hunter2x9"', "hunter2x9"), ('password: str | None = "hunter2x9"', "hunter2x9"),
+    ('password = """hunter2x9abc"""', "hunter2x9abc"), ("password = '''hunter2\nx9abc'''", "hunter2\nx9abc"),
+    ('password = ("hunter2x9")', "hunter2x9"), ('password = (\n    "hunter2"\n    "x9abc"\n)', "x9abc"),
+    ('password += "abc12345"', "abc12345"), ("password ?= abc12345", "abc12345"),
+    ('password = os.getenv("P", "hunter2x9")', "hunter2x9"), ("db:\n  password: |\n    hunter2x9\n  port: 1", "hunter2x9")])
 def test_secrets_in_other_spellings(text, secret):
     assert secret in [text[s.start:s.end] for s in secret_scan.find_secrets(text) if s.kind == "literal"]
 
 
+@pytest.mark.parametrize("text", [  # Invented credentials.
+    "BASE=a8f3k2Q9\nDB_PASSWORD=$BASE", 'BASE=a8f3k2Q9\nDB_PASSWORD="${BASE}"', 'base = "a8f3k2Q9"\npassword = f"{base}"',
+    'base = "a8f3k2Q9"\npassword = f"x-{base}-y"', "BASE=a8f3k2Q9\nDB_PASSWORD=${BASE}", 'password = "a8f3k2Q9"\npassword += "z"', 'base = "a8f3"\nbase += "a8f3k2Q9"\npassword = base'])
+def test_secrets_reach_names_through_references(text):
+    assert "a8f3k2Q9" in [text[s.start:s.end] for s in secret_scan.find_secrets(text) if s.kind in ("constant", "literal")]
+
+
+def test_ordinary_assignments_hold_no_secrets():
+    text = 'count = total12345\nsecret_count = count\npassword = os.getenv("P1234567")\ntoken = next_token()\npassword: "${UNKNOWN}"\n'
+    assert [s for s in secret_scan.find_secrets(text) if s.kind in ("constant", "literal")] == []
+
+
+def test_secrets_of_a_table_match_plain_patterns(spark, tmp_path, empty):
+    """Digest and counts against the three patterns applied one by one; made-up credentials in odd rows."""
+    texts = [None, "", "é password: hunter2x9, token=abc AKIA" + "A1" * 8, 'key = "k3y-value9"\npassword = key\ntoken = key', "0a" * 40]
+    rows = spark.createDataFrame([(i, t, None, "s", 0) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    patterns = {"assign": (r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Tt][Oo][Kk][Ee][Nn])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
+                "access": ("(AKIA[A-Z0-9]+)", 20), "hex": ("([0-9a-f]+)", 24)}
+    for r in secret_scan.document_secrets(spark, str(tmp_path)).collect():
+        found = {k: [m.span() for m in re.finditer(p, texts[r.doc_id] or "") if len(m[1]) >= n] for k, (p, n) in patterns.items()}
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(map(len, found.values()))
+        listed = sorted((start, list(found).index(k), f"{k}:{start}:{end}") for k, spans in found.items() for start, end in spans)
+        assert r.base_sha256 == hashlib.sha256(",".join(t for *_, t in listed).encode()).hexdigest()
+        spans = r.spans.split(",")
+        assert len(spans) == len(set(spans)) and {t for *_, t in listed} <= {*spans}
+    assert secret_scan.scan_secrets(empty).count() == 0
+
+
 def test_names_joined_to_themselves_stay_small():
     text = 'key = "a1"\n' + "key = key + key\n" * 200 + 'settings: password = key'  # Invented credential.
     assert ("constant", 7, 9, "password") in [s[:4] for s in secret_scan.find_secrets(text)]
