@@ -28,6 +28,9 @@ from moodscope.streaming.versions import publish_weights, published_versions, re
 RELEASED = ("svc", "logreg")
 FOLDS = 4
 STRENGTHS = (0.0, 0.01, 0.1)
+AUDIT_FOLDS = 5
+AUDIT_STRENGTH = 0.01  # an unpenalised model is too sure of itself to grade its doubts
+CORPORA = ("shop", "diner", "cinema")
 
 
 def publish_model_weights(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -167,5 +170,60 @@ def tune_regularisation(spark: SparkSession, root: str) -> DataFrame:
     return found.select("*", chosen.alias("chosen"), F.when(chosen, F.lit(accuracy).cast("double")).alias("test_accuracy"))
 
 
+def compare_training_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Should the feed's model learn from review sentences, labelled posts or both? Each choice tested on every source.
+
+    One row per training source and test source. The rows of all sources are split by
+    text, so no test text is trained on, whichever source has it. Each model is saved.
+    """
+    stop = stop_word_list(load_table(spark, root, "stop_words"))
+    sentences = valid_sentences(spark, root).where(F.col("corpus").isin(*CORPORA)).select("text", "label", F.col("corpus").alias("tested_on"))
+    posts = valid_posts(spark, root).select("text", "label", F.lit("posts").alias("tested_on"))
+    rows = keyed_split(sentences.union(posts), "text").persist()
+    path = scratch_path(spark, "training_sources")
+    try:
+        train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+        learned_from = {"reviews": train.where("tested_on <> 'posts'"), "posts": train.where("tested_on = 'posts'"), "both": train}
+        for name, part in learned_from.items():
+            model = fit_tfidf_classifier(part, stop)
+            save_model(model, f"{path}/{name}")
+            _scored(model, name, test, "probability", "tested_on").write.mode("append").parquet(f"{path}/test")
+        sizes = [(name, tested_on, n) for name, part in learned_from.items() for n in [part.count()] for tested_on in (*CORPORA, "posts")]
+    finally:
+        rows.unpersist()
+    scored, by = spark.read.parquet(f"{path}/test").withColumnRenamed("model", "trained_on"), ["trained_on", "tested_on"]
+    hits = scored.groupBy(*by).agg(F.count("*").alias("n"), F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
+    compared = spark.createDataFrame(sizes, "trained_on string, tested_on string, n_train long")
+    return compared.join(hits, by, "left").join(exact_auc(scored, by=by), by, "left").select(
+        *by, "n_train", F.coalesce("n", F.lit(0)).alias("n_test"), "accuracy", "auc")
+
+
+def audit_training_labels(spark: SparkSession, root: str) -> DataFrame:
+    """How well each labelled post's label is supported by a model that never saw its text.
+
+    ``support`` is the model's probability of the row's own label; the lowest ones are
+    worth a second look. ``n_same`` and ``n_opposed`` count the rows with this text that
+    have the same label and the other one. Texts are dealt into folds, each judged by a
+    model of the others, so copies of a text never vouch for each other.
+    """
+    stop = stop_word_list(load_table(spark, root, "stop_words"))
+    posts = valid_posts(spark, root).select("item_id", "text", "label")
+    rows = posts.withColumn("fold", split_bucket("text") % AUDIT_FOLDS).persist()
+    path = scratch_path(spark, "label_audit")
+    try:
+        texts = rows.groupBy("text", "fold").agg(F.count_if(F.col("label") == 0).alias("n_0"), F.count_if(F.col("label") == 1).alias("n_1"))
+        for fold in range(AUDIT_FOLDS):
+            model = fit_tfidf_classifier(rows.where(F.col("fold") != fold), stop, reg_param=AUDIT_STRENGTH)
+            model.transform(texts.where(F.col("fold") == fold)).select(
+                "text", "n_0", "n_1", positive_score("probability").alias("positive")).write.mode("append").parquet(f"{path}/texts")
+    finally:
+        rows.unpersist()
+    own = lambda if_1, if_0: F.when(F.col("label") == 1, if_1).otherwise(if_0)
+    return posts.join(spark.read.parquet(f"{path}/texts"), "text").select(
+        "item_id", "text", "label", own(F.col("n_1"), F.col("n_0")).alias("n_same"), own(F.col("n_0"), F.col("n_1")).alias("n_opposed"),
+        own(F.col("positive"), 1 - F.col("positive")).alias("support"))
+
+
 # The named jobs of this module, each (spark, root) -> DataFrame.
-JOBS = ("publish_model_weights", "release_trained_model", "retrain_with_reviews", "select_sentiment_model", "tune_regularisation")
+JOBS = ("publish_model_weights", "release_trained_model", "retrain_with_reviews", "select_sentiment_model", "tune_regularisation",
+        "compare_training_sources", "audit_training_labels")

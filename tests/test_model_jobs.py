@@ -74,3 +74,33 @@ def test_release_keeps_the_better_weights(spark, tmp_path):
         assert r["released"] == (r["n_right_trained"] > r["n_right_present"]) and (r["released"] or r["n_changed"] == 0)
         versions = published_versions(spark, str(tmp_path / "weights" / name))
         assert versions == ([1, 2] if r["released"] else [1]) and r["n_positive"] <= r["n_posts"] > 0
+
+
+def test_training_sources_are_tested_on_every_source(spark):
+    root = data_root("odd")
+    got = {(r.trained_on, r.tested_on): r for r in model_jobs.compare_training_sources(spark, root).collect()}
+    tests = ("shop", "diner", "cinema", "posts")
+    assert set(got) == {(m, t) for m in ("reviews", "posts", "both") for t in tests}
+    posts = keyed_split(training_jobs.valid_posts(spark, root), "text")
+    for t in tests:
+        assert got["both", t].n_train == got["reviews", t].n_train + got["posts", t].n_train
+        assert got["posts", t].n_train == posts.where("split = 'train'").count()
+        assert len({got[m, t].n_test for m in ("reviews", "posts", "both")}) == 1
+        assert (got["both", t].accuracy is None) == (got["both", t].n_test == 0)
+    assert got["both", "posts"].n_test == posts.where("split = 'test'").count()
+
+
+def test_label_audit_doubts_wrong_labels(spark, tmp_path):
+    """Made-up posts whose tone is plain; a few carry the wrong label, some are repeated, one has both labels."""
+    posts = [(str(i), str(i % 2), f"{'lovely great' if i % 2 else 'awful bad'} day number{i}") for i in range(300)]
+    wrong = [(f"w{i}", str(1 - i % 2), f"{'lovely great' if i % 2 else 'awful bad'} evening number{i}") for i in range(10)]
+    odd = [(None, "1", posts[1][2]), ("x", "0", posts[1][2]), ("y", "2", "no label"), ("z", "1", None), ("e", "1", "")]
+    spark.createDataFrame(posts + wrong + odd, "item_id string, sentiment string, sentiment_text string").write.parquet(f"{tmp_path}/tweet_labels.parquet")
+    spark.createDataFrame([("the",)], "word string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    got = model_jobs.audit_training_labels(spark, str(tmp_path)).collect()
+    assert len(got) == 313 and all(0 <= r.support <= 1 for r in got)
+    doubted = {r.item_id for r in got if r.support < 0.5 and r.text}
+    assert doubted == {f"w{i}" for i in range(10)} | {"x"}
+    both = sorted((r.label, r.n_same, r.n_opposed, r.support) for r in got if r.text == posts[1][2])
+    assert [r[:3] for r in both] == [(0, 1, 2), (1, 2, 1), (1, 2, 1)]
+    assert both[1] == both[2] and both[0][3] + both[1][3] == pytest.approx(1)
