@@ -157,7 +157,7 @@ def drop_repeated_lines(documents: DataFrame, telling_words: int = TELLING_WORDS
         "text_id").agg(F.sort_array(F.collect_set("at")).alias("removed"))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i))
     return documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_id")).join(
-        written(removed, "removed"), "text_id", "left"
+        removed.hint("merge"), "text_id", "left"  # grows with the documents, so it is never sent to every task
     ).select(
         "doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),
         F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
