@@ -204,6 +204,19 @@ def test_large_groups_that_fit_a_shard_stay_whole(spark):
     assert got[got.doc_id < 500].groupby("text").shard.nunique().to_dict() == {"t0": 1, "t1": 1, "t2": 1, "t9": 2}
 
 
+def test_filtering_stages_keep_clean_documents_whole(spark, docs, empty, texts, tmp_path):
+    items = spark.createDataFrame([(1, " ".join(prose(6, 30).split()[5:18]))], "item_id long, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert clean.columns == docs.columns
+    assert sorted((r.doc_id or -1, r.text or "") for r in clean.collect()) == sorted((i or -1, t or "") for i, t in texts if i != 6)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path))
+    ids = [r.doc_id for r in kept.collect()]
+    assert kept.columns == docs.columns and len(ids) == len(set(ids)) and 3 in ids and 22 not in ids
+    for stage in (corpus_pipeline.drop_benchmark_leaks, corpus_pipeline.keep_one_of_near_duplicates):
+        assert stage(spark, empty, str(tmp_path)).count() == 0
+
+
 def test_slots_follow_the_written_order(spark, tmp_path):
     rows = spark.range(600).selectExpr("id AS doc_id", "concat('text ', id) AS text", "'s' AS source", "hash(id) AS rank")
     rows.repartitionByRange(7, "rank").sortWithinPartitions("rank").write.parquet(f"{tmp_path}/mixed")
