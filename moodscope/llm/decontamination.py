@@ -80,25 +80,26 @@ def positional_index(texts: DataFrame, terms: DataFrame, window: int = WINDOW) -
 
 
 def find_windows(index: DataFrame, queries: DataFrame, window: int = WINDOW, near: int = 0, least_share: float = LEAST_SHARE) -> DataFrame:
-    """``text_id, window_id, start, length, exact, share`` for the places where windows occur.
+    """``text_id, window_id, start, length, exact, share, n_shared`` for the places where windows occur.
 
     Exact phrases always count. With ``near`` above 0, so do places where two of the
     rare terms stand up to ``near`` words closer or farther apart than in the
     window, if at least ``least_share`` of the window's different words stand at the
     place, or up to ``near`` words beside it; ``exact`` is false for these, and ``share``
-    tells how many do. The index must be made for windows of ``window + near`` words.
+    and ``n_shared`` tell how many do. The index must be made for windows of ``window + near`` words.
     """
     beside = [F.coalesce(F.array_contains("around", F.get("others", F.lit(i))), F.lit(False)) for i in (0, 1)]
     begin = F.least("at", F.lit(window + near - 1)) - F.col("offset")  # of the window within around
     exact = (begin >= 0) & (F.slice("around", F.greatest(begin, F.lit(0)) + 1, F.size("terms")) == F.col("terms"))
     from_word = F.greatest(begin - near, F.lit(0))
     there = F.slice("around", from_word + 1, F.greatest(begin + F.size("terms") + near - from_word, F.lit(0)))
-    share = F.size(F.array_intersect("terms", there)) / F.size(F.array_distinct("terms"))
+    n_shared = F.size(F.array_intersect("terms", there))
+    share = n_shared / F.size(F.array_distinct("terms"))
     # The words around a posting already tell most chance meetings from matches, before anything is shuffled.
     likely = index.join(small_or_shuffled(queries), "term").where((F.size("terms") == 1) | beside[0] | beside[1]).where(
         share >= least_share if near else exact)
     starts = written(likely.select("text_id", "window_id", (F.col("at") - F.col("offset")).alias("start"), "offset",
-                                   F.size("terms").alias("length"), exact.alias("exact"), share.alias("share")), "starts")
+                                   F.size("terms").alias("length"), exact.alias("exact"), share.alias("share"), n_shared.alias("n_shared")), "starts")
     other = starts.select(F.col("text_id").alias("_text"), F.col("window_id").alias("_window"), F.col("offset").alias("_offset"),
                           F.explode(F.sequence(F.col("start") - near, F.col("start") + near)).alias("_start"))
     agreed = (F.col("text_id") == F.col("_text")) & (F.col("window_id") == F.col("_window")) & (F.col("start") == F.col("_start"))
@@ -107,15 +108,16 @@ def find_windows(index: DataFrame, queries: DataFrame, window: int = WINDOW, nea
 
 
 def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW, near: int = NEAR) -> DataFrame:
-    """``doc_id, text_id, n_words, n_hit, items, n_near, near_items, near_share`` of every row of ``documents``.
+    """``doc_id, text_id, n_words, n_hit, items, n_near, near_items, near_share, near_words`` of every row of ``documents``.
 
     ``n_hit`` counts the words that lie inside an occurrence of any window of
     ``items(item_id, text)``, and ``items`` lists the ids of the items whose windows occur.
     ``n_near`` counts the places that have most of a window's words, its rare ones about as far apart
     as there, but not the exact phrase (see ``find_windows``); ``near_items`` lists their items, and
     ``near_share`` is the largest share of a window's words at such a place (0 without one), near 1
-    for a copy with a word added, removed or replaced. Null and empty texts have no words, items without words match nothing, and a null
-    ``item_id`` is not listed. Repeated rows each get the same result. ``text_id`` is a
+    for a copy with a word added, removed or replaced. ``near_words`` is the largest number of
+    different words of a window at such a place, which tells a changed passage from a short phrase. Null
+    and empty texts have no words, items without words match nothing, and a null ``item_id`` is not listed. Repeated rows each get the same result. ``text_id`` is a
     hash of the row's id and text.
     """
     shared_dir(documents.sparkSession)
@@ -129,7 +131,7 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW,
         F.collect_set(F.when(F.col("exact"), F.struct("start", "length"))), lambda p: F.sequence(p["start"], p["start"] + p["length"] - 1))))
     hits = places.groupBy("text_id").agg(
         F.size(inside).cast("long").alias("n_hit"), F.count_if(~F.col("exact")).alias("n_near"),
-        F.max(F.when(~F.col("exact"), F.col("share"))).alias("near_share"))
+        *(F.max(F.when(~F.col("exact"), F.col(c))).alias(name) for c, name in (("share", "near_share"), ("n_shared", "near_words"))))
     # Few windows are in many documents and few documents have many windows, so this join stays small.
     ids = lambda which: F.sort_array(F.collect_set(F.when(which, F.col("item_id").cast("string"))))
     named = places.select("text_id", "window_id", "exact").distinct().join(small_or_shuffled(windows.select("window_id", "item_id")), "window_id").groupBy(
@@ -138,7 +140,8 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW,
     return counted.join(hits.join(named, "text_id", "left"), "text_id", "left").select(
         "doc_id", "text_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.coalesce("n_near", F.lit(0)).alias("n_near"),
-        F.coalesce("near_items", F.array().cast("array<string>")).alias("near_items"), F.coalesce("near_share", F.lit(0.0)).alias("near_share"))
+        F.coalesce("near_items", F.array().cast("array<string>")).alias("near_items"), F.coalesce("near_share", F.lit(0.0)).alias("near_share"),
+        F.coalesce("near_words", F.lit(0)).alias("near_words"))
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -217,6 +217,39 @@ def test_filtering_stages_keep_clean_documents_whole(spark, docs, empty, texts,
         assert stage(spark, empty, str(tmp_path)).count() == 0
 
 
+def test_changed_benchmark_passages_are_dropped_and_short_phrases_kept(spark, tmp_path):
+    words = "amber birch cedar delta ember fjord grove heron inlet jetty".split()
+    items = spark.createDataFrame([(1, " ".join(words)), (2, "maple north ocean pearl")], "item_id long, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [" ".join(words), " ".join([*words[:4], "knoll", *words[5:]]), " ".join([*words[:4], *words[5:]]), " ".join(words[:6]),
+             "maple north then ocean pearl", "the maple north ocean pearl", None]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()} == {3, 4, 6}
+
+
+def test_language_stage_keeps_every_text_in_a_language(spark):
+    """Odd rows among plain ones: null, empty, letterless, repeated, without a declared language or an id."""
+    said = {"en": "the house and the garden are there with them", "de": "das haus und der garten sind dort mit ihnen"}
+    rows = [(i, f"{said[lang]} {i}", lang, "s", "x") for i, lang in enumerate(["en", "de"] * 20)]
+    kept = [*rows, rows[3], (50, said["de"], None, None, None), (None, said["en"], "en", "s", None)]
+    gone = [(60, None, "en", "s", None), (61, "", "en", "s", None), (62, "123 456 !?", "en", None, "x")]
+    docs = spark.createDataFrame(kept + gone, "doc_id long, text string, lang string, source string, host string")
+    got = corpus_pipeline.keep_known_languages(spark, docs, "")
+    order = lambda found: sorted(map(tuple, found), key=repr)
+    assert got.columns == docs.columns and order(got.collect()) == order(kept)
+    assert corpus_pipeline.keep_known_languages(spark, docs.where("false"), "").count() == 0
+
+
+def test_joined_tables_are_broadcast_only_if_short(spark, monkeypatch, capsys):
+    from moodscope.llm import lookups
+
+    rows = spark.range(100).selectExpr("id", "repeat('x', 1000) AS text")
+    for limit, hinted in ((lookups.BROADCAST_BYTES, True), (50_000, False)):
+        monkeypatch.setattr(lookups, "BROADCAST_BYTES", limit)
+        spark.range(5).join(lookups.small_or_shuffled(rows), "id").explain("extended")
+        assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
+
+
 def test_slots_follow_the_written_order(spark, tmp_path):
     rows = spark.range(600).selectExpr("id AS doc_id", "concat('text ', id) AS text", "'s' AS source", "hash(id) AS rank")
     rows.repartitionByRange(7, "rank").sortWithinPartitions("rank").write.parquet(f"{tmp_path}/mixed")
