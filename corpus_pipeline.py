@@ -18,6 +18,9 @@ from moodscope.operators.ranking import global_row_number
 from moodscope.sources.tables import scratch_path, table_path
 
 
+NEAR_WORDS = 8  # of a benchmark window's ten, all different; fewer may meet by chance
+
+
 def row_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
@@ -61,9 +64,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that repeat a passage of the benchmark."""
-    found = decontamination.contamination(docs, spark.read.parquet(table_path(root, "benchmark")), near=0)
-    return without(docs, found.where("n_hit > 0").select(F.col("text_id").alias("key")))
+    """Drop documents that repeat a passage of the benchmark, also if a word of it was changed.
+
+    A changed passage must keep ``NEAR_WORDS`` different words of a window of the benchmark.
+    """
+    found = decontamination.contamination(docs, spark.read.parquet(table_path(root, "benchmark")))
+    leaks = found.where((F.col("n_hit") > 0) | (F.col("near_words") >= NEAR_WORDS))
+    return without(docs, leaks.select(F.col("text_id").alias("key")))
 
 
 def order_by_source_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
