@@ -3,9 +3,9 @@
 Documents that share a link (equal texts, by default) should land in one shard.
 Links with more documents than an eighth of a shard are few; they get a shard first,
 and only one that no shard has room for is split. Everyone else starts in a shard
-drawn from one of their links, by the room that is left. In each round a link pulls its documents towards the shard that
+drawn from their own id, by the room that is left. In each round a link pulls its documents towards the shard that
 already holds most of them, and a shard admits only as many as its quota leaves room
-for. Documents without links take the room that is left, which makes the shards'
+for; in the last round all follow. Documents without links take the room that is left, which makes the shards'
 document counts differ by at most one.
 """
 
@@ -71,8 +71,8 @@ def propagate_labels(links: DataFrame, n_shards: int, capacity: int, rounds: int
     members, left = _link_pieces(links, n_shards, max(1, capacity))
     members = members.checkpoint()
     ends = [*accumulate(left if any(left) else [1] * n_shards)]
-    drawn = F.pmod(F.xxhash64("link", F.lit("start")), F.lit(ends[-1]))
-    labels = members.groupBy("doc_id").agg(F.min("home").alias("home"), F.min("link").alias("link")).select(
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("start")), F.lit(ends[-1]))
+    labels = members.groupBy("doc_id").agg(F.min("home").alias("home")).select(
         "doc_id", F.coalesce("home", F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= drawn))).alias("label")).checkpoint()
     for turn in range(rounds):
         held = members.join(labels, "doc_id").groupBy("link", "label").agg(F.count("*").alias("n"))
@@ -92,8 +92,10 @@ def propagate_labels(links: DataFrame, n_shards: int, capacity: int, rounds: int
             break
         quota = F.element_at(F.create_map(*(F.lit(x) for item in room.items() for x in item)), F.col("wish"))
         draw = F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(1_000_000)) / 1_000_000
+        # A link turned away now would stay scattered, while the cut that evens out the shards moves whole links.
+        admitted = draw < quota if turn < rounds - 1 else F.lit(True)
         labels = wishes.select(
-            "doc_id", F.when(stays | (draw < quota), F.col("wish")).otherwise(F.col("label")).alias("label")).checkpoint()
+            "doc_id", F.when(stays | admitted, F.col("wish")).otherwise(F.col("label")).alias("label")).checkpoint()
     first_link = members.groupBy("doc_id").agg(
         F.min("link").alias("link"), F.max(F.col("home").isNotNull()).alias("large"))
     return labels.join(first_link, "doc_id")
@@ -118,7 +120,7 @@ def balanced_shards(documents: DataFrame, n_shards: int = N_SHARDS, links: DataF
     total = facts.count()
     if links is None:
         links = facts.select("doc_id", F.xxhash64("text_hash", "text_crc32", "size").alias("link"))
-    links = links.select("doc_id", "link").where("doc_id IS NOT NULL AND link IS NOT NULL")
+    links = links.select("doc_id", "link").where("doc_id IS NOT NULL AND link IS NOT NULL").checkpoint()
     labels = propagate_labels(links, n_shards, total // n_shards, rounds)
     placed = facts.drop("text_hash").join(labels, "doc_id", "left").select(
         "doc_id", "size", "text_crc32", "link", F.coalesce("label", F.lit(n_shards)).alias("label"),

@@ -204,6 +204,14 @@ def test_large_groups_that_fit_a_shard_stay_whole(spark):
     assert got[got.doc_id < 500].groupby("text").shard.nunique().to_dict() == {"t0": 1, "t1": 1, "t2": 1, "t9": 2}
 
 
+def test_copies_gather_in_one_shard_round_by_round(spark):
+    rows = spark.range(2000).selectExpr("id AS doc_id", "concat('t', id div 4) AS text")
+    together = [
+        (sharding.balanced_shards(rows, 8, rounds=rounds).join(rows, "doc_id").toPandas().groupby("text").shard.nunique() == 1).mean()
+        for rounds in (0, sharding.ROUNDS)]
+    assert together[0] < 0.1 and together[1] > 0.95
+
+
 def test_filtering_stages_keep_clean_documents_whole(spark, docs, empty, texts, tmp_path):
     items = spark.createDataFrame([(1, " ".join(prose(6, 30).split()[5:18]))], "item_id long, text string")
     items.write.parquet(f"{tmp_path}/benchmark.parquet")
