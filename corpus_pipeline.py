@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodscope.llm import decontamination, language_id, sharding, simhash_dedup, source_mixing
+from moodscope.llm import decontamination, language_id, order_minhash, sharding, simhash_dedup, source_mixing
 from moodscope.llm.lookups import small_or_shuffled
 from moodscope.operators.ranking import global_row_number
 from moodscope.sources.tables import scratch_path, table_path
 
 
 NEAR_WORDS = 8  # of a benchmark window's ten, all different; fewer may meet by chance
+LIKENESS_LINKS = 16  # of a document
+SLOTS_PER_LINK = 4  # fingerprint slots that texts with a common link agree on
 
 
 def row_key(docs: DataFrame) -> Column:
@@ -79,9 +81,18 @@ def order_by_source_mix(spark: SparkSession, docs: DataFrame, root: str) -> Data
     return mixed.orderBy("decision.position").select("row.*")
 
 
+def likeness_links(docs: DataFrame) -> DataFrame:
+    """``doc_id, link``: the more alike two texts are in wording, the more links they share."""
+    step = 4 * SLOTS_PER_LINK  # four hex digits for each slot
+    links = F.array(*(F.xxhash64(F.lit(i), F.substring("marks", i * step + 1, step)) for i in range(LIKENESS_LINKS)))
+    return order_minhash.with_fingerprint(docs, "text", "marks").select("doc_id", F.explode(links).alias("link"))
+
+
 def deal_into_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Add each document's ``shard`` and its place in it, ``slot``.
 
+    Near duplicates are gone by now, but reworked versions of a text may be left. They
+    share a shard, so a shard that is held out for tests has no kin among the others.
     Slots follow the order in which ``docs`` was written, so ``docs`` must be a Parquet
     table as Spark reads it. Its part files are numbered in the order of their rows.
     """
@@ -89,7 +100,7 @@ def deal_into_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     part = F.regexp_extract(file, r"part-(\d+)", 1).try_cast("long")
     written = docs.select(row_key(docs).alias("doc_id"), F.struct(
         part.alias("part"), file.alias("file"), F.col("_metadata.row_index").alias("row")).alias("at")).groupBy("doc_id").agg(F.min("at").alias("at"))
-    shards = sharding.balanced_shards(keyed(docs)).select("doc_id", "shard").dropDuplicates(["doc_id"])
+    shards = sharding.balanced_shards(keyed(docs), links=likeness_links(keyed(docs))).select("doc_id", "shard").dropDuplicates(["doc_id"])
     numbered = global_row_number(shards.join(written, "doc_id"), [F.col("shard"), F.col("at")], "place")
     starts = numbered.groupBy("shard").agg(F.min("place").alias("start"))  # one row per shard
     decisions = numbered.join(F.broadcast(starts), "shard").select("doc_id", "shard", (F.col("place") - F.col("start")).alias("slot"))

@@ -267,6 +267,16 @@ def test_slots_follow_the_written_order(spark, tmp_path):
         assert shard["slot"].tolist() == list(range(len(shard))) and shard["rank"].is_monotonic_increasing
 
 
+def test_reworked_texts_share_a_shard(spark, tmp_path):
+    """Made-up texts in pairs: the second has other words in its last tenth."""
+    words = lambda seed, n: " ".join(f"w{(seed * 7919 + i * 104729) % 99991}" for i in range(n))
+    texts = [" ".join([words(pair, 180), words(1000 + 2 * pair + half, 20)]) for pair in range(256) for half in (0, 1)]
+    spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string").write.parquet(f"{tmp_path}/mixed")
+    got = corpus_pipeline.deal_into_shards(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").toPandas()
+    assert got.groupby("shard").size().tolist() == [32] * 16
+    assert (got.groupby(got.doc_id // 2).shard.nunique() == 1).mean() > 0.8
+
+
 def _slots(spark, weights: list[float], blocks: list[int]) -> list:
     rows = [(f"s{i:04}", w / sum(weights), n) for i, (w, n) in enumerate(zip(weights, blocks))]
     return source_mixing.block_slots(spark.createDataFrame(rows, "source string, weight double, blocks long")).orderBy("slot").collect()
