@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodscope.functions.columns import as_col
+from moodscope.sources.tables import shared_dir
 
 
 def word_pairs(text: Column | str) -> Column:
@@ -21,7 +22,9 @@ def score_pairs(pairs: DataFrame) -> DataFrame:
 
     ``score`` is the log-likelihood ratio of the two words' meetings against independence.
     """
-    counts = pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n"))
+    shared_dir(pairs.sparkSession)
+    # Read four times below, so the pairs are counted once and kept.
+    counts = pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     firsts = counts.groupBy("first_word").agg(F.sum("n").alias("a"))
     seconds = counts.groupBy("second_word").agg(F.sum("n").alias("b"))
     total = counts.agg(F.sum("n")).first()[0] or 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodscope.plans import corpus_jobs, corpus_sql, feed_jobs, feed_sql, rejects
 
@@ -91,3 +92,12 @@ def test_models_without_labelled_posts_keep_their_auc_row(spark, tmp_path):
         (table.where("false") if name == "tweet_labels" else table).write.parquet(str(tmp_path / f"{name}.parquet"))
     got = sorted(tuple(r) for r in feed_jobs.margin_auc_on_training_csv(spark, str(tmp_path)).collect())
     assert got == [("logreg", 0, 0, None), ("svc", 0, 0, None)]
+
+
+def test_phrases_are_counted_once(spark):
+    from moodscope.operators.phrases import score_pairs, word_pairs
+
+    posts = spark.createDataFrame([("new york is new",), ("new york",)], "text string")
+    scored = score_pairs(posts.select(F.inline(word_pairs("text"))))
+    assert "Generate" not in scored._jdf.queryExecution().toString()
+    assert {(r.first_word, r.second_word): r.n for r in scored.collect()} == {("new", "york"): 2, ("york", "is"): 1, ("is", "new"): 1}
