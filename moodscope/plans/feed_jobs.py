@@ -176,10 +176,11 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     bad_lines = tagged.where(F.col("reason").isNotNull())
     answers, bad_answers = valid_answers(load_table(spark, root, "reviews"))
     # Answers are counted per line before the anti join, so a line with a
-    # huge number of answers ships one row, not all of them.
+    # huge number of answers ships one row, not all of them. Line ids take far less room on
+    # disk than in memory, so Spark is told to sort them rather than to hold them all in each task.
     per_line = answers.groupBy("part_file", "line_no").agg(F.count(F.lit(1)).alias("_n"))
     unknown = (
-        per_line.join(log.select("part_file", "line_no"), ["part_file", "line_no"], "left_anti")
+        per_line.join(log.hint("merge"), ["part_file", "line_no"], "left_anti")
         .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n"))
         .select(F.lit("reviews").alias("source"), F.lit("unknown_line").alias("reason"), "n")
     )
