@@ -9,6 +9,9 @@ brings nothing new writes nothing. One that stops half way leaves the old manife
 Beside the lines, a bucket keeps the answers it was given. A line's current answer is
 an aggregate over them (latest time, then larger answer), so any order or batching of
 merges gives the same table. One writer at a time may merge into a table.
+
+Line ids take far less room on disk than in memory, so joins on them are told to sort:
+by the size of the files, Spark would hold all of them in each task.
 """
 
 from __future__ import annotations
@@ -50,7 +53,7 @@ def _buckets_of(rows: DataFrame, n_buckets: int) -> list[int]:
 
 def _rewrite(spark: SparkSession, table: str, manifest: dict[int, str | None], changed: list[int], lines: DataFrame, answers: DataFrame) -> None:
     """Write the ``changed`` buckets anew from their lines and answers, and commit them."""
-    state = lines.select(*LINE_ID).join(latest_answers(answers), LINE_ID, "left").withColumn(
+    state = lines.select(*LINE_ID).join(latest_answers(answers).hint("merge"), LINE_ID, "left").withColumn(
         "n_answers", F.coalesce("n_answers", F.lit(0)).cast("long"))
     rows = state.select(*STATE_COLUMNS).unionByName(answers.select(*ANSWER_COLUMNS), allowMissingColumns=True)
     # Manifests sort by name: a running number, then a random part.
@@ -92,7 +95,7 @@ def merge_answers(spark: SparkSession, reviews: DataFrame, table: str) -> int:
     touched = _read_buckets(spark, table, {b: manifest[b] for b in _buckets_of(incoming, len(manifest))})
     lines, applied = touched.where(F.col("n_answers").isNotNull()), touched.where(F.col("n_answers").isNull())
     # A set difference takes nulls for equal, which a join on the columns would not.
-    new = incoming.join(lines.select(*LINE_ID), LINE_ID, "left_semi").select(*ANSWER_COLUMNS).subtract(applied.select(*ANSWER_COLUMNS))
+    new = incoming.join(lines.select(*LINE_ID).hint("merge"), LINE_ID, "left_semi").select(*ANSWER_COLUMNS).subtract(applied.select(*ANSWER_COLUMNS))
     changed = _buckets_of(new, len(manifest))
     if changed:
         old = _read_buckets(spark, table, {b: manifest[b] for b in changed})

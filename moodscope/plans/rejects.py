@@ -52,7 +52,7 @@ def rejected_answers(reviews: DataFrame, log: DataFrame | None = None) -> DataFr
     """Answers other than ``0`` and ``1`` and, given the ``log``, answers for lines it lacks."""
     good, bad = valid_answers(reviews)
     if log is not None:
-        unknown = good.join(log.select(*LINE_ID), LINE_ID, "left_anti").select(
+        unknown = good.join(log.select(*LINE_ID).hint("merge"), LINE_ID, "left_anti").select(
             *LINE_ID, "reviewer", F.col("ours").cast("string").alias("answer"), "answered_at", F.lit("unknown_line").alias("reason"))
         bad = bad.select(*unknown.columns).union(unknown)
     return _shaped(bad, "reviews", origin="part_file", line_no="line_no", label="answer", reviewer="reviewer",

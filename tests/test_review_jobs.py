@@ -90,3 +90,14 @@ def test_loads_run_again_with_the_same_folders(spark, tmp_path):
     kept = {("scored_lines", r.reason): r["count"] for r in read_rejected(spark, table).groupBy("reason").count().collect()}
     kept |= {("reviews", r.reason): r["count"] for r in spark.read.parquet(rejected).groupBy("reason").count().collect()}
     assert kept == report
+
+
+def test_line_ids_are_sorted_and_not_held_in_memory(spark):
+    from moodscope.plans.rejects import rejected_answers
+
+    reviews = spark.createDataFrame([("a", 1, "r", "1", None), ("a", 2, "r", "0", None), ("a", 1, "r", "x", None)],
+                                    "part_file string, line_no long, reviewer string, answer string, answered_at timestamp")
+    log = spark.createDataFrame([("a", 1)], "part_file string, line_no long")
+    bad = rejected_answers(reviews, log)
+    assert "BroadcastHashJoin" not in bad._jdf.queryExecution().toString()
+    assert sorted((r.line_no, r.reason) for r in bad.collect()) == [(1, "bad_answer"), (2, "unknown_line")]
