@@ -84,7 +84,7 @@ def test_job_registry_is_complete():
     from moodscope.jobs import all_jobs
 
     jobs = all_jobs()
-    assert len(jobs) == 84 and all(callable(f) for f in jobs.values())
+    assert len(jobs) == 86 and all(callable(f) for f in jobs.values())
 
 
 def test_time_buckets_ignore_the_session_time_zone(spark):
