@@ -32,6 +32,9 @@ ESCAPE = r"(?s)\\(.)"
 # Any field of a record, quoted or not.
 FIELD = r'(?s)(?:^|,)("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,]*+)'
 
+# A record after its line break: line breaks inside quotes belong to it, and a quote may stay open at the end.
+RECORD = r'(?s)\n((?:[^"\\\n]++|\\[^\n]?+|"(?:[^"\\]++|\\.)*+"?+)*+)'
+
 
 def open_quotes(line: Column | str) -> Column:
     """Number of quotes in a line that begin or end a field; escaped ones do not count."""
@@ -39,6 +42,13 @@ def open_quotes(line: Column | str) -> Column:
     return F.length(bare) - F.length(F.replace(bare, F.lit('"'), F.lit("")))
 
 
+def csv_records(text: Column | str, inside: Column) -> Column:
+    """Lines of a CSV file cut into records; if ``inside``, they start within a quoted field and so with the rest of a record."""
+    cut = lambda start: F.regexp_extract_all(F.concat(F.lit(start), as_col(text)), F.lit(RECORD), F.lit(1))
+    rest = F.transform(cut('\n"'), lambda piece, at: F.when(at == 0, F.substring(piece, F.lit(2), F.length(piece))).otherwise(piece))
+    return F.when(inside, rest).otherwise(cut("\n"))
+
+
 def csv_fields(record: Column | str) -> Column:
     """The fields of a record as strings: an empty one is null, a quoted one has its escapes undone."""
     def value(field: Column) -> Column:

@@ -7,11 +7,16 @@ downstream join (human reviews, compaction) uses instead of the text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodscope.functions.csvline import LOG_TIME_FORMAT, csv_fields, open_quotes, parse_log_line
+from moodscope.functions.csvline import LOG_TIME_FORMAT, csv_fields, csv_records, open_quotes, parse_log_line
 from moodscope.operators.validate import first_failure, quarantine
 from moodscope.sources.fs import url_path
 from moodscope.sources.tables import scratch_path
@@ -31,6 +36,7 @@ LOG_CSV_OPTIONS = {
     "emptyValue": '""',
     "mode": "PERMISSIVE",
 }
+RUN_BYTES = 256 << 10  # lines are kept in runs of about this size until records are cut from them
 LOG_COLUMNS = ("sink", "part_file", "line_no", "scored_at", "text", "prediction")
 
 LOG_FILE_SCHEMA = T.StructType(
@@ -102,12 +108,50 @@ def read_numbered_lines(spark: SparkSession, root: str, pattern: str) -> DataFra
         _below(spark, root).alias("file"), (F.col("_seq") + F.col("_shift")).alias("line_no"), "line")
 
 
+def join_lines(lines: DataFrame) -> DataFrame:
+    """Runs of a split's neighbouring ``line`` values as one ``_text`` each, joined in the task that reads them.
+
+    ``lines`` has ``_path, _block, _odd, line`` as scanned; ``_odd`` is 1 if the line has an odd number of
+    quotes. Each run tells how many odd lines, lines, and lines with an even number of odd
+    ones before them its split has before the run (``_odd, _lines, _even``) and in it (``_n_odd, _n_lines, _n_even``).
+    """
+    # Defined here, so that workers need not import this package.
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, before = None, (0, 0, 0)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            path, block, odd, line = batch.columns
+            block, odd = block.to_numpy(), odd.to_numpy()
+            size = pc.binary_length(line).to_numpy().cumsum(dtype="int64") // RUN_BYTES
+            new = pc.not_equal(path[1:], path[:-1]).to_numpy(zero_copy_only=False) | (np.diff(block) != 0) | (np.diff(size) != 0)
+            starts = np.flatnonzero(np.concatenate([[True], new]))
+            ends = np.append(starts[1:], batch.num_rows)
+            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(starts, batch.num_rows), pa.int32()), line), "\n")
+            counts = []
+            for start, end in zip(starts, ends):
+                if split != (split := (path[start].as_py(), block[start])):
+                    before = (0, 0, 0)
+                quotes = before[0] + odd[start:end].cumsum(dtype="int64")
+                inside = (int(quotes[-1]) - before[0], int(end - start), int(((quotes - odd[start:end]) % 2 == 0).sum()))
+                counts.append((*before, *inside))
+                before = tuple(x + y for x, y in zip(before, inside))
+            yield pa.RecordBatch.from_arrays(
+                [path.take(pa.array(starts)), pa.array(block[starts]), texts, *(pa.array(c, pa.int64()) for c in zip(*counts))],
+                ["_path", "_block", "_text", "_odd", "_lines", "_even", "_n_odd", "_n_lines", "_n_even"])
+
+    return lines.select("_path", "_block", "_odd", "line").mapInArrow(
+        joined, "_path string, _block long, _text string, _odd long, _lines long, _even long, _n_odd long, _n_lines long, _n_even long")
+
+
 def read_records(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
     """``file, record`` of every CSV file below ``root``: its lines, joined where a quoted field holds line breaks.
 
     A line goes on with the record before it if the quotes up to there are odd in number. They are
     counted within each split of a file, and every split is told whether the earlier
-    ones leave a quote open and where that record began. So a large file is read by many tasks.
+    ones leave a quote open and how many records they begin. So a large file is read by many tasks.
+    The lines are written once, in runs, and cut into records where they are read again; only
+    records that cross the edge of a run are shuffled.
     Files are taken as they are, except that a file with an unclosed quote ends in one long record.
     """
     lines = (
@@ -117,28 +161,30 @@ def read_records(spark: SparkSession, root: str, pattern: str = "*.csv") -> Data
     if lines.where("_odd = 1").isEmpty():
         return lines.select(_below(spark, root).alias("file"), F.col("line").alias("record"))
 
-    in_split = Window.partitionBy("_path", "_block").orderBy("_seq")
-    before = F.coalesce(F.sum("_odd").over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
-    place = F.struct("_block", "_seq")
-    counted_path = scratch_path(spark, "records")
-    # Where the latest record began depends on the quote that the earlier splits leave open (1) or not (0).
-    lines.withColumn("_seq", F.monotonically_increasing_id()).withColumn("_before", before).select(
-        "*", *(F.max(F.when(F.col("_before") == left_open, place)).over(in_split).alias(f"_start_{left_open}") for left_open in (0, 1)),
-    ).write.parquet(counted_path)
-    counted = spark.read.parquet(counted_path)
+    runs_path = scratch_path(spark, "records")
+    join_lines(lines).write.parquet(runs_path)
+    runs = spark.read.parquet(runs_path)
+
+    def begun(n_lines: str, n_even: str) -> Column:
+        """Records that begin in so many lines: at even ones, or at the others if earlier splits leave a quote open."""
+        return F.when(F.col("_left") == 0, F.col(n_even)).otherwise(F.col(n_lines) - F.col(n_even))
 
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)  # one row per split
-    start = F.when(F.col("_left") == 0, F.col("_start_0")).otherwise(F.col("_start_1"))
-    splits = counted.groupBy("_path", "_block").agg(
-        F.sum("_odd").alias("_odd"), F.max("_start_0").alias("_start_0"), F.max("_start_1").alias("_start_1"),
-    ).withColumn("_left", F.coalesce(F.sum("_odd").over(earlier), F.lit(0)) % 2).withColumn(
-        "_carried", F.max(start).over(earlier)).select("_path", "_block", "_left", "_carried")
-    started = counted.join(splits, ["_path", "_block"]).withColumn("_start", F.coalesce(start, "_carried"))
-    alone = (F.col("_start") == place) & (F.col("_odd") == 0)
-    spread = started.where(~alone).groupBy("_path", "_start").agg(
-        F.sort_array(F.collect_list(F.struct("_block", "_seq", "line"))).alias("_lines")).select(
-        "_path", F.array_join("_lines.line", "\n").alias("record"))
-    return started.where(alone).select("_path", F.col("line").alias("record")).union(spread).select(
+    splits = runs.groupBy("_path", "_block").agg(*(F.sum(f"_n_{n}").alias(f"_all_{n}") for n in ("odd", "lines", "even"))).withColumn(
+        "_left", F.coalesce(F.sum("_all_odd").over(earlier), F.lit(0)) % 2).withColumn(
+        "_earlier", F.coalesce(F.sum(begun("_all_lines", "_all_even")).over(earlier), F.lit(0))).select("_path", "_block", "_left", "_earlier")
+    placed = runs.join(F.broadcast(splits), ["_path", "_block"]).select(  # or Spark may sort the texts to join them
+        "_path", "_block", "_lines", "_text", ((F.col("_left") + F.col("_odd")) % 2).alias("_inside"),
+        ((F.col("_left") + F.col("_odd") + F.col("_n_odd")) % 2).alias("_open"),
+        (F.col("_earlier") + begun("_lines", "_even")).alias("_before"), begun("_n_lines", "_n_even").alias("_begun"))
+    # A run that starts inside a quoted field first has the rest of a record, and one that leaves a quote open ends with a part.
+    pieces = placed.select("_path", "_block", "_lines", "_inside", "_open", "_before", "_begun", F.posexplode(
+        csv_records("_text", F.col("_inside") == 1)).alias("_at", "_piece")).withColumn("_nth", F.col("_at") + 1 - F.col("_inside"))
+    part = (F.col("_nth") == 0) | ((F.col("_nth") == F.col("_begun")) & (F.col("_open") == 1))
+    spread = pieces.where(part).groupBy("_path", (F.col("_before") + F.col("_nth")).alias("_number")).agg(
+        F.sort_array(F.collect_list(F.struct("_block", "_lines", "_piece"))).alias("_pieces")).select(
+        "_path", F.array_join("_pieces._piece", "\n").alias("record"))
+    return pieces.where(~part).select("_path", F.col("_piece").alias("record")).union(spread).select(
         _below(spark, root).alias("file"), "record")
 
 

@@ -13,6 +13,7 @@ from moodscope.functions.text import EMPHASIS_TOKEN
 from moodscope.operators.features import document_frequency, idf_table, term_counts, top_terms
 from moodscope.operators.sketches import approx_distinct, heavy_hitters
 from moodscope.plans import feed_jobs
+from moodscope.sources import scored_log
 from moodscope.sources.annotated import read_annotated, write_annotated
 from moodscope.sources.labelled import labelled_sentences, read_labelled_tsv
 from moodscope.sources.scored_log import LOG_FILE_SCHEMA, read_log_csv, read_log_lines, write_log_csv
@@ -118,6 +119,23 @@ def test_log_texts_with_line_breaks_come_back_unchanged(spark, tmp_path, split_b
     assert all(r.file.startswith("one model/part-") and r.prediction == 1.0 and r.scored_at is not None for r in back)
 
 
+def test_log_texts_are_read_back_without_sorting_them(spark, tmp_path, monkeypatch):
+    # Runs of a few lines, so that records begin, go on and end in different ones. Texts made up for the test.
+    monkeypatch.setattr(scored_log, "RUN_BYTES", 60)
+    texts = ["short", 'a "quoted"\nline\\\n' * 30, "plain", "\n\n", "x" * 100, "one\ntwo", "", '",0.0\n"'] * 3
+    stamped = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        F.to_timestamp(F.lit("2026-03-05 11:20:00.161")).alias("scored_at"), "text", F.lit(1.0).alias("prediction"))
+    write_log_csv(stamped, str(tmp_path), n_files=1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the log were large
+    try:
+        back = read_log_csv(spark, str(tmp_path))
+        assert "SortMergeJoin" not in back._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.text for r in back.collect()) == sorted(texts)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_documents_come_back_from_their_logs(spark):
     root = data_root("odd")
     texts = spark.read.parquet(f"{root}/documents.parquet").groupBy("text").count().collect()
