@@ -13,10 +13,11 @@ safe to reuse on unlabelled text:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.feature import (
     IDF, CountVectorizerModel, IndexToString, SQLTransformer, StopWordsRemover, Word2Vec,
 )
@@ -25,13 +26,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodscope.functions.text import EMPHASIS_TOKEN, WORD_TOKEN
+from moodscope.models.network import fit_network
 from moodscope.operators.features import MIN_DOC_FREQ, VOCAB_SIZE, term_counts, top_terms
 from moodscope.operators.linear import weight_sum_sql
 from moodscope.sources.vocab import collect_bounded
 
 # The class names in label order: prediction 0.0 is "0", 1.0 is "1".
 CLASS_LABELS = ["0", "1"]
-WORD_VECTOR_TASKS = 8
+WORD_VECTOR_TASKS = 8  # at least
+ROWS_PER_VECTOR_TASK = 200_000
 
 
 def tokenizer_stage(pattern: str, input_col: str = "text", output_col: str = "words") -> SQLTransformer:
@@ -130,20 +133,21 @@ def positive_score(col: str) -> Column:
 
 def fit_word_vectors(tokens: DataFrame, col: str = "tokens", size: int = 100, min_count: int = 0,
                      window: int = 5, step: float = 0.025, max_iter: int = 1, seed: int = 42,
-                     num_partitions: int = WORD_VECTOR_TASKS):
+                     num_partitions: int | None = None):
     """Skip-gram word vectors for every token (``min_count=0`` keeps all).
 
     Training is spread over ``num_partitions`` tasks, each of which learns from its own part of the
-    rows. More tasks are faster but give weaker vectors in one pass, so their number does not follow
-    the cluster. The vocabulary itself lives on the driver, as ``pyspark.ml`` keeps it.
+    rows. Small parts give weaker vectors in one pass, so by default the number of tasks follows the
+    rows and not the cluster. The vocabulary itself lives on the driver, as ``pyspark.ml`` keeps it.
     """
+    num_partitions = num_partitions or max(WORD_VECTOR_TASKS, math.ceil(tokens.count() / ROWS_PER_VECTOR_TASK))
     w2v = Word2Vec(vectorSize=size, minCount=min_count, windowSize=window, stepSize=step, maxIter=max_iter,
                    seed=seed, numPartitions=num_partitions, inputCol=col, outputCol="features")
     return w2v.fit(tokens)
 
 
 def fit_embedding_network(train: DataFrame, hidden: Sequence[int] = (75, 10), max_iter: int = 100,
-                          seed: int = 1234, w2v_seed: int = 42, num_partitions: int = WORD_VECTOR_TASKS) -> PipelineModel:
+                          seed: int = 1234, w2v_seed: int = 42, num_partitions: int | None = None) -> PipelineModel:
     """Word tokens -> averaged word vectors -> multilayer perceptron.
 
     ``train`` has ``text`` and integer ``label``. Layers are 100 (vector
@@ -151,18 +155,9 @@ def fit_embedding_network(train: DataFrame, hidden: Sequence[int] = (75, 10), ma
     output softmax.
     """
     tok = tokenizer_stage(WORD_TOKEN, output_col="tokens")
-    tokens = tok.transform(train.select("text", F.col("label").cast("double").alias("label"))).persist()
-    try:
-        w2v = fit_word_vectors(tokens, seed=w2v_seed, num_partitions=num_partitions)
-        embedded = w2v.transform(tokens).select("features", "label").persist()
-        try:
-            mlp = MultilayerPerceptronClassifier(layers=[100, *hidden, 2], blockSize=128, seed=seed,
-                                                 maxIter=max_iter, featuresCol="features", labelCol="label")
-            net = mlp.fit(embedded)
-        finally:
-            embedded.unpersist()
-    finally:
-        tokens.unpersist()
+    tokens = tok.transform(train.select("text", F.col("label").cast("double").alias("label")))
+    w2v = fit_word_vectors(tokens, seed=w2v_seed, num_partitions=num_partitions)
+    net = fit_network(w2v.transform(tokens), [100, *hidden, 2], max_iter, seed)
     decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=CLASS_LABELS)
     return PipelineModel(stages=[tok, w2v, net, decode])
 

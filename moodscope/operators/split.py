@@ -46,3 +46,11 @@ def train_test_split(
         tagged.where(F.col("split") == "train").drop("split"),
         tagged.where(F.col("split") == "test").drop("split"),
     )
+
+
+def deal_evenly(df: DataFrame) -> DataFrame:
+    """The same rows in parts of equal size, two per core.
+
+    A few large input files would otherwise leave most cores idle in every iteration of a solver.
+    """
+    return df.repartition(2 * df.sparkSession.sparkContext.defaultParallelism)

@@ -16,7 +16,7 @@ from moodscope.models.pipelines import (
     fit_embedding_network, fit_tfidf_classifier, fit_word_vectors, load_model, positive_score, save_model,
 )
 from moodscope.operators.metrics import confusion_counts, exact_auc, with_rates
-from moodscope.operators.split import keyed_split
+from moodscope.operators.split import deal_evenly, keyed_split
 from moodscope.plans.corpus_jobs import load_labelled_sentences, load_tweet_training_csv, valid_sentences
 from moodscope.sources.labelled import labelled_posts
 from moodscope.sources.scored_log import export_csv
@@ -129,7 +129,7 @@ def train_embedding_network(spark: SparkSession, root: str) -> DataFrame:
     writes hold-out ``auc`` and ``accuracy`` as separately named figures.
     Returns the test rows: item_id, label, prediction.
     """
-    split = keyed_split(load_tweet_training_csv(spark, root), "text").persist()
+    split = deal_evenly(keyed_split(load_tweet_training_csv(spark, root), "text")).persist()
     base = scratch_path(spark, "embedding_network")
     try:
         model = fit_embedding_network(split.where(F.col("split") == "train"))
