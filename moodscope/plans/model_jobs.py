@@ -16,7 +16,7 @@ from moodscope.models.pipelines import (
 )
 from moodscope.operators.linear import load_linear_models
 from moodscope.operators.metrics import exact_auc
-from moodscope.operators.split import keyed_split, split_bucket
+from moodscope.operators.split import deal_evenly, keyed_split, split_bucket
 from moodscope.plans.corpus_jobs import split_sentences, valid_sentences
 from moodscope.plans.feed_jobs import with_score_tokens
 from moodscope.plans.log_jobs import attached_log
@@ -118,7 +118,7 @@ def select_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
     One row per model with its confusion counts, accuracy and AUC on the same held-out posts.
     """
     stop = stop_word_list(load_table(spark, root, "stop_words"))
-    rows = keyed_split(valid_posts(spark, root).select("text", "label"), "text").persist()
+    rows = deal_evenly(keyed_split(valid_posts(spark, root).select("text", "label"), "text")).persist()
     path = scratch_path(spark, "selected")
     try:
         train, test = rows.where("split = 'train'"), rows.where("split = 'test'")

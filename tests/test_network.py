@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from moodscope.models.network import fit_network, loss_and_gradient, minimise
+from moodscope.operators.split import deal_evenly
 
 LAYERS = [3, 4, 2]
 
@@ -33,3 +34,9 @@ def test_stock_model_holds_the_trained_weights(spark):
     model = fit_network(rows, [3, 8, 2], seed=5)
     assert model.transform(rows).where("prediction <> label").count() == 0
     assert model.getMaxIter() == 100 and not model.isDefined(model.initialWeights)
+
+
+def test_rows_of_one_large_part_are_dealt_over_all_cores(spark):
+    dealt = deal_evenly(spark.range(8_000).coalesce(1))
+    sizes = dealt.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sizes == [8_000 // len(sizes)] * (2 * spark.sparkContext.defaultParallelism)
