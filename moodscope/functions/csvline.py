@@ -32,7 +32,7 @@ ESCAPE = r"(?s)\\(.)"
 # Any field of a record, quoted or not.
 FIELD = r'(?s)(?:^|,)("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,]*+)'
 
-# A record after its line break: line breaks inside quotes belong to it, and a quote may stay open at the end.
+# A record after its line break: line breaks inside quotes belong to it.
 RECORD = r'(?s)\n((?:[^"\\\n]++|\\[^\n]?+|"(?:[^"\\]++|\\.)*+"?+)*+)'
 
 
@@ -42,11 +42,11 @@ def open_quotes(line: Column | str) -> Column:
     return F.length(bare) - F.length(F.replace(bare, F.lit('"'), F.lit("")))
 
 
-def csv_records(text: Column | str, inside: Column) -> Column:
-    """Lines of a CSV file cut into records; if ``inside``, they start within a quoted field and so with the rest of a record."""
-    cut = lambda start: F.regexp_extract_all(F.concat(F.lit(start), as_col(text)), F.lit(RECORD), F.lit(1))
-    rest = F.transform(cut('\n"'), lambda piece, at: F.when(at == 0, F.substring(piece, F.lit(2), F.length(piece))).otherwise(piece))
-    return F.when(inside, rest).otherwise(cut("\n"))
+def csv_records(text: Column | str, rest: Column, start: Column) -> Column:
+    """The records of ``text``, lines of a CSV file, without the lines ``rest`` at its start and ``start`` at its end, where not null."""
+    size = lambda lines: F.coalesce(F.octet_length(lines) + F.lit(1), F.lit(0))  # with a line break
+    whole = F.substring(F.concat(F.lit("\n"), as_col(text)).cast("binary"), size(rest) + F.lit(1), size(as_col(text)) - size(rest) - size(start))
+    return F.regexp_extract_all(whole.cast("string"), F.lit(RECORD), F.lit(1))
 
 
 def csv_fields(record: Column | str) -> Column:

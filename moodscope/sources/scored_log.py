@@ -109,15 +109,19 @@ def read_numbered_lines(spark: SparkSession, root: str, pattern: str) -> DataFra
 
 
 def join_lines(lines: DataFrame) -> DataFrame:
-    """Runs of a split's neighbouring ``line`` values as one ``_text`` each, joined in the task that reads them.
+    """Runs of a split's neighbouring ``line`` values as one text each, joined in the task that reads them.
 
     ``lines`` has ``_path, _block, _odd, line`` as scanned; ``_odd`` is 1 if the line has an odd number of
-    quotes. Each run tells how many odd lines, lines, and lines with an even number of odd
-    ones before them its split has before the run (``_odd, _lines, _even``) and in it (``_n_odd, _n_lines, _n_even``).
+    quotes, so that it opens or closes a quoted field. Each run has its place among the split's lines (``_line``), the
+    number of odd lines before it in the split and in it (``_odd, _n_odd``), and these texts:
+
+    - ``_text``: all its lines; null if none is odd.
+    - ``_rest``: its lines up to the first odd one, which end a record if the run starts within it.
+    - ``_start``: its lines from the last odd one, which begin a record if the run ends within it.
     """
     # Defined here, so that workers need not import this package.
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, before = None, (0, 0, 0)
+        split, n_lines, n_odd = None, 0, 0
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -126,32 +130,32 @@ def join_lines(lines: DataFrame) -> DataFrame:
             size = pc.binary_length(line).to_numpy().cumsum(dtype="int64") // RUN_BYTES
             new = pc.not_equal(path[1:], path[:-1]).to_numpy(zero_copy_only=False) | (np.diff(block) != 0) | (np.diff(size) != 0)
             starts = np.flatnonzero(np.concatenate([[True], new]))
-            ends = np.append(starts[1:], batch.num_rows)
-            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(starts, batch.num_rows), pa.int32()), line), "\n")
-            counts = []
-            for start, end in zip(starts, ends):
-                if split != (split := (path[start].as_py(), block[start])):
-                    before = (0, 0, 0)
-                quotes = before[0] + odd[start:end].cumsum(dtype="int64")
-                inside = (int(quotes[-1]) - before[0], int(end - start), int(((quotes - odd[start:end]) % 2 == 0).sum()))
-                counts.append((*before, *inside))
-                before = tuple(x + y for x, y in zip(before, inside))
+            text = lambda start, end: pc.binary_join(pa.ListArray.from_arrays(pa.array([start, end], pa.int32()), line), "\n")
+            none = pa.nulls(1, line.type)
+            places, texts = [], []
+            for start, end in zip(starts, np.append(starts[1:], batch.num_rows)):
+                if split != (split := (path[start].as_py(), int(block[start]))):
+                    n_lines, n_odd = 0, 0
+                at = start + np.flatnonzero(odd[start:end])
+                places.append((*split, n_lines, n_odd, len(at)))
+                texts.append((text(start, end), text(start, at[0] + 1), text(at[-1], end)) if len(at) else (none, text(start, end), none))
+                n_lines, n_odd = n_lines + int(end - start), n_odd + len(at)
             yield pa.RecordBatch.from_arrays(
-                [path.take(pa.array(starts)), pa.array(block[starts]), texts, *(pa.array(c, pa.int64()) for c in zip(*counts))],
-                ["_path", "_block", "_text", "_odd", "_lines", "_even", "_n_odd", "_n_lines", "_n_even"])
+                [*map(pa.array, zip(*places)), *map(pa.concat_arrays, zip(*texts))],
+                ["_path", "_block", "_line", "_odd", "_n_odd", "_text", "_rest", "_start"])
 
     return lines.select("_path", "_block", "_odd", "line").mapInArrow(
-        joined, "_path string, _block long, _text string, _odd long, _lines long, _even long, _n_odd long, _n_lines long, _n_even long")
+        joined, "_path string, _block long, _line long, _odd long, _n_odd long, _text string, _rest string, _start string")
 
 
 def read_records(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
     """``file, record`` of every CSV file below ``root``: its lines, joined where a quoted field holds line breaks.
 
     A line goes on with the record before it if the quotes up to there are odd in number. They are
-    counted within each split of a file, and every split is told whether the earlier
-    ones leave a quote open and how many records they begin. So a large file is read by many tasks.
+    counted within each split of a file, and every split is told how many lines with an odd number
+    the earlier ones have. So a large file is read by many tasks.
     The lines are written once, in runs, and cut into records where they are read again; only
-    records that cross the edge of a run are shuffled.
+    the parts of records that cross the edge of a run are shuffled, and they are kept apart from the other text.
     Files are taken as they are, except that a file with an unclosed quote ends in one long record.
     """
     lines = (
@@ -165,27 +169,21 @@ def read_records(spark: SparkSession, root: str, pattern: str = "*.csv") -> Data
     join_lines(lines).write.parquet(runs_path)
     runs = spark.read.parquet(runs_path)
 
-    def begun(n_lines: str, n_even: str) -> Column:
-        """Records that begin in so many lines: at even ones, or at the others if earlier splits leave a quote open."""
-        return F.when(F.col("_left") == 0, F.col(n_even)).otherwise(F.col(n_lines) - F.col(n_even))
-
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)  # one row per split
-    splits = runs.groupBy("_path", "_block").agg(*(F.sum(f"_n_{n}").alias(f"_all_{n}") for n in ("odd", "lines", "even"))).withColumn(
-        "_left", F.coalesce(F.sum("_all_odd").over(earlier), F.lit(0)) % 2).withColumn(
-        "_earlier", F.coalesce(F.sum(begun("_all_lines", "_all_even")).over(earlier), F.lit(0))).select("_path", "_block", "_left", "_earlier")
-    placed = runs.join(F.broadcast(splits), ["_path", "_block"]).select(  # or Spark may sort the texts to join them
-        "_path", "_block", "_lines", "_text", ((F.col("_left") + F.col("_odd")) % 2).alias("_inside"),
-        ((F.col("_left") + F.col("_odd") + F.col("_n_odd")) % 2).alias("_open"),
-        (F.col("_earlier") + begun("_lines", "_even")).alias("_before"), begun("_n_lines", "_n_even").alias("_begun"))
-    # A run that starts inside a quoted field first has the rest of a record, and one that leaves a quote open ends with a part.
-    pieces = placed.select("_path", "_block", "_lines", "_inside", "_open", "_before", "_begun", F.posexplode(
-        csv_records("_text", F.col("_inside") == 1)).alias("_at", "_piece")).withColumn("_nth", F.col("_at") + 1 - F.col("_inside"))
-    part = (F.col("_nth") == 0) | ((F.col("_nth") == F.col("_begun")) & (F.col("_open") == 1))
-    spread = pieces.where(part).groupBy("_path", (F.col("_before") + F.col("_nth")).alias("_number")).agg(
-        F.sort_array(F.collect_list(F.struct("_block", "_lines", "_piece"))).alias("_pieces")).select(
+    splits = runs.groupBy("_path", "_block").agg(F.sum("_n_odd").alias("_all_odd")).select(
+        "_path", "_block", F.coalesce(F.sum("_all_odd").over(earlier), F.lit(0)).alias("_earlier"))
+    # An odd number of odd lines before a run, or up to its end, leaves a quote open there; it also numbers the record that goes on.
+    placed = runs.join(F.broadcast(splits), ["_path", "_block"]).withColumn(  # or Spark may sort the texts to join them
+        "_before", F.col("_earlier") + F.col("_odd")).withColumn("_after", F.col("_before") + F.col("_n_odd"))
+    rest = F.when(F.col("_before") % 2 == 1, F.col("_rest"))
+    start = F.when(F.col("_after") % 2 == 1, F.col("_start"))
+    spread = placed.select("_path", "_block", "_line", F.inline(F.array(
+        F.struct(F.col("_before").alias("_number"), rest.alias("_piece")), F.struct(F.col("_after").alias("_number"), start.alias("_piece"))))).where(
+        F.col("_piece").isNotNull()).groupBy("_path", "_number").agg(
+        F.sort_array(F.collect_list(F.struct("_block", "_line", "_piece"))).alias("_pieces")).select(
         "_path", F.array_join("_pieces._piece", "\n").alias("record"))
-    return pieces.where(~part).select("_path", F.col("_piece").alias("record")).union(spread).select(
-        _below(spark, root).alias("file"), "record")
+    whole = placed.select("_path", F.explode(csv_records(F.coalesce("_text", "_rest"), rest, start)).alias("record"))
+    return whole.union(spread).select(_below(spark, root).alias("file"), "record")
 
 
 def read_log_lines(spark: SparkSession, root: str) -> DataFrame:

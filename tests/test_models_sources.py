@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,6 +137,26 @@ def test_log_texts_are_read_back_without_sorting_them(spark, tmp_path, monkeypat
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_log_texts_are_read_and_cut_once(spark, tmp_path, monkeypatch):
+    # Runs and splits of a few lines; one record spans many of them. Texts made up for the test, with bytes that are no UTF-8 in the file.
+    monkeypatch.setattr(scored_log, "RUN_BYTES", 40)
+    stamp = b"2026-03-05T11:20:00.161Z"
+    texts = [b"a\nb\xc3\n", b"one\nline\n" * 60, b"\n", b"x"]
+    (tmp_path / "part-0.csv").write_bytes(b"".join(stamp + b',"' + text + b'",1.0\n' for text in texts) + stamp + b",,0.0\n\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 130)
+    try:
+        back = read_log_csv(spark, str(tmp_path))
+        plan = back._jdf.queryExecution().executedPlan().toString()
+        rows = back.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(re.findall(r"FileScan parquet \[[^]]*\b_text#", plan)) == 1
+    want = [*(text.decode(errors="replace") for text in texts), None, None]
+    assert sorted(r.text or "" for r in rows) == sorted(text or "" for text in want)
+    assert sorted(str(r.prediction) for r in rows) == ["0.0", *["1.0"] * 4, "None"]
+
+
 def test_documents_come_back_from_their_logs(spark):
     root = data_root("odd")
     texts = spark.read.parquet(f"{root}/documents.parquet").groupBy("text").count().collect()
