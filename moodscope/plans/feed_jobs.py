topic_sentiment: look for topics once per post, and from their sign

Symptom: CPU seconds grew as the feed to the power 1.12, and most of the time went into finding hashtags and mentions.
Evidence: the filter for posts with topics built each post's whole list of topics, which was then built again for the posts kept. The pattern also looked back at what stands before every single character of a text.
Fix: posts are chosen by a plain match of the pattern, which now looks for the # or @ first and then at what is before it. The shuffle that drops copies carries the day instead of the full time of arrival.
Effect: at 1 GB of input CPU 340 -> 261 s, shuffle 0.19 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 1085 -> 691 s, shuffle 0.98 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 3.58 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 310 -> 411 MB; with hot keys, at 1 GB of input CPU 327 -> 242 s, shuffle 0.19 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -21,6 +21,8 @@ from moodscope.sources.tables import load_table, scratch_path
 from moodscope.sources.vocab import stop_word_list
 
 TOP_K = 10
+# A hashtag or mention. The sign stands first in the pattern, as few places of a text have one; what is before it is looked at then.
+TOPIC = r"[#@](?<![A-Za-z0-9_&][#@])[A-Za-z0-9_]+"
 
 
 def _feed_words(spark: SparkSession, root: str, keep=()) -> DataFrame:
@@ -221,13 +223,13 @@ def topic_sentiment(spark: SparkSession, root: str) -> DataFrame:
     A topic counts once per post, in lower case. Mail addresses and character
     entities hold no topics.
     """
-    topics = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9_&])([#@][A-Za-z0-9_]+)"), 1)
+    topics = F.regexp_extract_all("text", F.lit(TOPIC), 0)
     feed = load_table(spark, root, "tweet_feed").withColumn("topics", F.array_distinct(F.transform(topics, F.lower)))
     scored = score_with_term_weights(
-        with_score_tokens(spark, root, feed.where("size(topics) > 0"), "text"), "_tokens",
+        with_score_tokens(spark, root, feed.where(F.col("text").rlike(TOPIC)), "text"), "_tokens",
         load_table(spark, root, "term_weights"), keep=["msg_id", "received_at", "topics"], names=["svc"],
-    ).select("msg_id", "received_at", "topics", "prediction").dropDuplicates(["msg_id"])
-    agg = scored.select(utc_date("received_at").alias("day"), F.explode("topics").alias("topic"), "prediction").groupBy(
+    ).select("msg_id", utc_date("received_at").alias("day"), "topics", "prediction").dropDuplicates(["msg_id"])
+    agg = scored.select("day", F.explode("topics").alias("topic"), "prediction").groupBy(
         "day", "topic").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count_if(F.col("prediction") == 1.0).alias("n_positive"),

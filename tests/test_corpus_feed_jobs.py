@@ -101,3 +101,18 @@ def test_phrases_are_counted_once(spark):
     scored = score_pairs(posts.select(F.inline(word_pairs("text"))))
     assert "Generate" not in scored._jdf.queryExecution().toString()
     assert {(r.first_word, r.second_word): r.n for r in scored.collect()} == {("new", "york"): 2, ("york", "is"): 1, ("is", "new"): 1}
+
+
+def test_topics_are_listed_only_for_posts_that_have_some(spark, tmp_path):
+    # Posts made up for the test.
+    texts = ["#Win @Bob #win", "a#b c@d.org &#39; x_@y", "#a#b", "##x @", None, "", "no topic", "é#ü #é @z9_!", "(#p)\n@q", "\U0001f600#r"]
+    rows = [(i, f"2026-03-05 23:59:59.{i}", "", text) for i, text in enumerate(texts)]
+    feed = spark.createDataFrame(rows + rows[:1], "msg_id long, at string, author string, text string").withColumn("received_at", F.to_timestamp("at"))
+    feed.withColumn("posted_at", F.col("received_at")).write.parquet(str(tmp_path / "tweet_feed.parquet"))
+    for name in ("stop_words", "term_weights"):
+        spark.read.parquet(f"{data_root('sf0.001')}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = feed_jobs.topic_sentiment(spark, str(tmp_path))
+    found = {r.topic: r.n_posts for r in got.collect()}
+    assert found == {"#win": 1, "@bob": 1, "#a": 1, "#x": 1, "@z9_": 1, "#p": 1, "@q": 1, "#r": 1}
+    filters = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line and "text#" in line]
+    assert filters and not any("regexp_extract_all" in line for line in filters)
